@@ -1,0 +1,62 @@
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows.
+
+A hash join sends every row of one key to one task. When a key holds, say, a
+third of the large side, that task does a third of the work. ``salted_join``
+finds such hot keys with one partial aggregate over the key column, spreads
+their rows on the large side over ``salts`` sub-keys and copies the matching
+rows of the small side once per sub-key. Cold keys join unchanged. Results are
+identical to a plain join; only the placement of the work changes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.config import shuffle_partitions
+
+SALT = "__salt"
+
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None,
+             min_rows: int = 100_000) -> list:
+    """Keys holding more than ``share`` of the rows (and at least ``min_rows``).
+
+    At most ``1 / share`` keys qualify, so the list has a proven size bound;
+    by default ``share`` is one shuffle partition's fair share of the rows.
+    """
+    spark = df.sparkSession
+    share = share or 1.0 / max(shuffle_partitions(spark), 1)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    limit = max(min_rows, int(total * share))
+    bound = int(1 / share) + 1
+    rows = counts.where(F.col("n") > limit).orderBy(F.desc("n")).limit(bound).collect()
+    return [r[key] for r in rows]
+
+
+def salted_join(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                hot: Sequence | None = None, salts: int | None = None,
+                spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Join ``large`` to ``small`` on ``key`` with hot keys split over ``salts`` tasks.
+
+    ``hot`` lists the keys to split (found with :func:`hot_keys` when None);
+    ``spread_by`` names the large-side columns hashed to pick a sub-key (all
+    columns by default). ``how`` is 'inner' or 'left' (large side kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = list(hot) if hot is not None else hot_keys(large, key)
+    if not hot:
+        return large.join(small, key, how)
+    salts = salts or max(shuffle_partitions(large.sparkSession), 2)
+    is_hot = F.col(key).isin(hot)
+    spread = [F.col(c) for c in (spread_by or large.columns)]
+    large_s = large.withColumn(
+        SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(F.lit(0)))
+    small_s = small.withColumn(
+        SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                        .otherwise(F.array(F.lit(0)))))
+    return large_s.join(small_s, [key, SALT], how).drop(SALT)
