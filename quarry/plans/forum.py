@@ -89,13 +89,14 @@ def parse_feed(spark: SparkSession, feed_path: str, out_dir: str) -> tuple[DataF
     records = distinct_records(spark.read.parquet(feed_path).select(*FEED_KEY, "value"))
     parsed = parse_records(records, keep=(*FEED_KEY, "value"))
     valid = F.col("reason").isNull()
-    staged = parsed.select("*", valid.alias("valid")).withColumn(
+    status = F.when(valid, F.lit("ok")).otherwise(F.lit("malformed"))
+    staged = parsed.select("*", status.alias("status")).withColumn(
         "value", F.when(valid, F.lit(None).cast("string")).otherwise(F.col("value")))
-    staged.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     table = spark.read.parquet(out_dir)
-    good = table.where(F.col("valid")).select(*FEED_KEY, "posting_type", "id", "accepted_answer",
+    good = table.where(F.col("status") == "ok").select(*FEED_KEY, "posting_type", "id", "accepted_answer",
                                               "parent_id", "score", "tags")
-    bad = table.where(~F.col("valid")).select(*FEED_KEY, "value", "reason")
+    bad = table.where(F.col("status") == "malformed").select(*FEED_KEY, "value", "reason")
     return good, bad
 
 
