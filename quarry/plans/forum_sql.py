@@ -10,13 +10,13 @@ from __future__ import annotations
 # The feed parsed once per record: split on every comma after dropping
 # trailing empty fields; integers are an optional sign and ASCII digits.
 _PARSE = r"""
-recs AS (SELECT DISTINCT feed_partition, feed_offset, value FROM post_feed),
+recs AS (SELECT DISTINCT feed_partition, feed_offset, published_at, value FROM post_feed),
 split AS (
-  SELECT feed_partition, feed_offset, value,
+  SELECT feed_partition, feed_offset, published_at, value,
          string_split(regexp_replace(value, ',+$', ''), ',') AS f
   FROM recs),
 parsed AS (
-  SELECT feed_partition, feed_offset, value, len(f) AS n_fields, f[3] AS f3, f[4] AS f4,
+  SELECT feed_partition, feed_offset, published_at, value, len(f) AS n_fields, f[3] AS f3, f[4] AS f4,
     CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS posting_type,
     CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS id,
     CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS accepted_answer,
@@ -262,3 +262,24 @@ REPUBLISHED_POSTS = _with("""
 SELECT posting_type, id, COUNT(*) AS lines,
        COUNT(DISTINCT (accepted_answer, parent_id, score, tags)) AS variants
 FROM postings GROUP BY 1, 2 HAVING COUNT(*) > 1""")
+
+INGEST_POST_FEED = _with("""
+SELECT feed_partition, feed_offset, posting_type, id, accepted_answer, parent_id, score, tags,
+       published_at
+FROM checked WHERE reason IS NULL""")
+
+FEED_VOLUME_BY_HOUR = _with("""
+SELECT date_trunc('hour', published_at) AS window_start,
+       CASE WHEN reason IS NULL THEN posting_type END AS posting_type, COUNT(*) AS records
+FROM checked GROUP BY 1, 2""")
+
+STREAM_LANGUAGE_COUNTS = _with(f""",
+qlines AS (
+  SELECT CASE tags WHEN 'JavaScript' THEN 0 WHEN 'Java' THEN 1 WHEN 'PHP' THEN 2 WHEN 'Python' THEN 3
+      WHEN 'C#' THEN 4 WHEN 'C++' THEN 5 WHEN 'Ruby' THEN 6 WHEN 'CSS' THEN 7
+      WHEN 'Objective-C' THEN 8 WHEN 'Perl' THEN 9 WHEN 'Scala' THEN 10 WHEN 'Haskell' THEN 11
+      WHEN 'MATLAB' THEN 12 WHEN 'Clojure' THEN 13 WHEN 'Groovy' THEN 14 ELSE 1 END AS lang_index
+  FROM postings WHERE posting_type = 1)
+SELECT CAST(lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='lang_index')} AS language,
+       COUNT(*) AS question_lines
+FROM qlines GROUP BY lang_index""")
