@@ -1,0 +1,22 @@
+"""Salted joins return exactly the rows of a plain join."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from quarry.operators.skew import hot_keys, salted_join
+
+
+def test_salted_join_equals_plain_join(spark):
+    big = spark.range(20_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("v"))
+    small = spark.createDataFrame([(7, "hot"), (1, "one"), (2, "two"), (99, "none")],
+                                  "k bigint, name string")
+    assert hot_keys(big, "k", share=0.1, min_rows=10) == [7]
+    plain = sorted(tuple(r) for r in big.join(small, "k").collect())
+    for how in ("inner", "left"):
+        salted = salted_join(big, small, "k", how, hot=[7], salts=5)
+        want = plain if how == "inner" else sorted(
+            tuple(r) for r in big.join(small, "k", "left").collect())
+        assert sorted(tuple(r) for r in salted.collect()) == want
