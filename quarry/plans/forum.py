@@ -387,7 +387,8 @@ def forum_clusters(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     out = fresh_dir(spark, "forum_clusters")
     records = feed_records(spark, data_dir)
     malformed_lines(records).dropDuplicates(FEED_KEY).write.parquet(f"{out}/quarantine")
-    points = question_points(spark, data_dir)
+    # One pass over the feed gives the points; seeding and fitting reuse the checkpoint.
+    points = question_points(spark, data_dir).checkpoint(eager=True)
     seeds = km.seed_centroids(points, K, SPREAD, len(LANGUAGES), seed)
     start = [(r["x"], r["y"]) for r in seeds.orderBy("cluster_id").collect()]
     pts = km.prepare_points(points)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.parsing import optional_integer_ok, parse_integer, split_fields
+from quarry.functions.parsing import parse_integer, split_fields
 
 FEED_KEY = ["feed_partition", "feed_offset"]
 
@@ -46,30 +46,6 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(FEED_KEY)
 
 
-def _posting_fields(value: Column) -> dict[str, Column]:
-    parts = split_fields(value)
-    f = [F.get(parts, i) for i in range(6)]
-    too_few = F.size(parts) < 5
-    numbers_ok = (
-        parse_integer(f[0], "int").isNotNull()
-        & parse_integer(f[1]).isNotNull()
-        & parse_integer(f[4]).isNotNull()
-        & optional_integer_ok(f[2])
-        & optional_integer_ok(f[3])
-    )
-    reason = (F.when(too_few, F.lit(TOO_FEW_FIELDS))
-              .when(~numbers_ok, F.lit(BAD_NUMBER)))
-    return {
-        "posting_type": parse_integer(f[0], "int"),
-        "id": parse_integer(f[1]),
-        "accepted_answer": parse_integer(F.nullif(f[2], F.lit(""))),
-        "parent_id": parse_integer(F.nullif(f[3], F.lit(""))),
-        "score": parse_integer(f[4]),
-        "tags": F.nullif(f[5], F.lit("")),
-        "reason": reason,
-    }
-
-
 def parse_records(records: DataFrame, keep: tuple[str, ...] = ("feed_partition", "feed_offset")
                   ) -> DataFrame:
     """Parse every line: typed posting fields plus ``reason`` (null when well formed).
@@ -78,10 +54,30 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ("feed_partition",
     fields. Well formed: five or more fields, fields 0, 1 and 4 integers (field
     0 within 32 bits, the others within 64), fields 2 and 3 empty or integers.
     Field 5 is the tag exactly as written; later fields are ignored.
+
+    Each line is split once and each field converted once. The result passes
+    through a one-row generator (``inline`` of a one-element array): filters
+    on the parsed columns cannot be pushed below a generator, so they test the
+    computed columns instead of re-parsing the line inside the filter.
     """
-    fields = _posting_fields(F.col("value"))
-    return records.select(*keep, *[fields[c].alias(c) for c in POSTING_COLUMNS],
-                          fields["reason"].alias("reason"))
+    split = records.select(*keep, split_fields(F.col("value")).alias("__f"))
+    f = [F.get(F.col("__f"), i) for i in range(6)]
+    fields = split.select(
+        *keep, F.size("__f").alias("__n"),
+        parse_integer(f[0], "int").alias("posting_type"),
+        parse_integer(f[1]).alias("id"),
+        f[2].alias("__f2"), parse_integer(f[2]).alias("accepted_answer"),
+        f[3].alias("__f3"), parse_integer(f[3]).alias("parent_id"),
+        parse_integer(f[4]).alias("score"),
+        F.nullif(f[5], F.lit("")).alias("tags"))
+    numbers_ok = (F.col("posting_type").isNotNull() & F.col("id").isNotNull()
+                  & F.col("score").isNotNull()
+                  & ((F.col("__f2") == "") | F.col("accepted_answer").isNotNull())
+                  & ((F.col("__f3") == "") | F.col("parent_id").isNotNull()))
+    reason = (F.when(F.col("__n") < 5, F.lit(TOO_FEW_FIELDS))
+              .when(~numbers_ok, F.lit(BAD_NUMBER)))
+    judged = F.struct(*keep, *POSTING_COLUMNS, reason.alias("reason"))
+    return fields.select(F.inline(F.array(judged)))
 
 
 def postings(parsed: DataFrame) -> DataFrame:
@@ -96,7 +92,6 @@ def parse_post_lines(records: DataFrame) -> DataFrame:
 
 def malformed_lines(records: DataFrame) -> DataFrame:
     """Lines that fail the posting schema: feed key, the line unchanged and the reason."""
-    fields = _posting_fields(F.col("value"))
-    return (records
-            .select(*FEED_KEY, "value", fields["reason"].alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (parse_records(records, keep=(*FEED_KEY, "value"))
+            .where(F.col("reason").isNotNull())
+            .select(*FEED_KEY, "value", "reason"))
