@@ -8,6 +8,8 @@ cluster names in ``spark.checkpoint.dir``; that folder must be shared storage
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,19 @@ def ship_by_value(module) -> None:
     """
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(module)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime SQL settings for the duration of a block, then restore them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.config import session_conf
 from quarry.functions.categories import LANGUAGES, category_label
 from quarry.functions.numeric import truncated_div
 from quarry.operators.sampling import sample_fixed_size, sample_per_group
@@ -57,42 +58,47 @@ def centroid_frame(spark: SparkSession, centroids: Centroids) -> DataFrame:
                                  CENTROID_SCHEMA)
 
 
-def _centroid_array(centroids: Centroids) -> Column:
-    return F.array(*[F.struct(F.lit(i).alias("cid"), F.lit(int(x)).cast("bigint").alias("cx"),
-                              F.lit(int(y)).cast("bigint").alias("cy"))
-                     for i, (x, y) in enumerate(centroids)])
+def _nearest_sql(x: str, y: str, centroids: Centroids) -> str:
+    # least() over (distance, id) structs: the smallest distance, then the
+    # lowest id on a tie. Built as one SQL expression so the plan is created
+    # in a single call and the whole comparison is code-generated.
+    items = ", ".join(
+        f"named_struct('d', ({x} - {int(cx)}L) * ({x} - {int(cx)}L)"
+        f" + ({y} - {int(cy)}L) * ({y} - {int(cy)}L), 'cid', {i})"
+        for i, (cx, cy) in enumerate(centroids))
+    return f"least({items})" if len(centroids) > 1 else f"coalesce({items})"
 
 
-def nearest(x: Column, y: Column, centroids: Centroids) -> Column:
+def nearest(x: str, y: str, centroids: Centroids) -> Column:
     """Struct ``(d, cid)``: squared distance to and id of the nearest centroid.
 
-    ``array_min`` over ``(distance, id)`` structs picks the lowest id on a tie.
-    Runs inside the projection: no shuffle, no join.
+    ``x`` and ``y`` name BIGINT columns. Runs inside the projection: no
+    shuffle, no join.
     """
-    def dist(c):
-        dx = x.cast("bigint") - c["cx"]
-        dy = y.cast("bigint") - c["cy"]
-        return F.struct((dx * dx + dy * dy).alias("d"), c["cid"].alias("cid"))
-    return F.array_min(F.transform(_centroid_array(centroids), dist))
+    return F.expr(_nearest_sql(x, y, centroids))
 
 
 def assign_clusters(points: DataFrame, centroids: Centroids, keep: Sequence[str] = ("id",)
                     ) -> DataFrame:
     """Each point with ``cluster_id`` and squared ``distance`` (double) to it."""
-    near = nearest(F.col("x"), F.col("y"), centroids)
+    near = nearest("x", "y", centroids)
     return (points.withColumn("__near", near)
             .select(*keep, F.col("__near.cid").cast("int").alias("cluster_id"),
                     F.col("__near.d").cast("double").alias("distance")))
 
 
 def centroid_distances(points: DataFrame, centroids: Centroids) -> DataFrame:
-    """One row per point and centroid with the squared distance (double)."""
-    arr = _centroid_array(centroids)
-    return (points.select("id", "x", "y", F.explode(arr).alias("c"))
-            .select("id", F.col("c.cid").cast("int").alias("cluster_id"),
-                    ((F.col("x") - F.col("c.cx")) * (F.col("x") - F.col("c.cx"))
-                     + (F.col("y") - F.col("c.cy")) * (F.col("y") - F.col("c.cy")))
-                    .cast("double").alias("distance")))
+    """One row per point and centroid with the squared distance (double).
+
+    Each point row expands to k rows in place (a generator, no join).
+    """
+    rows = ", ".join(f"named_struct('cluster_id', {i}, 'cx', {int(cx)}L, 'cy', {int(cy)}L)"
+                     for i, (cx, cy) in enumerate(centroids))
+    expanded = points.select("id", "x", "y", F.expr(f"explode(array({rows}))").alias("c"))
+    dx = F.col("x") - F.col("c.cx")
+    dy = F.col("y") - F.col("c.cy")
+    return expanded.select("id", F.col("c.cluster_id").cast("int").alias("cluster_id"),
+                           (dx * dx + dy * dy).cast("double").alias("distance"))
 
 
 def weighted_points(points: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def kmeans_step(points: DataFrame, centroids: Centroids, weight: str | None = No
                 ) -> DataFrame:
     """One Lloyd update: ``cluster_id, size, x, y`` of each non-empty cluster."""
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    near = nearest(F.col("x"), F.col("y"), centroids)
+    near = nearest("x", "y", centroids)
     agg = (points.select(near["cid"].cast("int").alias("cluster_id"), "x", "y", w.alias("__w"))
            .groupBy("cluster_id")
            .agg(F.sum("__w").alias("size"),
@@ -141,7 +147,10 @@ def kmeans_fit(points: DataFrame, centroids: Centroids, eta: float = 20.0,
     iteration = 0
     while iteration < max_iterations:
         iteration += 1
-        rows = kmeans_step(points, current, weight).collect()  # at most k rows
+        # Centroids are literals, so every update is a new plan; compiling a
+        # whole-stage program per update costs more than the small scan it runs.
+        with session_conf(points.sparkSession, {"spark.sql.codegen.wholeStage": "false"}):
+            rows = kmeans_step(points, current, weight).collect()  # at most k rows
         new = list(current)
         for r in rows:
             new[r["cluster_id"]] = (int(r["x"]), int(r["y"]))
@@ -184,7 +193,7 @@ def cluster_summary(points: DataFrame, centroids: Centroids, spread: int = 50_00
     integer median of ``y``.
     """
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    near = nearest(F.col("x"), F.col("y"), centroids)
+    near = nearest("x", "y", centroids)
     assigned = points.select(near["cid"].cast("int").alias("cluster_id"),
                              truncated_div(F.col("x"), F.lit(spread)).cast("int")
                              .alias("lang_index"),
