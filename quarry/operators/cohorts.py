@@ -75,7 +75,7 @@ def classify_activity_columns(spark: SparkSession, columns: Sequence[str],
 
 def distinct_respondents(survey: DataFrame) -> DataFrame:
     """One row per respondent id (rows sharing an id are identical copies)."""
-    return survey.dropDuplicates([ID])
+    return survey.distinct()
 
 
 def null_count(columns: Sequence[str]) -> Column:
@@ -84,7 +84,11 @@ def null_count(columns: Sequence[str]) -> Column:
 
 
 def split_nulls(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows without nulls, quarantined rows with ``null_columns``)."""
+    """(rows without nulls, quarantined rows with ``null_columns``).
+
+    Works on stored rows; apply :func:`distinct_respondents` to the narrow
+    quarantine result (copies are identical) to report each respondent once.
+    """
     n = null_count(survey.columns)
     clean = survey.where(n == 0)
     held = survey.select(ID, n.cast("int").alias("null_columns")).where(F.col("null_columns") > 0)
@@ -116,10 +120,13 @@ def respondent_summary(survey: DataFrame,
     """Per respondent: three labels and daily hours of each group.
 
     Copies count once, rows holding a null are left out (see
-    :func:`split_nulls`) and only ``telfs <= 4`` is kept.
+    :func:`split_nulls`) and only ``telfs <= 4`` is kept. Because copies are
+    identical, each row is filtered and folded to seven narrow columns
+    *before* copies are dropped, so the shuffle moves those columns instead
+    of the whole wide row.
     """
-    clean, _ = split_nulls(distinct_respondents(survey))
-    minutes = respondent_minutes(clean, prefixes)
+    clean = survey.where(null_count(survey.columns) == 0)
+    minutes = respondent_minutes(clean, prefixes).distinct()
     return minutes.select(ID, *COHORT_KEYS,
                           *[(F.col(f"{g}_minutes") / 60.0).alias(g) for g in GROUPS])
 
@@ -227,13 +234,16 @@ def cohort_activity_means(survey: DataFrame,
     a hundred sums), then unpivots the dozen cohort rows, so the long form
     never exists at respondent level.
     """
-    clean, _ = split_nulls(distinct_respondents(survey))
+    clean, _ = split_nulls(survey)
     groups = classify_columns(clean.columns, prefixes)
     cols = [c for g in GROUPS for c in groups[g]]
+    # Filter and project before dropping copies (they are identical), so the
+    # de-duplicating shuffle carries only the classified columns.
     labelled = (clean.where(F.col("telfs") <= 4)
-                .select(working_status(F.col("telfs")).alias("working"),
+                .select(ID, working_status(F.col("telfs")).alias("working"),
                         sex_label(F.col("tesex")).alias("sex"),
-                        age_band(F.col("teage")).alias("age"), *cols))
+                        age_band(F.col("teage")).alias("age"), *cols)
+                .distinct())
     means = labelled.groupBy(*COHORT_KEYS).agg(*[F.avg(c).alias(c) for c in cols])
     long = means.unpivot(COHORT_KEYS, cols, "activity", "mean_minutes")
     mapping = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(activity_group(c, prefixes)))])

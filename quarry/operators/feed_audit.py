@@ -24,13 +24,17 @@ def duplicate_records(feed: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def _with_block(df: DataFrame, block: int) -> DataFrame:
-    return df.withColumn("__block", F.floor(F.col("feed_offset") / F.lit(block)).cast("bigint"))
+def _blocked_distinct(df: DataFrame, block: int) -> DataFrame:
+    # Hash-partition by (partition, block) once: that placement serves both
+    # dropping copies and the ordered scan of each block, so one shuffle does.
+    with_block = df.withColumn(
+        "__block", F.floor(F.col("feed_offset") / F.lit(block)).cast("bigint"))
+    return with_block.repartition("feed_partition", "__block").distinct()
 
 
 def offset_gaps(feed: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Maximal runs of missing offsets between each partition's lowest and highest offset."""
-    offsets = _with_block(feed.select(*FEED_KEY).distinct(), block)
+    offsets = _blocked_distinct(feed.select(*FEED_KEY), block)
     # Inside a block: each offset and the next present one.
     w_in = Window.partitionBy("feed_partition", "__block").orderBy("feed_offset")
     inner = (offsets.withColumn("__next", F.lead("feed_offset").over(w_in))
@@ -57,7 +61,7 @@ def late_records(feed: DataFrame, tolerance_seconds: int = 3600,
     "Earlier" means a lower offset in the same partition; copies count once.
     ``lateness_seconds`` is that latest time minus the record's, rounded down.
     """
-    recs = _with_block(feed.select(*FEED_KEY, "published_at").distinct(), block)
+    recs = _blocked_distinct(feed.select(*FEED_KEY, "published_at"), block)
     w_in = (Window.partitionBy("feed_partition", "__block").orderBy("feed_offset")
             .rowsBetween(Window.unboundedPreceding, -1))
     inner = recs.withColumn("__prior_in", F.max("published_at").over(w_in))

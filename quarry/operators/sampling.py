@@ -75,8 +75,7 @@ def sample_fraction_of_copies(df: DataFrame, key: str, fraction: float, seed: in
     the draw does not depend on partitioning or on the order rows arrive in.
     """
     others = [c for c in df.columns if c != key]
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"),
-                                  *[F.first(c).alias(c) for c in others])
+    grouped = df.groupBy(key, *others).agg(F.count(F.lit(1)).alias("__copies"))
     copy_no = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__copies") - 1))
     expanded = grouped.select(key, *others, copy_no.alias("__copy"))
     keep = draw_unit(seed, [F.col(key), F.col("__copy")]) < fraction

@@ -23,6 +23,7 @@ from quarry.operators import kmeans as km
 from quarry.operators import stats, threads
 from quarry.operators import sampling
 from quarry.operators.sampling import sample_per_group
+from quarry.operators.skew import hot_keys
 from quarry.sources import catalog
 from quarry.sources.feed import (FEED_KEY, distinct_records, malformed_lines, parse_records,
                                  postings)
@@ -55,7 +56,7 @@ def distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Questions and answers keyed by thread, one row per feed record."""
-    return threads.keyed_postings(all_postings(spark, data_dir), extra).dropDuplicates(FEED_KEY)
+    return distinct_records(threads.keyed_postings(all_postings(spark, data_dir), extra))
 
 
 def keyed_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def parse_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that fail the posting schema, once per record, with the reason."""
-    return malformed_lines(feed_records(spark, data_dir)).dropDuplicates(FEED_KEY)
+    return distinct_records(malformed_lines(feed_records(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- threads
@@ -119,9 +120,21 @@ def keyed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed(spark, data_dir)
 
 
+def busy_threads(spark: SparkSession, data_dir: str) -> list:
+    """Threads holding more than a partition's share of the answer lines.
+
+    Counted on the feed as stored (a partial aggregate, no redelivery
+    shuffle); copies only inflate counts slightly, and the list only decides
+    which threads get split, never which rows are returned.
+    """
+    _, answers = threads.split_postings(keyed_with_copies(spark, data_dir))
+    return hot_keys(answers, "qid")
+
+
 def join_questions_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question line paired with every answer line of its thread."""
-    return threads.join_questions_answers(keyed(spark, data_dir))
+    return threads.join_questions_answers(keyed(spark, data_dir),
+                                          hot=busy_threads(spark, data_dir))
 
 
 def group_threads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +399,7 @@ def forum_clusters(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     """
     out = fresh_dir(spark, "forum_clusters")
     records = feed_records(spark, data_dir)
-    malformed_lines(records).dropDuplicates(FEED_KEY).write.parquet(f"{out}/quarantine")
+    distinct_records(malformed_lines(records)).write.parquet(f"{out}/quarantine")
     # One pass over the feed gives the points; seeding and fitting reuse the checkpoint.
     points = question_points(spark, data_dir).checkpoint(eager=True)
     seeds = km.seed_centroids(points, K, SPREAD, len(LANGUAGES), seed)

@@ -67,8 +67,8 @@ def survey_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents set aside because their row holds a null, with the number of nulls."""
-    _, held = cohorts.split_nulls(cohorts.distinct_respondents(_survey(spark, data_dir)))
-    return held
+    _, held = cohorts.split_nulls(_survey(spark, data_dir))
+    return cohorts.distinct_respondents(held)
 
 
 def duplicate_respondents(spark: SparkSession, data_dir: str) -> DataFrame:

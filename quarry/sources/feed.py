@@ -42,8 +42,13 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per (feed_partition, feed_offset): redelivered copies dropped."""
-    return feed.dropDuplicates(FEED_KEY)
+    """One row per (feed_partition, feed_offset): redelivered copies dropped.
+
+    Copies of a record are identical rows, so dropping duplicate rows is the
+    same as keeping one row per feed key, and it plans as a hash aggregate on
+    the row itself (no sort, partial aggregation before the shuffle).
+    """
+    return feed.distinct()
 
 
 def parse_records(records: DataFrame, keep: tuple[str, ...] = ("feed_partition", "feed_offset")
