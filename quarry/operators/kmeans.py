@@ -106,19 +106,33 @@ def weighted_points(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("weight"))
 
 
+def cluster_sums(points: DataFrame, centroids: Centroids, weight: str | None = None
+                 ) -> DataFrame:
+    """Per non-empty cluster: ``size`` and the sums ``sx``, ``sy`` of its points.
+
+    Each map task folds its points into at most k partial rows before the
+    shuffle.
+    """
+    w = weight or "1L"
+    near = _nearest_sql("x", "y", centroids)
+    assigned = points.selectExpr(f"CAST(({near}).cid AS INT) AS cluster_id",
+                                 f"{w} AS w", f"x * {w} AS wx", f"y * {w} AS wy")
+    return assigned.groupBy("cluster_id").agg(
+        F.sum("w").alias("size"), F.sum("wx").alias("sx"), F.sum("wy").alias("sy"))
+
+
 def kmeans_step(points: DataFrame, centroids: Centroids, weight: str | None = None
                 ) -> DataFrame:
     """One Lloyd update: ``cluster_id, size, x, y`` of each non-empty cluster."""
-    w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    near = nearest("x", "y", centroids)
-    agg = (points.select(near["cid"].cast("int").alias("cluster_id"), "x", "y", w.alias("__w"))
-           .groupBy("cluster_id")
-           .agg(F.sum("__w").alias("size"),
-                F.sum(F.col("x") * F.col("__w")).alias("__sx"),
-                F.sum(F.col("y") * F.col("__w")).alias("__sy")))
-    return agg.select("cluster_id", "size",
-                      truncated_div(F.col("__sx"), F.col("size")).alias("x"),
-                      truncated_div(F.col("__sy"), F.col("size")).alias("y"))
+    sums = cluster_sums(points, centroids, weight)
+    return sums.select("cluster_id", "size",
+                       truncated_div(F.col("sx"), F.col("size")).alias("x"),
+                       truncated_div(F.col("sy"), F.col("size")).alias("y"))
+
+
+def _div_toward_zero(a: int, b: int) -> int:
+    q = abs(a) // b
+    return q if a >= 0 else -q
 
 
 @dataclass
@@ -150,10 +164,12 @@ def kmeans_fit(points: DataFrame, centroids: Centroids, eta: float = 20.0,
         # Centroids are literals, so every update is a new plan; compiling a
         # whole-stage program per update costs more than the small scan it runs.
         with session_conf(points.sparkSession, {"spark.sql.codegen.wholeStage": "false"}):
-            rows = kmeans_step(points, current, weight).collect()  # at most k rows
+            rows = cluster_sums(points, current, weight).collect()  # at most k rows
         new = list(current)
         for r in rows:
-            new[r["cluster_id"]] = (int(r["x"]), int(r["y"]))
+            n = int(r["size"])
+            new[r["cluster_id"]] = (_div_toward_zero(int(r["sx"]), n),
+                                    _div_toward_zero(int(r["sy"]), n))
         shifts = [_shift(o, n) for o, n in zip(current, new)]
         total = float(sum(shifts))
         converged = total < eta
