@@ -102,17 +102,24 @@ def label_respondents(survey: DataFrame) -> DataFrame:
                          age_band(F.col("teage")).alias("age"))
 
 
+def respondent_columns(columns: Sequence[str],
+                       prefixes: Mapping[str, Sequence[str]] = ACTIVITY_PREFIXES
+                       ) -> list[Column]:
+    """The three labels and the summed minutes per group (``<group>_minutes``)."""
+    groups = classify_columns(columns, prefixes)
+    sums = [balanced_sum([F.col(c) for c in groups[g]]).cast("double").alias(f"{g}_minutes")
+            for g in GROUPS]
+    return [working_status(F.col("telfs")).alias("working"),
+            sex_label(F.col("tesex")).alias("sex"),
+            age_band(F.col("teage")).alias("age"), *sums]
+
+
 def respondent_minutes(clean: DataFrame,
                        prefixes: Mapping[str, Sequence[str]] = ACTIVITY_PREFIXES,
                        max_telfs: float = 4) -> DataFrame:
     """Labels and summed minutes per group (``<group>_minutes``) of labor-force rows."""
-    groups = classify_columns(clean.columns, prefixes)
-    sums = [balanced_sum([F.col(c) for c in groups[g]]).cast("double").alias(f"{g}_minutes")
-            for g in GROUPS]
     return (clean.where(F.col("telfs") <= max_telfs)
-            .select(ID, working_status(F.col("telfs")).alias("working"),
-                    sex_label(F.col("tesex")).alias("sex"),
-                    age_band(F.col("teage")).alias("age"), *sums))
+            .select(ID, *respondent_columns(clean.columns, prefixes)))
 
 
 def respondent_summary(survey: DataFrame,

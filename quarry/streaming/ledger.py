@@ -23,10 +23,14 @@ class KeyLedger:
     """Keys written so far, stored at ``path`` and partitioned by ``blocks(df)`` columns."""
 
     def __init__(self, path: str, keys: Sequence[str],
-                 blocks: Callable[[DataFrame], dict[str, Column]]):
+                 blocks: Callable[[DataFrame], dict[str, Column]],
+                 identical_copies: bool = True):
         self.path = path
         self.keys = list(keys)
         self.blocks = blocks
+        # Rows sharing a key are identical copies: dropping duplicate rows is a
+        # hash aggregate on the row, cheaper than keeping first() per key.
+        self.identical_copies = identical_copies
 
     def _with_blocks(self, df: DataFrame) -> DataFrame:
         return df.withColumns(self.blocks(df))
@@ -53,7 +57,8 @@ class KeyLedger:
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch`` whose key no earlier batch recorded, one per key."""
-        df = self._with_blocks(batch.dropDuplicates(self.keys))
+        once = batch.distinct() if self.identical_copies else batch.dropDuplicates(self.keys)
+        df = self._with_blocks(once)
         names = list(self.blocks(df).keys())
         earlier = self._earlier(df, batch_id)
         if earlier is not None:
@@ -64,7 +69,9 @@ class KeyLedger:
         """Append the keys written by batch ``batch_id``."""
         out = self._with_blocks(keys_df.select(*self.keys).distinct())
         names = list(self.blocks(out).keys())
+        # One writer per ledger partition, so a batch adds one file per block.
         (out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .repartition(*names)
          .write.mode("append").partitionBy(*names).parquet(self.path))
 
 
@@ -80,7 +87,7 @@ def feed_ledger(path: str, block: int = 1 << 20) -> KeyLedger:
     })
 
 
-def hashed_ledger(path: str, key: str, buckets: int = 64) -> KeyLedger:
+def hashed_ledger(path: str, key: str, buckets: int = 16) -> KeyLedger:
     """Ledger of one key column spread over ``buckets`` hash buckets."""
     return KeyLedger(path, [key], lambda df: {
         "ledger_bucket": F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"),

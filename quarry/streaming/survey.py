@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import round_half_up
-from quarry.operators.cohorts import COHORT_KEYS, GROUPS, ID, respondent_minutes, split_nulls
+from quarry.operators.cohorts import COHORT_KEYS, GROUPS, ID, null_count, respondent_columns
 from quarry.sources.catalog import stream_path
 from quarry.streaming.ledger import hashed_ledger, read_batches, write_batch
 
@@ -33,19 +33,24 @@ def stream_cohort_averages(spark: SparkSession, path: str, out: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ledger = hashed_ledger(f"{out}/ledger", ID)
-        batch = batch.persist()
+        # Fold each wide row to a few narrow columns first; copies stay
+        # identical, so the ledger's de-duplication shuffles narrow rows.
+        narrow = batch.select(ID, null_count(batch.columns).cast("int").alias("null_columns"),
+                              "telfs", *respondent_columns(batch.columns))
+        narrow = narrow.persist()
         try:
-            fresh = ledger.new_rows(batch, batch_id).persist()
-            clean, held = split_nulls(fresh)
-            write_batch(held, f"{out}/quarantine", batch_id)
-            sums = (respondent_minutes(clean).groupBy(*COHORT_KEYS)
+            fresh = ledger.new_rows(narrow, batch_id).persist()
+            write_batch(fresh.where(F.col("null_columns") > 0).select(ID, "null_columns"),
+                        f"{out}/quarantine", batch_id)
+            clean = fresh.where((F.col("null_columns") == 0) & (F.col("telfs") <= 4))
+            sums = (clean.groupBy(*COHORT_KEYS)
                     .agg(F.count(F.lit(1)).alias("n"),
                          *[F.sum(f"{g}_minutes").alias(g) for g in GROUPS]))
             write_batch(sums, f"{out}/sums", batch_id)
             ledger.record(fresh, batch_id)
             fresh.unpersist()
         finally:
-            batch.unpersist()
+            narrow.unpersist()
 
     q = (stream.writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
