@@ -26,7 +26,7 @@ from quarry.operators.sampling import sample_per_group
 from quarry.operators.skew import hot_keys
 from quarry.sources import catalog
 from quarry.sources.feed import (FEED_KEY, distinct_records, malformed_lines, parse_records,
-                                 postings)
+                                 postings, scan_text_lines)
 
 SPREAD = 50_000
 K = 45
@@ -108,6 +108,18 @@ def parse_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return good
 
 
+def text_postings(spark: SparkSession, location: str) -> DataFrame:
+    """Postings parsed from plain text files of posting lines (one line per row).
+
+    Text carries no feed position, so every stored line is parsed on its own.
+    """
+    lines = scan_text_lines(spark, location).select(
+        F.lit(None).cast("int").alias("feed_partition"),
+        F.lit(None).cast("bigint").alias("feed_offset"), "value")
+    return postings(parse_records(lines, keep=())).select(
+        "posting_type", "id", "accepted_answer", "parent_id", "score", "tags")
+
+
 def malformed_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines that fail the posting schema, once per record, with the reason."""
     return distinct_records(malformed_lines(feed_records(spark, data_dir)))

@@ -283,3 +283,9 @@ qlines AS (
 SELECT CAST(lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='lang_index')} AS language,
        COUNT(*) AS question_lines
 FROM qlines GROUP BY lang_index""")
+
+# Every stored line parsed on its own (plain text has no feed position).
+SCAN_TEXT_LINES = ("WITH " + _PARSE.replace(
+    "SELECT DISTINCT feed_partition, feed_offset, published_at, value FROM post_feed",
+    "SELECT feed_partition, feed_offset, published_at, value FROM post_feed") + """
+SELECT posting_type, id, accepted_answer, parent_id, score, tags FROM postings""")

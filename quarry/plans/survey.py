@@ -105,6 +105,11 @@ def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.2,
     return sample_fraction_of_copies(s, "tucaseid", fraction, seed)
 
 
+def survey_from_csv(spark: SparkSession, location: str) -> DataFrame:
+    """The survey CSV files at ``location`` with names from the header and types by position."""
+    return read_header_csv(spark, location)
+
+
 def time_use_report(spark: SparkSession, location: str, table: str = SUMMARY_TABLE
                     ) -> DataFrame:
     """Survey CSV files (with a header) to the saved table of cohort averages.

@@ -126,3 +126,5 @@ SELECT working, sex, age, activity,
        ELSE 'other' END AS activity_group,
   AVG(m) AS mean_minutes
 FROM u GROUP BY ALL"""
+
+READ_HEADER_CSV = "SELECT * FROM activity_summary"

@@ -37,8 +37,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files as one ``value`` line per row (local, HDFS or object store)."""
-    return spark.read.text(path)
+    """Plain text files as one ``value`` line per row (local, HDFS or object store).
+
+    Only ``\n`` ends a line, so a carriage return stays part of its line.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:

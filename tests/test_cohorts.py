@@ -95,3 +95,17 @@ def test_reconcile_flags(spark):
                                     unrounded.schema)
     got = {tuple(r[:3]): r["status"] for r in cohorts.reconcile(unrounded, rounded).collect()}
     assert got == {("w", "m", "a"): "OK", ("w", "f", "a"): "NOK", ("n", "f", "a"): "NOK"}
+
+
+def test_csv_round_trip_keeps_values(spark, odd, scratch):
+    import tempfile
+
+    from quarry.plans import survey, survey_sql
+    from tests.oracle import assert_same_rows
+    out = tempfile.mkdtemp(prefix="csv-", dir=scratch) + "/survey"
+    spark.read.parquet(f"{odd}/activity_summary.parquet").write.option("header", True).csv(out)
+    assert_same_rows(survey.survey_from_csv(spark, out), survey_sql.READ_HEADER_CSV, odd)
+    report = survey.time_use_report(spark, out, table="report_check")
+    assert_same_rows(report, survey_sql.COHORT_AVERAGES, odd)
+    assert_same_rows(survey.compare_by_sex(spark, "report_check"), survey_sql.COMPARE_BY_SEX, odd,
+                     ordered=True)

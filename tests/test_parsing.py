@@ -97,3 +97,14 @@ def test_representative_question_and_copies(spark):
     groups = threads.group_threads(keyed.dropDuplicates(["feed_partition", "feed_offset"]))
     g = groups.collect()[0]
     assert (g["question_score"], g["answer_count"], g["answer_ids"]) == (2, 2, [8, 8])
+
+
+def test_text_files_parse_like_the_feed(spark, odd, scratch):
+    import tempfile
+
+    from quarry.plans import forum, forum_sql
+    from tests.oracle import assert_same_rows
+    out = tempfile.mkdtemp(prefix="text-", dir=scratch) + "/lines"
+    spark.read.parquet(f"{odd}/post_feed.parquet").select("value") \
+        .write.option("lineSep", "\n").text(out)
+    assert_same_rows(forum.text_postings(spark, out), forum_sql.SCAN_TEXT_LINES, odd)
