@@ -289,3 +289,90 @@ SCAN_TEXT_LINES = ("WITH " + _PARSE.replace(
     "SELECT DISTINCT feed_partition, feed_offset, published_at, value FROM post_feed",
     "SELECT feed_partition, feed_offset, published_at, value FROM post_feed") + """
 SELECT posting_type, id, accepted_answer, parent_id, score, tags FROM postings""")
+
+
+def _fit(points: str, start: str) -> str:
+    # Integer k-means as a recursive query: one row per update holding the
+    # centroid list; a point goes to the first centroid at the smallest squared
+    # distance; a non-empty cluster moves to its truncated mean, an empty one
+    # stays; stop after the first total shift below 20 or 120 updates.
+    return f""",
+pts AS (SELECT x, y, COUNT(*) AS w FROM {points} GROUP BY x, y),
+it(iter, cents, total) AS (
+  SELECT 0, (SELECT list({{'x': cx, 'y': cy}} ORDER BY cluster_id) FROM {start}),
+         CAST(NULL AS DOUBLE)
+  UNION ALL
+  SELECT it.iter + 1, s.nc, s.shift
+  FROM it, LATERAL (
+    SELECT list_transform(range(len(it.cents)), lambda i:
+             CASE WHEN list_position(agg.ids, i) IS NOT NULL
+                  THEN {{'x': CAST(trunc(agg.sx[list_position(agg.ids, i)]
+                                         / agg.n[list_position(agg.ids, i)]) AS BIGINT),
+                        'y': CAST(trunc(agg.sy[list_position(agg.ids, i)]
+                                        / agg.n[list_position(agg.ids, i)]) AS BIGINT)}}
+                  ELSE it.cents[i + 1] END) AS nc
+    FROM (
+      SELECT list(cid ORDER BY cid) AS ids, list(n ORDER BY cid) AS n,
+             list(sx ORDER BY cid) AS sx, list(sy ORDER BY cid) AS sy
+      FROM (
+        SELECT cid, SUM(w) AS n, SUM(x * w) AS sx, SUM(y * w) AS sy
+        FROM (SELECT x, y, w, list_position(d, list_min(d)) - 1 AS cid
+              FROM (SELECT x, y, w,
+                      list_transform(it.cents, lambda c:
+                        (x - c.x) * (x - c.x) + (y - c.y) * (y - c.y)) AS d
+                    FROM pts))
+        GROUP BY cid)) agg
+  ) s0, LATERAL (
+    SELECT s0.nc,
+      CAST(list_sum(list_transform(range(len(it.cents)), lambda i:
+        (s0.nc[i + 1].x - it.cents[i + 1].x) * (s0.nc[i + 1].x - it.cents[i + 1].x)
+        + (s0.nc[i + 1].y - it.cents[i + 1].y) * (s0.nc[i + 1].y - it.cents[i + 1].y)))
+        AS DOUBLE) AS shift
+  ) s
+  WHERE (it.total IS NULL OR it.total >= 20) AND it.iter < 120),
+final AS (SELECT * FROM it ORDER BY iter DESC LIMIT 1)
+"""
+
+
+KMEANS_FIT = "WITH RECURSIVE " + _PARSE + _fit("points", "grid") + """
+SELECT CAST(i AS INTEGER) AS cluster_id, cents[i + 1].x AS x, cents[i + 1].y AS y,
+       CAST(iter AS INTEGER) AS iterations
+FROM final, range(len(cents)) t(i)"""
+
+KMEANS_TRACE = "WITH RECURSIVE " + _PARSE + _fit("points", "grid") + """
+SELECT CAST(n.iter AS INTEGER) AS iteration, CAST(i AS INTEGER) AS cluster_id,
+       o.cents[i + 1].x AS old_x, o.cents[i + 1].y AS old_y,
+       n.cents[i + 1].x AS new_x, n.cents[i + 1].y AS new_y,
+       CAST((n.cents[i + 1].x - o.cents[i + 1].x) * (n.cents[i + 1].x - o.cents[i + 1].x)
+            + (n.cents[i + 1].y - o.cents[i + 1].y) * (n.cents[i + 1].y - o.cents[i + 1].y)
+            AS DOUBLE) AS shift,
+       n.total AS total_shift, n.total < 20 AS converged
+FROM it n JOIN it o ON o.iter = n.iter - 1, range(len(n.cents)) t(i)"""
+
+# Spread 1: x is the language index; cluster c starts at (c mod 15, 0 / 10 / 1000).
+_SMALL = """,
+points1 AS (SELECT id, CAST(lang_index AS BIGINT) AS x, CAST(high_score AS BIGINT) AS y FROM scored),
+grid1 AS (
+  SELECT CAST(c AS INTEGER) AS cluster_id, CAST(c % 15 AS BIGINT) AS cx,
+         CAST(CASE c // 15 WHEN 0 THEN 0 WHEN 1 THEN 10 ELSE 1000 END AS BIGINT) AS cy
+  FROM range(45) t(c))"""
+
+KMEANS_SMALL_SPREAD = "WITH RECURSIVE " + _PARSE + _SMALL + _fit("points1", "grid1") + f""",
+assigned AS (
+  SELECT p.x, p.y, list_position(d, list_min(d)) - 1 AS cluster_id
+  FROM (SELECT x, y, list_transform((SELECT cents FROM final), lambda c:
+          (x - c.x) * (x - c.x) + (y - c.y) * (y - c.y)) AS d FROM points1) p),
+lc AS (SELECT cluster_id, x AS lang_index, COUNT(*) AS c FROM assigned GROUP BY 1, 2),
+dom AS (
+  SELECT * FROM (
+    SELECT *, SUM(c) OVER (PARTITION BY cluster_id) AS size,
+           row_number() OVER (PARTITION BY cluster_id ORDER BY c DESC, lang_index) AS rn
+    FROM lc) WHERE rn = 1),
+med AS ({_median("assigned", "cluster_id", "y")})
+SELECT CAST(d.cluster_id AS INTEGER) AS cluster_id,
+       f.cents[d.cluster_id + 1].x AS x, f.cents[d.cluster_id + 1].y AS y,
+       {_LABEL.format(i='d.lang_index')} AS language,
+       CASE WHEN d.c = d.size THEN 100.0 ELSE 0.0 END AS percent,
+       100.0 * d.c / d.size AS percent_exact, CAST(d.size AS BIGINT) AS size,
+       m.med AS median_score
+FROM dom d JOIN med m USING (cluster_id), final f"""

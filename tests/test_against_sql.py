@@ -36,6 +36,9 @@ CASES = [
     (forum.assign_clusters, forum_sql.ASSIGN_CLUSTERS),
     (forum.kmeans_step, forum_sql.KMEANS_STEP),
     (forum.cluster_summary, forum_sql.CLUSTER_SUMMARY),
+    (forum.kmeans_fit, forum_sql.KMEANS_FIT),
+    (forum.kmeans_trace, forum_sql.KMEANS_TRACE),
+    (forum.kmeans_small_spread, forum_sql.KMEANS_SMALL_SPREAD),
     (forum.format_cluster_report, forum_sql.FORMAT_CLUSTER_REPORT),
     (survey.respondent_summary, survey_sql.RESPONDENT_SUMMARY),
     (survey.cohort_averages, survey_sql.COHORT_AVERAGES),
