@@ -29,12 +29,3 @@ def split_fields(line: Column, keep: int = 7) -> Column:
 def parse_integer(text: Column, type_name: str = "bigint") -> Column:
     """The integer in ``text``, or null when it is not one or does not fit ``type_name``."""
     return F.when(is_integer_text(text), text.try_cast(type_name))
-
-
-def optional_integer_ok(text: Column, type_name: str = "bigint") -> Column:
-    """True when an optional field is empty, absent or a fitting integer."""
-    return (
-        text.isNull()
-        | (text == F.lit(""))
-        | parse_integer(text, type_name).isNotNull()
-    )

@@ -46,16 +46,23 @@ def sample_per_group(df: DataFrame, group: str, n: int, seed: int = 42,
                      identity: Sequence[str] = ("id",), check: bool = True) -> DataFrame:
     """Exactly ``n`` rows from every group present, without replacement.
 
-    Raises :class:`SampleTooSmall` (before any row is produced) when a group
+    Raises :class:`SampleTooSmall` (before any row is returned) when a group
     is smaller than ``n``. ``identity`` must be unique per row.
+
+    With ``check``, the draw (at most ``n`` rows per group) is checkpointed and
+    the group sizes are checked on it: a group that yields fewer than ``n``
+    rows is too small, so one pass over the input does both.
     """
-    if check:
-        check_group_sizes(df, group, n)
     w = Window.partitionBy(group).orderBy(RANK, *identity)
-    return (df.withColumn(RANK, draw_rank(seed, identity))
-            .withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") <= n)
-            .drop("__rn", RANK))
+    drawn = (df.withColumn(RANK, draw_rank(seed, identity))
+             .withColumn("__rn", F.row_number().over(w))
+             .where(F.col("__rn") <= n)
+             .drop("__rn", RANK))
+    if not check:
+        return drawn
+    drawn = drawn.checkpoint(eager=True)
+    check_group_sizes(drawn, group, n)
+    return drawn
 
 
 def sample_fixed_size(df: DataFrame, k: int, seed: int = 42,

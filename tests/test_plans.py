@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as km
 from quarry.plans import forum, survey
