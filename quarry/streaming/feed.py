@@ -113,10 +113,19 @@ def _counting_batch(out: str, count_fn):
     return process
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def utc_hour(ts):
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
+
+
 def _hourly_counts(records: DataFrame) -> DataFrame:
     parsed = parse_records(records, keep=(*FEED_KEY, "published_at"))
     ptype = F.when(F.col("reason").isNull(), F.col("posting_type"))
-    return (parsed.select(F.date_trunc("hour", "published_at").alias("window_start"),
+    return (parsed.select(utc_hour(F.col("published_at")).alias("window_start"),
                           ptype.alias("posting_type"))
             .groupBy("window_start", "posting_type").agg(F.count(F.lit(1)).alias("records")))
 

@@ -93,3 +93,15 @@ def test_cohort_stream_matches_batch(spark, sf001, scratch):
     got = survey_streams.stream_cohort_averages(spark, src, tempfile.mkdtemp(dir=scratch), 1)
     want = cohorts.cohort_averages(cohorts.respondent_summary(survey))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_hours_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from quarry.config import session_conf
+    from quarry.streaming.feed import utc_hour
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 10, 47, 5),)], "t timestamp")
+    with session_conf(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        got = df.select(F.unix_micros(utc_hour(F.col("t"))).alias("h")).first()["h"]
+    base = df.select(F.unix_micros("t").alias("m")).first()["m"]
+    assert got == base - base % 3_600_000_000
