@@ -105,3 +105,30 @@ def test_report_line_format(spark):
                                                          F.col("s"))).collect()]
     assert lines == ["      1  Java              (100.0%)       383480",
                      "  10271  Objective-C       (0.0  %)            2"]
+
+
+def test_forum_clusters_match_brute_force_from_its_seeds(spark, sf001):
+    seeds = forum.seed_centroids(spark, sf001).orderBy("cluster_id").collect()
+    local = [(r["x"], r["y"]) for r in forum.question_points(spark, sf001).collect()]
+    want, _ = _brute_kmeans(local, [(s["x"], s["y"]) for s in seeds])
+    got = {r["cluster_id"]: (r["centroid_x"], r["centroid_y"], r["size"])
+           for r in forum.forum_clusters(spark, sf001).collect()}
+    pts = np.array(local, dtype=np.int64)
+    cents = np.array(want, dtype=np.int64)
+    assign = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    sizes = np.bincount(assign, minlength=len(want))
+    assert got == {c: (want[c][0], want[c][1], int(sizes[c])) for c in range(len(want))
+                   if sizes[c] > 0}
+
+
+def test_real_valued_centres_are_a_lloyd_fixed_point(spark, sf001):
+    out = forum.kmeans_real_centres(spark, sf001).collect()
+    local = np.array([(r["x"], r["y"]) for r in forum.question_points(spark, sf001).collect()],
+                     dtype=float)
+    centres = np.array([(r["centre_x"], r["centre_y"]) for r in sorted(out, key=lambda r: r[0])])
+    assert sum(r["size"] for r in out) == len(local)
+    assign = ((local[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for c in range(len(centres)):
+        members = local[assign == c]
+        if len(members):
+            assert np.allclose(members.mean(axis=0), centres[c], rtol=1e-3, atol=1e-3)

@@ -105,3 +105,23 @@ def test_hours_are_utc_whatever_the_session_zone(spark):
         got = df.select(F.unix_micros(utc_hour(F.col("t"))).alias("h")).first()["h"]
     base = df.select(F.unix_micros("t").alias("m")).first()["m"]
     assert got == base - base % 3_600_000_000
+
+
+def test_watermarked_hours_close_one_hour_after_newest(spark, sf001, scratch):
+    from quarry.sources.feed import parse_records
+    from quarry.streaming.feed import utc_hour
+    src = tempfile.mkdtemp(prefix="feed-", dir=scratch)
+    _write_parts([[tuple(r) for r in spark.read.parquet(f"{sf001}/post_feed.parquet").collect()]],
+                 src)
+    got = feed_streams.feed_volume_watermarked(spark, src, tempfile.mkdtemp(dir=scratch))
+    recs = distinct_records(spark.read.parquet(f"{sf001}/post_feed.parquet"))
+    newest = recs.agg(F.max("published_at")).first()[0]
+    parsed = parse_records(recs, keep=("published_at",))
+    want = (parsed.select(utc_hour(F.col("published_at")).alias("window_start"),
+                          F.when(F.col("reason").isNull(), F.col("posting_type")).alias("pt"))
+            .groupBy("window_start", "pt").count()
+            .where(F.col("window_start") + F.expr("INTERVAL 2 HOURS") <= F.lit(newest)))
+    def key(t):
+        return (t[0], -1 if t[1] is None else t[1])
+    assert sorted(((r[0], r[2], r[3]) for r in got.collect()), key=key) == sorted(
+        (tuple(r) for r in want.collect()), key=key)
