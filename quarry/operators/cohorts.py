@@ -283,3 +283,22 @@ def join_cohorts(summary: DataFrame, averages: DataFrame) -> DataFrame:
     right = averages.select(*COHORT_KEYS, *[F.col(g).alias(f"avg_{g}") for g in GROUPS])
     return summary.join(right, COHORT_KEYS, "left").select(
         ID, *COHORT_KEYS, *GROUPS, *[f"avg_{g}" for g in GROUPS])
+
+
+def weighted_cohort_means(survey: DataFrame, weight: str = "tufnwgtp",
+                          prefixes: Mapping[str, Sequence[str]] = ACTIVITY_PREFIXES
+                          ) -> DataFrame:
+    """Survey-weighted mean daily hours per cohort (unrounded).
+
+    Respondents as :func:`respondent_summary` keeps them; each contributes in
+    proportion to its survey weight: sum(weight × minutes) / (60 × sum(weight)).
+    """
+    clean = survey.where(null_count(survey.columns) == 0)
+    rows = (clean.where(F.col("telfs") <= 4)
+            .select(ID, F.col(weight).alias("__w"), *respondent_columns(clean.columns, prefixes))
+            .distinct())
+    agg = rows.groupBy(*COHORT_KEYS).agg(
+        F.count(F.lit(1)).alias("respondents"), F.sum("__w").alias("weight"),
+        *[F.sum(F.col("__w") * F.col(f"{g}_minutes")).alias(f"__{g}") for g in GROUPS])
+    return agg.select(*COHORT_KEYS, "respondents", "weight",
+                      *[(F.col(f"__{g}") / (F.col("weight") * 60.0)).alias(g) for g in GROUPS])

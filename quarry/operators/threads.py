@@ -154,3 +154,21 @@ def thread_answer_counts(keyed: DataFrame) -> DataFrame:
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
     """A one-row table with the number of rows of ``df`` (no collect)."""
     return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def accepted_answer_coverage(keyed: DataFrame) -> DataFrame:
+    """Per question id that names an accepted answer: whether that answer is in the thread.
+
+    ``keyed`` must carry ``accepted_answer``. A question published on several
+    lines may name several ids; ``found`` is true when any of them is the id
+    of an answer line of the thread. Only set semantics are used, so copies of
+    records change nothing. Returns ``qid``, ``found``.
+    """
+    questions, answers = split_postings(keyed)
+    named = (questions.where(F.col("accepted_answer").isNotNull())
+             .select("qid", F.col("accepted_answer").alias("aid")).distinct())
+    present = answers.select("qid", F.col("id").alias("aid")).distinct()
+    hits = named.join(present, ["qid", "aid"], "left_semi").select("qid").distinct()
+    return (named.select("qid").distinct()
+            .join(hits.withColumn("found", F.lit(True)), "qid", "left")
+            .select("qid", F.coalesce("found", F.lit(False)).alias("found")))

@@ -40,6 +40,9 @@ keyed AS (
          CASE posting_type WHEN 1 THEN id ELSE COALESCE(parent_id, 0) END AS qid,
          id, score, tags, parent_id
   FROM postings WHERE posting_type IN (1, 2)),
+postings_k AS (
+  SELECT k.*, p.accepted_answer FROM keyed k
+  JOIN postings p USING (feed_partition, feed_offset)),
 questions AS (SELECT * FROM keyed WHERE role = 'question'),
 answers AS (SELECT * FROM keyed WHERE role = 'answer'),
 reps AS (
@@ -190,8 +193,8 @@ ranked AS (
          row_number() OVER (PARTITION BY high_score ORDER BY c DESC, lang_index) AS rn
   FROM counts)
 SELECT high_score, CAST(size AS BIGINT) AS size, {_LABEL.format(i='lang_index')} AS language,
-       c AS dominant_count, 100.0 * c / size AS percent_exact,
-       CASE WHEN c = size THEN 100.0 ELSE 0.0 END AS percent
+       c AS dominant_count, CAST(100 * c AS DOUBLE) / size AS percent_exact,
+       CAST(CASE WHEN c = size THEN 100 ELSE 0 END AS DOUBLE) AS percent
 FROM ranked WHERE rn = 1""")
 
 MEAN_POINT_BY_LANGUAGE = _with("""
@@ -222,8 +225,8 @@ dom AS (
 med AS ({_median("nearest", "cluster_id", "y")}),
 summary AS (
   SELECT d.cluster_id, {_LABEL.format(i='d.lang_index')} AS language,
-         CASE WHEN d.c = d.size THEN 100.0 ELSE 0.0 END AS percent,
-         100.0 * d.c / d.size AS percent_exact, CAST(d.size AS BIGINT) AS size,
+         CAST(CASE WHEN d.c = d.size THEN 100 ELSE 0 END AS DOUBLE) AS percent,
+         CAST(100 * d.c AS DOUBLE) / d.size AS percent_exact, CAST(d.size AS BIGINT) AS size,
          m.med AS median_score
   FROM dom d JOIN med m USING (cluster_id))
 """
@@ -372,7 +375,26 @@ med AS ({_median("assigned", "cluster_id", "y")})
 SELECT CAST(d.cluster_id AS INTEGER) AS cluster_id,
        f.cents[d.cluster_id + 1].x AS x, f.cents[d.cluster_id + 1].y AS y,
        {_LABEL.format(i='d.lang_index')} AS language,
-       CASE WHEN d.c = d.size THEN 100.0 ELSE 0.0 END AS percent,
-       100.0 * d.c / d.size AS percent_exact, CAST(d.size AS BIGINT) AS size,
+       CAST(CASE WHEN d.c = d.size THEN 100 ELSE 0 END AS DOUBLE) AS percent,
+       CAST(100 * d.c AS DOUBLE) / d.size AS percent_exact, CAST(d.size AS BIGINT) AS size,
        m.med AS median_score
 FROM dom d JOIN med m USING (cluster_id), final f"""
+
+ACCEPTED_ANSWER_COVERAGE = _with(f""",
+named AS (SELECT DISTINCT qid, accepted_answer AS aid FROM postings_k
+          WHERE role = 'question' AND accepted_answer IS NOT NULL),
+cov AS (
+  SELECT n.qid, bool_or(a.id IS NOT NULL) AS found
+  FROM named n LEFT JOIN answers a ON a.qid = n.qid AND a.id = n.aid
+  GROUP BY n.qid),
+lang AS (
+  SELECT qid,
+    CASE tags WHEN 'JavaScript' THEN 0 WHEN 'Java' THEN 1 WHEN 'PHP' THEN 2 WHEN 'Python' THEN 3
+      WHEN 'C#' THEN 4 WHEN 'C++' THEN 5 WHEN 'Ruby' THEN 6 WHEN 'CSS' THEN 7
+      WHEN 'Objective-C' THEN 8 WHEN 'Perl' THEN 9 WHEN 'Scala' THEN 10 WHEN 'Haskell' THEN 11
+      WHEN 'MATLAB' THEN 12 WHEN 'Clojure' THEN 13 WHEN 'Groovy' THEN 14 ELSE 1 END AS lang_index
+  FROM reps)
+SELECT CAST(l.lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='l.lang_index')} AS language,
+       COUNT(*) AS naming, COUNT(*) FILTER (WHERE c.found) AS found,
+       COUNT(*) FILTER (WHERE c.found) / COUNT(*) AS found_share
+FROM cov c JOIN lang l USING (qid) GROUP BY l.lang_index""")

@@ -110,6 +110,11 @@ def survey_from_csv(spark: SparkSession, location: str) -> DataFrame:
     return read_header_csv(spark, location)
 
 
+def weighted_cohort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey-weighted mean daily hours per cohort."""
+    return cohorts.weighted_cohort_means(_survey(spark, data_dir))
+
+
 def time_use_report(spark: SparkSession, location: str, table: str = SUMMARY_TABLE
                     ) -> DataFrame:
     """Survey CSV files (with a header) to the saved table of cohort averages.

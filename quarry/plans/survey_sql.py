@@ -128,3 +128,22 @@ SELECT working, sex, age, activity,
 FROM u GROUP BY ALL"""
 
 READ_HEADER_CSV = "SELECT * FROM activity_summary"
+
+WEIGHTED_COHORT_AVERAGES = r"""
+WITH d AS (SELECT DISTINCT * FROM activity_summary),
+clean AS (SELECT * FROM d WHERE COLUMNS(*) IS NOT NULL),
+resp AS (
+  SELECT tufnwgtp AS w,
+    CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+    CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+    CASE WHEN teage BETWEEN 15 AND 22 THEN 'young'
+         WHEN teage BETWEEN 23 AND 55 THEN 'active' ELSE 'elder' END AS age,
+    list_sum(list_value(*COLUMNS('^t(01|03|11|1801|1803)'))) AS p_min,
+    list_sum(list_value(*COLUMNS('^t(05|1805)'))) AS w_min,
+    list_sum(list_value(*COLUMNS('^t(02|04|06|07|08|09|10|12|13|14|15|16|18(0[0246789]|[1-9][0-9]))')))
+      AS o_min
+  FROM clean WHERE telfs <= 4)
+SELECT working, sex, age, COUNT(*) AS respondents, SUM(w) AS weight,
+       SUM(w * p_min) / (60 * SUM(w)) AS primaryNeeds, SUM(w * w_min) / (60 * SUM(w)) AS work,
+       SUM(w * o_min) / (60 * SUM(w)) AS other
+FROM resp GROUP BY ALL"""

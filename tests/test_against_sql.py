@@ -26,6 +26,7 @@ CASES = [
     (forum.thread_answer_counts, forum_sql.THREAD_ANSWER_COUNTS),
     (forum.encode_language, forum_sql.ENCODE_LANGUAGE),
     (forum.vectorize_questions, forum_sql.VECTORIZE_QUESTIONS),
+    (forum.accepted_answer_coverage, forum_sql.ACCEPTED_ANSWER_COVERAGE),
     (forum.top_questions_by_score, forum_sql.TOP_QUESTIONS_BY_SCORE),
     (forum.language_support_summary, forum_sql.LANGUAGE_SUPPORT_SUMMARY),
     (forum.unanswered_by_language, forum_sql.UNANSWERED_BY_LANGUAGE),
@@ -53,6 +54,7 @@ CASES = [
     (survey.duplicate_respondents, survey_sql.DUPLICATE_RESPONDENTS),
     (survey.reconcile_cohort_variants, survey_sql.RECONCILE_COHORT_VARIANTS),
     (survey.join_cohorts_using, survey_sql.JOIN_COHORTS_USING),
+    (survey.weighted_cohort_averages, survey_sql.WEIGHTED_COHORT_AVERAGES),
     (survey.cohort_activity_means, survey_sql.COHORT_ACTIVITY_MEANS),
     (messages.concat_by_key, messages_sql.CONCAT_BY_KEY),
     (messages.map_groups_concat, messages_sql.CONCAT_BY_KEY),
