@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 #: Default width of a sequence block in level one.
 BLOCK = 4096
 
+#: Block width for caller aggregators: their reduce is a fold, which may copy
+#: its buffer per item (string concatenation does), so blocks stay shorter.
+AGGREGATOR_BLOCK = 1024
+
 
 def _blocked(df: DataFrame, key: str, order: str, value: str, block: int) -> DataFrame:
     # Distinct (order, value) items per (key, block), sorted by order; collect_set
@@ -70,7 +74,7 @@ class ColumnAggregator:
 
 
 def aggregate_in_order(df: DataFrame, agg: ColumnAggregator, key: str = "msg_key",
-                       order: str = "seq", value: str = "piece", block: int = BLOCK
+                       order: str = "seq", value: str = "piece", block: int = AGGREGATOR_BLOCK
                        ) -> DataFrame:
     """Run ``agg`` per key with partial results per sequence block, merged in order."""
     partial = _blocked(df, key, order, value, block).select(
