@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.config import fresh_dir
 from quarry.operators import cohorts
 from quarry.operators.sampling import sample_fraction_of_copies
 from quarry.sources import catalog, tables
@@ -12,6 +13,7 @@ from quarry.sources.survey import read_header_csv
 
 SUMMARY_VIEW = "summary_view"
 SUMMARY_TABLE = "summary_view_tab"
+QUARANTINE_VIEW = "summary_quarantine"
 
 
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +122,27 @@ def time_use_report(spark: SparkSession, location: str, table: str = SUMMARY_TAB
     """Survey CSV files (with a header) to the saved table of cohort averages.
 
     Names come from the header and types by position; a non-numeric value
-    fails the job and rows with an empty field are quarantined. The cohort
-    rows are bound to the record type, registered as view ``summary_view``
-    and replace ``table``, which is returned.
+    fails the job and rows with an empty field are quarantined (view
+    ``summary_quarantine``: id and number of empty fields). The cohort rows
+    are bound to the record type, registered as view ``summary_view`` and
+    replace ``table``, which is returned.
     """
+    stage = fresh_dir(spark, "time_use_report")
     survey = read_header_csv(spark, location)
-    summary = cohorts.respondent_summary(survey)
+    # One pass over the files: every respondent folded to a few narrow columns
+    # with its null count, written once, split into kept and quarantined rows.
+    narrow = survey.select(cohorts.ID,
+                           cohorts.null_count(survey.columns).cast("int").alias("null_columns"),
+                           "telfs", *cohorts.respondent_columns(survey.columns)).distinct()
+    status = F.when(F.col("null_columns") > 0, F.lit("quarantined")).otherwise(F.lit("ok"))
+    narrow.withColumn("status", status).write.partitionBy("status").parquet(stage)
+    staged = spark.read.parquet(stage)
+    kept = staged.where((F.col("status") == "ok") & (F.col("telfs") <= 4))
+    summary = kept.select(cohorts.ID, *cohorts.COHORT_KEYS,
+                          *[(F.col(f"{g}_minutes") / 60.0).alias(g) for g in cohorts.GROUPS])
     result = cohorts.cohort_averages_typed(summary)
+    tables.register_view(staged.where(F.col("status") == "quarantined")
+                         .select(cohorts.ID, "null_columns"), QUARANTINE_VIEW)
     tables.register_view(result, SUMMARY_VIEW)
     return tables.replace_table(result, table)
 

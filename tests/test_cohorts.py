@@ -109,3 +109,14 @@ def test_csv_round_trip_keeps_values(spark, odd, scratch):
     assert_same_rows(report, survey_sql.COHORT_AVERAGES, odd)
     assert_same_rows(survey.compare_by_sex(spark, "report_check"), survey_sql.COMPARE_BY_SEX, odd,
                      ordered=True)
+
+
+def test_report_quarantines_rows_with_empty_fields(spark, scratch):
+    from quarry.plans import survey
+    path = f"{scratch}/survey_report_nulls.csv"
+    with open(path, "w") as fh:
+        fh.write(SURVEY.replace("r3,3,2,22,600,0,0,0,300,15,0", "r3,3,2,22,600,,0,0,300,15,"))
+    report = survey.time_use_report(spark, path, table="report_nulls")
+    held = [tuple(r) for r in spark.table("summary_quarantine").collect()]
+    assert held == [("r3", 2)]
+    assert ("not working", "female", "young") not in {tuple(r[:3]) for r in report.collect()}
