@@ -17,12 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Default width of a sequence block in level one.
-BLOCK = 4096
+#: Rows per sequence block aimed at in level one.
+BLOCK_ROWS = 4096
 
-#: Block width for caller aggregators: their reduce is a fold, which may copy
-#: its buffer per item (string concatenation does), so blocks stay shorter.
-AGGREGATOR_BLOCK = 1024
+#: Rows per block for caller aggregators: their reduce is a fold, which may
+#: copy its buffer per item (string concatenation does), so blocks stay shorter.
+AGGREGATOR_BLOCK_ROWS = 1024
+
+
+def block_width(df: DataFrame, order: str, rows: int) -> int:
+    """Sequence width that holds about ``rows`` rows, from one global min/max/count.
+
+    Sequence numbers may be sparse (gaps allowed); sizing blocks by their
+    observed density keeps level-one groups near ``rows`` rows on average.
+    """
+    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    if not n:
+        return 1
+    return max(1, int((hi - lo + 1) * rows // n))
 
 
 def _blocked(df: DataFrame, key: str, order: str, value: str, block: int) -> DataFrame:
@@ -36,13 +48,15 @@ def _blocked(df: DataFrame, key: str, order: str, value: str, block: int) -> Dat
 
 
 def concat_by_key(df: DataFrame, key: str = "msg_key", order: str = "seq",
-                  value: str = "piece", block: int = BLOCK, name: str = "message",
+                  value: str = "piece", block: int | None = None, name: str = "message",
                   count_name: str = "pieces") -> DataFrame:
     """Per key: non-null values joined in ascending ``order`` with no separator.
 
     Identical repeated rows count once. A key whose values are all null gets
-    ''. ``count_name`` holds the number of values joined.
+    ''. ``count_name`` holds the number of values joined. ``block`` is the
+    sequence width of a level-one group (sized from the data when None).
     """
+    block = block or block_width(df, order, BLOCK_ROWS)
     blocks = _blocked(df, key, order, value, block).select(
         key, "__block",
         F.array_join(F.transform("__items", lambda s: s["v"]), "").alias("__text"),
@@ -74,9 +88,10 @@ class ColumnAggregator:
 
 
 def aggregate_in_order(df: DataFrame, agg: ColumnAggregator, key: str = "msg_key",
-                       order: str = "seq", value: str = "piece", block: int = AGGREGATOR_BLOCK
+                       order: str = "seq", value: str = "piece", block: int | None = None
                        ) -> DataFrame:
     """Run ``agg`` per key with partial results per sequence block, merged in order."""
+    block = block or block_width(df, order, AGGREGATOR_BLOCK_ROWS)
     partial = _blocked(df, key, order, value, block).select(
         key, "__block", F.aggregate("__items", agg.zero, agg.reduce).alias("__buf"))
     merged = partial.groupBy(key).agg(
