@@ -5,15 +5,16 @@ Input is postings as parsed from the feed (``feed_partition``, ``feed_offset``,
 A thread is keyed by ``qid``: a question's own id, an answer's parent id, or 0
 for an answer without a parent.
 
-Scale notes: per-thread results aggregate each side by ``qid`` *before*
-joining, so a thread with millions of answers becomes one row before any join
-and both sides arrive hash-partitioned on ``qid`` (the join adds no exchange).
-The one row-level join (:func:`join_questions_answers`) salts hot threads.
+Scale notes: per-thread results come from one aggregation by ``qid`` over
+questions and answers together (:func:`thread_summary`): one scan, one
+shuffle, no join, and a thread with millions of answers becomes one row,
+partially aggregated on every map task first. The one row-level join
+(:func:`join_questions_answers`) salts hot threads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.skew import salted_join
@@ -46,26 +47,55 @@ def split_postings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
             keyed.where(F.col("role") == "answer"))
 
 
-def question_representatives(keyed: DataFrame) -> DataFrame:
-    """One row per question id: ``qid``, ``question_score``, ``tags``.
+def thread_summary(keyed: DataFrame, answer_ids: bool = False,
+                   min_score: int | None = None) -> DataFrame:
+    """One row per thread id from a single aggregation over questions and answers.
+
+    Columns: ``qid``; ``rep`` (struct ``score, has_tag, tags`` of the
+    representative question line, null when the thread has no question line);
+    ``best`` (largest answer score, null without answers); ``answer_count``;
+    with ``answer_ids`` the answer ids in ascending order; with ``min_score``
+    the number of answers scoring at least that (``matching``).
 
-    A question published on several lines is represented by the line with the
-    lowest score, then a null tag, then the lowest tag by code point. ``min``
-    is idempotent, so redelivered copies do not change the choice.
+    The representative question line is the one with the lowest score, then a
+    null tag, then the lowest tag by code point. Both sides are folded in the
+    same pass, so the feed is scanned once and a thread of any size becomes
+    one row before anything else happens; ``rep`` and ``best`` are idempotent,
+    so copies of records do not change them (counts and ids need distinct
+    records).
     """
-    questions, _ = split_postings(keyed)
-    rep = F.min(F.struct(F.col("score"), F.col("tags").isNotNull().alias("has_tag"),
-                         F.col("tags")))
-    return (questions.groupBy("qid").agg(rep.alias("rep"))
+    is_q = F.col("role") == "question"
+    aggs = [
+        F.min(F.when(is_q, F.struct(F.col("score"),
+                                    F.col("tags").isNotNull().alias("has_tag"),
+                                    F.col("tags")))).alias("rep"),
+        F.max(F.when(~is_q, F.col("score"))).alias("best"),
+        F.count_if(~is_q).alias("answer_count"),
+    ]
+    if answer_ids:
+        aggs.append(F.sort_array(F.collect_list(F.when(~is_q, F.col("id")))).alias("answer_ids"))
+    if min_score is not None:
+        aggs.append(F.count_if(~is_q & (F.col("score") >= min_score)).alias("matching"))
+    return keyed.groupBy("qid").agg(*aggs)
+
+
+def floored_best(best: Column) -> Column:
+    """The best answer score, never below 0 (null stays null)."""
+    return F.when(best.isNotNull(), F.greatest(best, F.lit(0).cast("bigint")))
+
+
+def question_representatives(keyed: DataFrame) -> DataFrame:
+    """One row per question id: ``qid``, ``question_score``, ``tags``."""
+    return (thread_summary(keyed).where(F.col("rep").isNotNull())
             .select("qid", F.col("rep.score").alias("question_score"),
                     F.col("rep.tags").alias("tags")))
 
 
-def answer_high_scores(keyed: DataFrame) -> DataFrame:
-    """Per thread: the largest answer score, floored at 0 (idempotent under copies)."""
-    _, answers = split_postings(keyed)
-    return answers.groupBy("qid").agg(
-        F.greatest(F.max("score"), F.lit(0).cast("bigint")).alias("high_score"))
+def question_scores(keyed: DataFrame) -> DataFrame:
+    """One row per question id: ``qid``, ``tags`` and ``high_score`` (null when unanswered)."""
+    return (thread_summary(keyed).where(F.col("rep").isNotNull())
+            .select("qid", F.col("rep.tags").alias("tags"),
+                    floored_best(F.col("best")).alias("high_score")))
 
 
 def best_answer_score(keyed: DataFrame) -> DataFrame:
@@ -73,9 +103,10 @@ def best_answer_score(keyed: DataFrame) -> DataFrame:
 
     Only max and min are used, so the input may still hold redelivered copies.
     """
-    return (question_representatives(keyed)
-            .join(answer_high_scores(keyed), "qid", "inner")
-            .select(F.col("qid").alias("id"), "tags", "high_score"))
+    return (thread_summary(keyed)
+            .where(F.col("rep").isNotNull() & F.col("best").isNotNull())
+            .select(F.col("qid").alias("id"), F.col("rep.tags").alias("tags"),
+                    floored_best(F.col("best")).alias("high_score")))
 
 
 def group_threads(keyed: DataFrame) -> DataFrame:
@@ -85,12 +116,10 @@ def group_threads(keyed: DataFrame) -> DataFrame:
     map task and merged per thread; only the final array of a thread sits in
     one task, because it is one output value.
     """
-    _, answers = split_postings(keyed)
-    lists = answers.groupBy("qid").agg(
-        F.count(F.lit(1)).alias("answer_count"),
-        F.sort_array(F.collect_list("id")).alias("answer_ids"))
-    return (question_representatives(keyed).join(lists, "qid", "inner")
-            .select("qid", "question_score", "tags", "answer_count", "answer_ids"))
+    summary = thread_summary(keyed, answer_ids=True)
+    return (summary.where(F.col("rep").isNotNull() & (F.col("answer_count") > 0))
+            .select("qid", F.col("rep.score").alias("question_score"),
+                    F.col("rep.tags").alias("tags"), "answer_count", "answer_ids"))
 
 
 def join_questions_answers(keyed: DataFrame, hot: list | None = None) -> DataFrame:
@@ -123,12 +152,9 @@ def filter_threads(keyed: DataFrame, min_score: int = 10) -> DataFrame:
     Expects distinct records. Returns ``qid``, ``answer_count`` (all answer
     rows) and ``matching`` (answer rows at or above the threshold).
     """
-    questions, answers = split_postings(keyed)
-    counts = (answers.groupBy("qid")
-              .agg(F.count(F.lit(1)).alias("answer_count"),
-                   F.count_if(F.col("score") >= min_score).alias("matching"))
-              .where(F.col("matching") > 0))
-    return counts.join(questions.select("qid"), "qid", "left_semi")
+    summary = thread_summary(keyed, min_score=min_score)
+    return (summary.where(F.col("rep").isNotNull() & (F.col("matching") > 0))
+            .select("qid", "answer_count", "matching"))
 
 
 def orphan_answers(keyed: DataFrame) -> DataFrame:
@@ -142,13 +168,12 @@ def orphan_answers(keyed: DataFrame) -> DataFrame:
 
 
 def thread_answer_counts(keyed: DataFrame) -> DataFrame:
-    """Distribution of question ids by their number of answer rows (0 included)."""
-    questions, answers = split_postings(keyed)
-    per_q = answers.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
-    qids = questions.select("qid").distinct()
-    return (qids.join(per_q, "qid", "left")
-            .select(F.coalesce("n", F.lit(0).cast("bigint")).alias("answer_count"))
-            .groupBy("answer_count").agg(F.count(F.lit(1)).alias("questions")))
+    """Distribution of question ids by their number of answer rows (0 included).
+
+    Expects distinct records.
+    """
+    summary = thread_summary(keyed).where(F.col("rep").isNotNull())
+    return summary.groupBy("answer_count").agg(F.count(F.lit(1)).alias("questions"))
 
 
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:

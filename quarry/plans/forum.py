@@ -3,8 +3,8 @@
 Plan shape shared by the jobs: the feed is scanned for ``value`` (and the feed
 key when needed), parsed by a narrow projection, and
 
-* per-question results (best score, language) aggregate by ``qid`` with only
-  max/min, so they skip the redelivery shuffle entirely;
+* per-question results (best score, language) come from one aggregation by
+  ``qid`` with only max/min, so they skip the redelivery shuffle entirely;
 * row-level results (pairs, counts of answer lines) first drop redelivered
   copies by the feed key, on the projected columns only.
 """
@@ -214,9 +214,8 @@ def _vocabulary(spark: SparkSession) -> DataFrame:
 def _question_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per question id: its language index and best score (null: unanswered).
     k = keyed_with_copies(spark, data_dir)
-    reps = threads.question_representatives(k)
-    return (reps.join(threads.answer_high_scores(k), "qid", "left")
-            .select("qid", category_index(F.col("tags")).alias("lang_index"), "high_score"))
+    return threads.question_scores(k).select(
+        "qid", category_index(F.col("tags")).alias("lang_index"), "high_score")
 
 
 def language_support_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,17 @@ def test_kmeans_step_aggregates_partially(spark, sf001):
     pts = km.weighted_points(forum.question_points(spark, sf001))
     plan = _plan(km.kmeans_step(pts, km.grid_centroids(), "weight"))
     assert "partial_sum" in plan
+
+
+def _final_plan(df) -> str:
+    # Run the query, then read the adaptive plan as executed (reused
+    # exchanges show up as such only there).
+    df.collect()
+    text = _plan(df)
+    return text.split("== Initial Plan ==")[0]
+
+
+def test_per_thread_results_scan_the_feed_once(spark, sf001):
+    for df in (forum.best_answer_score(spark, sf001), forum.group_threads(spark, sf001),
+               forum.language_support_summary(spark, sf001)):
+        assert _final_plan(df).count("FileScan parquet") == 1
