@@ -48,7 +48,7 @@ def split_postings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def thread_summary(keyed: DataFrame, answer_ids: bool = False,
-                   min_score: int | None = None) -> DataFrame:
+                   min_score: int | None = None, representative: bool = True) -> DataFrame:
     """One row per thread id from a single aggregation over questions and answers.
 
     Columns: ``qid``; ``rep`` (struct ``score, has_tag, tags`` of the
@@ -62,16 +62,19 @@ def thread_summary(keyed: DataFrame, answer_ids: bool = False,
     same pass, so the feed is scanned once and a thread of any size becomes
     one row before anything else happens; ``rep`` and ``best`` are idempotent,
     so copies of records do not change them (counts and ids need distinct
-    records).
+    records). ``has_question`` is always present; without ``representative``
+    the ``rep`` struct is left out, which keeps the aggregation hash-based.
     """
     is_q = F.col("role") == "question"
     aggs = [
-        F.min(F.when(is_q, F.struct(F.col("score"),
-                                    F.col("tags").isNotNull().alias("has_tag"),
-                                    F.col("tags")))).alias("rep"),
+        F.bool_or(is_q).alias("has_question"),
         F.max(F.when(~is_q, F.col("score"))).alias("best"),
         F.count_if(~is_q).alias("answer_count"),
     ]
+    if representative:
+        aggs.append(F.min(F.when(is_q, F.struct(
+            F.col("score"), F.col("tags").isNotNull().alias("has_tag"), F.col("tags"))))
+            .alias("rep"))
     if answer_ids:
         aggs.append(F.sort_array(F.collect_list(F.when(~is_q, F.col("id")))).alias("answer_ids"))
     if min_score is not None:
@@ -152,8 +155,8 @@ def filter_threads(keyed: DataFrame, min_score: int = 10) -> DataFrame:
     Expects distinct records. Returns ``qid``, ``answer_count`` (all answer
     rows) and ``matching`` (answer rows at or above the threshold).
     """
-    summary = thread_summary(keyed, min_score=min_score)
-    return (summary.where(F.col("rep").isNotNull() & (F.col("matching") > 0))
+    summary = thread_summary(keyed, min_score=min_score, representative=False)
+    return (summary.where(F.col("has_question") & (F.col("matching") > 0))
             .select("qid", "answer_count", "matching"))
 
 
@@ -172,7 +175,7 @@ def thread_answer_counts(keyed: DataFrame) -> DataFrame:
 
     Expects distinct records.
     """
-    summary = thread_summary(keyed).where(F.col("rep").isNotNull())
+    summary = thread_summary(keyed, representative=False).where(F.col("has_question"))
     return summary.groupBy("answer_count").agg(F.count(F.lit(1)).alias("questions"))
 
 
