@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for; the caller applies them when building the session.
 RECOMMENDED_CONF = {
@@ -43,6 +43,15 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    Reliable checkpoints survive lost executors (unlike local checkpoints).
+    """
+    work_dir(df.sparkSession)  # makes sure the session has a checkpoint folder
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path below the work folder, for one run of a job."""
     return "/".join([work_dir(spark), "quarry", *parts, uuid.uuid4().hex])

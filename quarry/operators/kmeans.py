@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.config import session_conf
+from quarry.config import checkpointed, session_conf
 from quarry.functions.categories import LANGUAGES, category_label
 from quarry.functions.numeric import truncated_div
 from quarry.operators.sampling import sample_fixed_size, sample_per_group
@@ -197,7 +197,7 @@ def trace_frame(spark: SparkSession, result: KMeansResult) -> DataFrame:
 
 def prepare_points(points: DataFrame) -> DataFrame:
     """Weighted distinct points, checkpointed to shared storage for the iterations."""
-    return weighted_points(points).checkpoint(eager=True)
+    return checkpointed(weighted_points(points))
 
 
 def cluster_summary(points: DataFrame, centroids: Centroids, spread: int = 50_000,

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.config import checkpointed
+
 RANK = "__draw"
 
 
@@ -60,7 +62,7 @@ def sample_per_group(df: DataFrame, group: str, n: int, seed: int = 42,
              .drop("__rn", RANK))
     if not check:
         return drawn
-    drawn = drawn.checkpoint(eager=True)
+    drawn = checkpointed(drawn)
     check_group_sizes(drawn, group, n)
     return drawn
 

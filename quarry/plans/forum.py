@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.config import fresh_dir
+from quarry.config import checkpointed, fresh_dir
 from quarry.functions.categories import LANGUAGES, category_index, category_label
 from quarry.functions.numeric import truncated_div
 from quarry.functions.report import cluster_report_line
@@ -424,7 +424,7 @@ def forum_clusters(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     records = feed_records(spark, data_dir)
     distinct_records(malformed_lines(records)).write.parquet(f"{out}/quarantine")
     # One pass over the feed gives the points; seeding and fitting reuse the checkpoint.
-    points = question_points(spark, data_dir).checkpoint(eager=True)
+    points = checkpointed(question_points(spark, data_dir))
     seeds = km.seed_centroids(points, K, SPREAD, len(LANGUAGES), seed)
     start = [(r["x"], r["y"]) for r in seeds.orderBy("cluster_id").collect()]
     pts = km.prepare_points(points)
