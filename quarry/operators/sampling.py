@@ -91,6 +91,12 @@ def sample_fraction_of_copies(df: DataFrame, key: str, fraction: float, seed: in
     return expanded.where(keep).select(*df.columns)
 
 
-def range_partition(df: DataFrame, column: str, partitions: int = 10) -> DataFrame:
-    """Rows split into ``partitions`` contiguous ranges of ``column`` (sampled bounds)."""
-    return df.repartitionByRange(partitions, column)
+def range_partition(df: DataFrame, column: str, partitions: int = 10,
+                    storage_level=None) -> DataFrame:
+    """Rows split into ``partitions`` contiguous ranges of ``column`` (sampled bounds).
+
+    With ``storage_level`` (e.g. ``StorageLevel.MEMORY_AND_DISK``) the ranges
+    are kept for reuse; the caller unpersists them when done.
+    """
+    ranged = df.repartitionByRange(partitions, column)
+    return ranged.persist(storage_level) if storage_level is not None else ranged

@@ -48,7 +48,8 @@ def split_postings(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def thread_summary(keyed: DataFrame, answer_ids: bool = False,
-                   min_score: int | None = None, representative: bool = True) -> DataFrame:
+                   min_score: int | None = None, representative: bool = True,
+                   answer_predicate: Column | None = None) -> DataFrame:
     """One row per thread id from a single aggregation over questions and answers.
 
     Columns: ``qid``; ``rep`` (struct ``score, has_tag, tags`` of the
@@ -77,8 +78,10 @@ def thread_summary(keyed: DataFrame, answer_ids: bool = False,
             .alias("rep"))
     if answer_ids:
         aggs.append(F.sort_array(F.collect_list(F.when(~is_q, F.col("id")))).alias("answer_ids"))
-    if min_score is not None:
-        aggs.append(F.count_if(~is_q & (F.col("score") >= min_score)).alias("matching"))
+    if answer_predicate is None and min_score is not None:
+        answer_predicate = F.col("score") >= min_score
+    if answer_predicate is not None:
+        aggs.append(F.count_if(~is_q & answer_predicate).alias("matching"))
     return keyed.groupBy("qid").agg(*aggs)
 
 
@@ -149,13 +152,16 @@ def lookup_thread(keyed: DataFrame, qid: int) -> DataFrame:
     return join_questions_answers(one, hot=[])
 
 
-def filter_threads(keyed: DataFrame, min_score: int = 10) -> DataFrame:
-    """Threads with a question and at least one answer scoring ``min_score`` or more.
+def filter_threads(keyed: DataFrame, min_score: int = 10,
+                   answer_predicate: Column | None = None) -> DataFrame:
+    """Threads with a question and at least one answer matching a predicate.
 
-    Expects distinct records. Returns ``qid``, ``answer_count`` (all answer
-    rows) and ``matching`` (answer rows at or above the threshold).
+    The predicate is a column expression over answer rows (``id``, ``score``,
+    ``tags``); by default ``score >= min_score``. Expects distinct records.
+    Returns ``qid``, ``answer_count`` (all answer rows) and ``matching``.
     """
-    summary = thread_summary(keyed, min_score=min_score, representative=False)
+    summary = thread_summary(keyed, min_score=min_score, representative=False,
+                             answer_predicate=answer_predicate)
     return (summary.where(F.col("has_question") & (F.col("matching") > 0))
             .select("qid", "answer_count", "matching"))
 

@@ -21,6 +21,7 @@ from quarry.functions.report import cluster_report_line
 from quarry.operators import kmeans as km
 from quarry.operators import stats, threads
 from quarry.operators import sampling
+from quarry.operators.ordering import first_rows
 from quarry.operators.sampling import sample_per_group
 from quarry.operators.skew import hot_keys
 from quarry.sources import catalog
@@ -261,7 +262,7 @@ def accepted_answer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_questions_by_score(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` questions with the best answer scores (ties by id)."""
     s = scored_questions(spark, data_dir)
-    top = s.orderBy(F.desc("high_score"), F.asc("id")).limit(n)
+    top = first_rows(s, n, ["high_score"], ["id"], descending=["high_score"])
     rank = F.row_number().over(Window.orderBy(F.desc("high_score"), F.asc("id")))
     return top.select(rank.cast("int").alias("rank"), "id",
                       category_label(F.col("lang_index")).alias("language"), "high_score")

@@ -108,3 +108,20 @@ def test_text_files_parse_like_the_feed(spark, odd, scratch):
     spark.read.parquet(f"{odd}/post_feed.parquet").select("value") \
         .write.option("lineSep", "\n").text(out)
     assert_same_rows(forum.text_postings(spark, out), forum_sql.SCAN_TEXT_LINES, odd)
+
+
+def test_filter_threads_with_a_caller_predicate(spark):
+    lines = ["1,1,,,0,Java", "2,11,,1,3,", "2,12,,1,12,", "1,2,,,0,Java", "2,21,,2,9,"]
+    keyed = threads.keyed_postings(parse_post_lines(_records(spark, lines)))
+    by_score = [tuple(r) for r in threads.filter_threads(keyed, 10).collect()]
+    assert by_score == [(1, 2, 1)]
+    odd_ids = threads.filter_threads(keyed, answer_predicate=(F.col("id") % 2 == 1))
+    assert sorted(tuple(r) for r in odd_ids.collect()) == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_ordering_helpers(spark):
+    from quarry.operators.ordering import first_rows, sort_rows
+    df = spark.createDataFrame([(1, 5), (2, 5), (3, 9), (4, 1)], "id bigint, v bigint")
+    assert [r["id"] for r in sort_rows(df, ["v"], ["id"], descending=["v"]).collect()] == [
+        3, 1, 2, 4]
+    assert [r["id"] for r in first_rows(df, 2, ["v"], ["id"]).collect()] == [4, 1]
