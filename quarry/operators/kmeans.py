@@ -135,6 +135,10 @@ def _div_toward_zero(a: int, b: int) -> int:
     return q if a >= 0 else -q
 
 
+#: Session settings for the small per-update job.
+ITERATION_CONF = {"spark.sql.codegen.wholeStage": "false", "spark.sql.shuffle.partitions": "1"}
+
+
 @dataclass
 class KMeansResult:
     """Final centroids, number of updates and the per-update history."""
@@ -163,7 +167,8 @@ def kmeans_fit(points: DataFrame, centroids: Centroids, eta: float = 20.0,
         iteration += 1
         # Centroids are literals, so every update is a new plan; compiling a
         # whole-stage program per update costs more than the small scan it runs.
-        with session_conf(points.sparkSession, {"spark.sql.codegen.wholeStage": "false"}):
+        # Each map task sends at most k rows, so one reduce task merges them.
+        with session_conf(points.sparkSession, ITERATION_CONF):
             rows = cluster_sums(points, current, weight).collect()  # at most k rows
         new = list(current)
         for r in rows:

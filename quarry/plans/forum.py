@@ -132,21 +132,17 @@ def keyed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed(spark, data_dir)
 
 
-def busy_threads(spark: SparkSession, data_dir: str) -> list:
-    """Threads holding more than a partition's share of the answer lines.
+def join_questions_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question line paired with every answer line of its thread.
 
-    Counted on the feed as stored (a partial aggregate, no redelivery
-    shuffle); copies only inflate counts slightly, and the list only decides
-    which threads get split, never which rows are returned.
+    The keyed lines (narrow, one per record) are checkpointed once: the
+    hot-thread count and both sides of the join read that copy instead of
+    parsing the feed again. Threads holding more than a partition's share of
+    the answer lines are salted.
     """
-    _, answers = threads.split_postings(keyed_with_copies(spark, data_dir))
-    return hot_keys(answers, "qid")
-
-
-def join_questions_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question line paired with every answer line of its thread."""
-    return threads.join_questions_answers(keyed(spark, data_dir),
-                                          hot=busy_threads(spark, data_dir))
+    k = checkpointed(keyed(spark, data_dir))
+    _, answers = threads.split_postings(k)
+    return threads.join_questions_answers(k, hot=hot_keys(answers, "qid"))
 
 
 def group_threads(spark: SparkSession, data_dir: str) -> DataFrame:
