@@ -132,3 +132,11 @@ def test_real_valued_centres_are_a_lloyd_fixed_point(spark, sf001):
         members = local[assign == c]
         if len(members):
             assert np.allclose(members.mean(axis=0), centres[c], rtol=1e-3, atol=1e-3)
+
+
+def test_small_spread_seeds_ignore_language(spark, sf001):
+    pts = forum.question_points(spark, sf001, spread=1)
+    seeds = km.seed_centroids(pts, k=45, spread=1).collect()
+    assert len({s["id"] for s in seeds}) == 45
+    local = {(r["id"], r["x"], r["y"]) for r in pts.collect()}
+    assert all((s["id"], s["x"], s["y"]) in local for s in seeds)
