@@ -19,6 +19,22 @@ from pyspark.sql.utils import AnalysisException
 MAX_PRUNED_BLOCKS = 4096
 
 
+def _block_filter(names: list[str], touched: list) -> Column:
+    # Partition filter over the touched blocks, grouped by the first block
+    # column: (a = 1 AND b IN (...)) OR (a = 2 AND b IN (...)) ...
+    if len(names) == 1:
+        return F.col(names[0]).isin([r[names[0]] for r in touched])
+    first, rest = names[0], names[1:]
+    by_first: dict = {}
+    for r in touched:
+        by_first.setdefault(r[first], []).append(r)
+    cond = None
+    for value, rows in by_first.items():
+        c = (F.col(first) == F.lit(value)) & _block_filter(rest, rows)
+        cond = c if cond is None else cond | c
+    return cond
+
+
 class KeyLedger:
     """Keys written so far, stored at ``path`` and partitioned by ``blocks(df)`` columns."""
 
@@ -45,14 +61,7 @@ class KeyLedger:
         touched = df_blocks.select(*names).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
         ledger = ledger.where(F.col("batch_id") < batch_id)
         if touched and len(touched) <= MAX_PRUNED_BLOCKS:
-            cond = None
-            for row in touched:
-                c = None
-                for n in names:
-                    t = F.col(n) == F.lit(row[n])
-                    c = t if c is None else c & t
-                cond = c if cond is None else cond | c
-            ledger = ledger.where(cond)
+            ledger = ledger.where(_block_filter(names, touched))
         return ledger.select(*names, *self.keys)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
