@@ -1,17 +1,16 @@
 """Grouped statistics: truncated means, exact medians, dominant categories, sketches.
 
-Every exact statistic first reduces its input to counted distinct values
-(``key, value, weight``) with a partial aggregate, so each map task ships at
-most one row per distinct (key, value) it holds; the ordered work afterwards
-runs over that histogram, whose size is bounded by the number of distinct
-values rather than the number of rows.
+Every exact statistic aggregates partially on each map task before its
+shuffle, so a task ships at most one row (or one value-to-count map) per group
+it holds, and a group's state is bounded by its distinct values rather than
+its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import truncated_div
@@ -49,28 +48,18 @@ def exact_median_by_key(df: DataFrame, keys: Sequence[str], value: str,
     """Exact integer median per group, never approximated.
 
     Odd count: the middle value. Even count: the two middle values summed and
-    divided by 2, truncated toward zero. Ranks are found on the histogram with
-    a running sum of weights, so equal values cost one row, not one per point.
+    divided by 2, truncated toward zero. Uses Spark's exact ``percentile``
+    (weights as integral frequencies): each map task folds its rows into
+    value-to-count maps, so a group's buffer grows with its distinct values,
+    not its rows. Exact for integer values within ±2^52.
     """
-    hist = value_histogram(df, keys, value, weight)
-    by_key = Window.partitionBy(*keys)
-    running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist
-              .withColumn("__hi", F.sum("weight").over(running))
-              .withColumn("__n", F.sum("weight").over(by_key))
-              .withColumn("__lo", F.col("__hi") - F.col("weight")))
-    lower_rank = truncated_div(F.col("__n") + 1, F.lit(2))   # ceil(n/2)
-    upper_rank = truncated_div(F.col("__n"), F.lit(2)) + 1   # floor(n/2) + 1
-    in_range = lambda r: (F.col("__lo") < r) & (r <= F.col("__hi"))
-    picked = ranked.where(in_range(lower_rank) | in_range(upper_rank))
-    agg = picked.groupBy(*keys).agg(
-        F.first("__n").alias(count_name),
-        F.min(F.when(in_range(lower_rank), F.col(value))).alias("__a"),
-        F.max(F.when(in_range(upper_rank), F.col(value))).alias("__b"),
-    )
-    odd = (F.col(count_name) % 2) == 1
-    med = F.when(odd, F.col("__a")).otherwise(truncated_div(F.col("__a") + F.col("__b"), F.lit(2)))
-    return agg.select(*keys, count_name, med.cast("bigint").alias(name))
+    w = _weight(weight)
+    pct = (F.percentile(F.col(value), F.lit(0.5), F.col(weight)) if weight
+           else F.percentile(F.col(value), F.lit(0.5)))
+    agg = df.groupBy(*keys).agg(F.sum(w).alias(count_name), pct.alias("__median"))
+    # The midpoint of two integers is exact in a double; the cast truncates toward zero.
+    return agg.select(*keys, F.col(count_name).cast("bigint").alias(count_name),
+                      F.col("__median").cast("bigint").alias(name))
 
 
 def dominant_by_key(df: DataFrame, keys: Sequence[str], category: str,
