@@ -218,12 +218,13 @@ def _question_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_support_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language (all 15): questions, share answered, mean and median best score."""
     q = _question_languages(spark, data_dir)
+    # One aggregation: counts, mean and the exact median (percentile skips
+    # the unanswered questions' null scores).
     counts = q.groupBy("lang_index").agg(
         F.count(F.lit(1)).alias("questions"), F.count("high_score").alias("answered"),
-        F.avg("high_score").alias("mean_high_score"))
-    med = stats.exact_median_by_key(q.where(F.col("high_score").isNotNull()), ["lang_index"],
-                                    "high_score", name="median_high_score", count_name="__n")
-    out = _vocabulary(spark).join(counts, "lang_index", "left").join(med, "lang_index", "left")
+        F.avg("high_score").alias("mean_high_score"),
+        F.percentile(F.col("high_score"), F.lit(0.5)).cast("bigint").alias("median_high_score"))
+    out = _vocabulary(spark).join(counts, "lang_index", "left")
     questions = F.coalesce(F.col("questions"), F.lit(0).cast("bigint"))
     return out.select(
         "lang_index", "language", questions.alias("questions"),
