@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,11 +19,19 @@ def register_view(df: DataFrame, name: str, replace: bool = True) -> DataFrame:
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Replace catalog table ``name`` with ``df`` and return the table.
 
-    An overwrite through the catalog either completes or leaves the old table,
-    so rerunning the job after a stop gives the same table.
+    The rows are written to a new folder of their own inside the warehouse
+    first; only then is the name dropped and re-created over that folder (an
+    external table, so dropping it never deletes files). A stop before the
+    switch leaves the old table in place, and a rerun, in the same session or
+    a new one, writes a new folder and points the name at it.
     """
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    location = f"{warehouse}/{name}__versions/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source=fmt)
+    return spark.table(name)
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
