@@ -120,3 +120,13 @@ def test_report_quarantines_rows_with_empty_fields(spark, scratch):
     held = [tuple(r) for r in spark.table("summary_quarantine").collect()]
     assert held == [("r3", 2)]
     assert ("not working", "female", "young") not in {tuple(r[:3]) for r in report.collect()}
+
+
+def test_replace_table_keeps_the_latest_rows(spark):
+    from quarry.sources.tables import replace_table, scan_table
+    first = spark.createDataFrame([(1, "a")], "k int, v string")
+    second = spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string")
+    replace_table(first, "replace_check")
+    replace_table(second, "replace_check")
+    assert sorted(tuple(r) for r in scan_table(spark, "replace_check").collect()) == [
+        (2, "b"), (3, "c")]
