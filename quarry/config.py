@@ -74,7 +74,11 @@ def ship_by_value(module) -> None:
 
 @contextmanager
 def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime SQL settings for the duration of a block, then restore them."""
+    """Apply runtime SQL settings for the duration of a block, then restore them.
+
+    Settings are per session: a query planned meanwhile from another thread of
+    the same session also sees them (its results do not change, only its plan).
+    """
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
