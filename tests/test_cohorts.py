@@ -70,6 +70,7 @@ def test_wide_sum_is_balanced(spark):
 
 def test_bad_number_fails(spark, scratch):
     path = f"{scratch}/survey_bad.csv"
+    # A made-up survey line with a deliberately non-numeric code.
     with open(path, "w") as fh:
         fh.write("tucaseid,telfs,tesex\nr1,1,x\n")
     with pytest.raises(Exception):
@@ -78,6 +79,7 @@ def test_bad_number_fails(spark, scratch):
 
 def test_nulls_are_quarantined(spark, scratch):
     path = f"{scratch}/survey_nulls.csv"
+    # The made-up survey with two cells blanked on purpose.
     with open(path, "w") as fh:
         fh.write(SURVEY.replace("r2,2,1,55,510,30,300,0,240,0,0", "r2,2,1,55,510,,300,0,240,,0"))
     df = read_header_csv(spark, path)
@@ -114,6 +116,7 @@ def test_csv_round_trip_keeps_values(spark, odd, scratch):
 def test_report_quarantines_rows_with_empty_fields(spark, scratch):
     from quarry.plans import survey
     path = f"{scratch}/survey_report_nulls.csv"
+    # The made-up survey with two cells blanked on purpose.
     with open(path, "w") as fh:
         fh.write(SURVEY.replace("r3,3,2,22,600,0,0,0,300,15,0", "r3,3,2,22,600,,0,0,300,15,"))
     report = survey.time_use_report(spark, path, table="report_nulls")

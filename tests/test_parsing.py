@@ -71,6 +71,7 @@ def test_malformed_lines_and_reasons(spark):
 
 
 def test_many_fields_and_empty_tag(spark):
+    # Made-up posting lines for the test.
     lines = ["1,1,,,4," + ",".join(["x"] * 500), "1,2,,,4,,Java", "2,3,,1,5,,,,"]
     rows = {r["id"]: r for r in parse_post_lines(_records(spark, lines)).collect()}
     assert rows[1]["tags"] == "x" and rows[2]["tags"] is None
@@ -78,6 +79,7 @@ def test_many_fields_and_empty_tag(spark):
 
 
 def test_thread_keys(spark):
+    # Made-up posting lines for the test.
     lines = ["1,10,,,1,Java", "2,20,,10,3,", "2,21,,,4,", "4,30,,10,9,"]
     k = threads.keyed_postings(parse_post_lines(_records(spark, lines)), ("parent_id",))
     got = sorted((r["role"], r["qid"], r["id"], r["parent_id"]) for r in k.collect())
@@ -111,6 +113,7 @@ def test_text_files_parse_like_the_feed(spark, odd, scratch):
 
 
 def test_filter_threads_with_a_caller_predicate(spark):
+    # Made-up posting lines for the test.
     lines = ["1,1,,,0,Java", "2,11,,1,3,", "2,12,,1,12,", "1,2,,,0,Java", "2,21,,2,9,"]
     keyed = threads.keyed_postings(parse_post_lines(_records(spark, lines)))
     by_score = [tuple(r) for r in threads.filter_threads(keyed, 10).collect()]
