@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+from pyspark.sql import functions as F
+
 from quarry.operators import kmeans as km
 from quarry.plans import forum, survey
 
@@ -56,3 +58,19 @@ def test_per_thread_results_scan_the_feed_once(spark, sf001):
     for df in (forum.best_answer_score(spark, sf001), forum.group_threads(spark, sf001),
                forum.language_support_summary(spark, sf001)):
         assert _final_plan(df).count("FileScan parquet") == 1
+
+
+def test_sampling_limits_groups_before_the_shuffle(spark, sf001):
+    from quarry.operators.sampling import sample_per_group
+    pts = forum.question_points(spark, sf001).withColumn("lang_index", F.col("x") / 50_000)
+    plan = _plan(sample_per_group(pts, "lang_index", 3, check=False))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_hot_threads_are_salted(spark, sf001):
+    from quarry.operators import threads
+    keyed = forum.keyed(spark, sf001)
+    salted = threads.join_questions_answers(keyed, hot=[forum.BUSIEST_THREAD])
+    assert "__salt" in _plan(salted)
+    plain = threads.join_questions_answers(keyed, hot=[])
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
