@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import quality
-from quarry.llm.exact_dedup import exact_duplicates
+from quarry.llm.decontaminate import benchmark_overlaps, drop_contaminated
+from quarry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from quarry.llm.sentencepiece import Vocabulary, token_ids, token_text
 from quarry.llm.sharding import kd_shards
-from quarry.llm.simhash import near_duplicates
+from quarry.llm.simhash import drop_near_duplicates, near_duplicates
 
 #: Scores from here on count as label 1.
 PREDICTED_FROM = 0.3
+#: The tokenizer file, inside the folder that TOKENIZER_DIR names.
+TOKENIZER_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +56,46 @@ def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _quality_model(documents, _table(spark, data_dir, "labels"))
     return (documents.select("doc_id", (_crc_part(5) == 0).alias("held_out"), quality.probability(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= PREDICTED_FROM).cast("int")))
+
+
+def documents_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a benchmark item found in a document."""
+    return benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The token ids of every document, and the text that they decode to."""
+    return _tokenised(_table(spark, data_dir, "documents"), model_path)
+
+
+def _tokenised(documents: DataFrame, model_path: str | None = None) -> DataFrame:
+    vocabulary = Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL))
+    return (documents.select("doc_id", token_ids(vocabulary, F.col("text")).alias("token_ids"))
+            .select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+                    token_text(vocabulary, F.col("token_ids")).alias("text")))
+
+
+def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    model = _quality_model(documents, _table(spark, data_dir, "labels"))
+    return documents.where(quality.probability(model) >= PREDICTED_FROM)
+
+
+def keep_one_of_equal_texts(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of equal texts."""
+    return drop_exact_duplicates(documents)
+
+
+def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each near-duplicate group: three-word shingles, at most three differing bits."""
+    return drop_near_duplicates(documents, shingle_words=3, max_bits=3)
+
+
+def keep_uncontaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without benchmark passages."""
+    return drop_contaminated(documents, _table(spark, data_dir, "benchmark"))
+
+
+def tokenise(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of the documents, with the text that they decode to."""
+    return _tokenised(documents)
