@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import quality
+from quarry.llm import pii, quality, secrets, toxicity
 from quarry.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from quarry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from quarry.llm.sentencepiece import Vocabulary, token_ids, token_text
+from quarry.llm.sentencepiece import Vocabulary, round_trip
 from quarry.llm.sharding import kd_shards
 from quarry.llm.simhash import drop_near_duplicates, near_duplicates
 
@@ -70,9 +70,8 @@ def documents_token_ids(spark: SparkSession, data_dir: str, model_path: str | No
 
 def _tokenised(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     vocabulary = Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL))
-    return (documents.select("doc_id", token_ids(vocabulary, F.col("text")).alias("token_ids"))
-            .select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                    token_text(vocabulary, F.col("token_ids")).alias("text")))
+    return (documents.select("doc_id", round_trip(vocabulary, F.col("text")).alias("tokens"))
+            .select("doc_id", F.size("tokens.token_ids").alias("n_tokens"), "tokens.token_ids", "tokens.text"))
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -99,3 +98,31 @@ def keep_uncontaminated(spark: SparkSession, documents: DataFrame, data_dir: str
 def tokenise(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of the documents, with the text that they decode to."""
     return _tokenised(documents)
+
+
+def documents_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of the labels is held out of training."""
+    documents = _table(spark, data_dir, "documents")
+    model = toxicity.fit(documents, _table(spark, data_dir, "labels").where(_crc_part(4) != 2), "toxic")
+    return (documents.select("doc_id", (_crc_part(4) == 2).alias("held_out"), toxicity.probability(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= PREDICTED_FROM).cast("int")))
+
+
+def documents_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document: counts per kind, a digest of the fixed patterns' spans, and all spans."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    kinds = list(secrets.BASE)
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+                        F.sha2(secrets.span_list(kinds), 256).alias("base_sha256"),
+                        secrets.span_list([*kinds, secrets.RANDOM]).alias("spans"))
+
+
+def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts per kind, a digest of the fixed patterns' spans, and all spans."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"),
+                        pii.span_list(F.concat("base", "learned")).alias("spans"))

@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 from quarry.config import ship_by_value
 
 #: Text encoded at a time, and words whose ids a task remembers.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 REMEMBERED_WORDS = 500_000
+#: Longer words are relaxed one by one: all words of a round wait for the longest.
+LONG_WORD = 256
 _SPACE = "▁"
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _BPE = 2
+#: The rank of symbols that no piece joins.
+_NO_EDGE = 1 << 30
 #: A word with the spaces before it. No piece has a space after another character.
 _WORD = re.compile(rb" +[^ ]*|[^ ]+")
 
@@ -50,9 +54,10 @@ class Vocabulary:
             raise ValueError(f"{model_path} has pieces that go on after the end of a word")
         ranked = sorted((-score, i, p) for i, p, score, kind in pieces if kind in (_NORMAL, _USER_DEFINED))
         self.prefix = b" " if normal.add_dummy_prefix else b""
-        self.ids = [i for _, i, _ in ranked]
+        self.ids = np.array([i for _, i, _ in ranked], np.int32)
         self.pieces = [p for _, _, p in ranked]
-        self.longest = max(map(len, self.pieces))
+        self.lengths = np.array(list(map(len, self.pieces)))
+        self.longest = int(self.lengths.max())
         unknown = next(i for i, _, _, kind in pieces if kind == _UNKNOWN)
         self.byte_ids = [unknown] * 256
         self.texts = [b""] * len(pieces)
@@ -62,10 +67,11 @@ class Vocabulary:
                 self.texts[i] = bytes([int(piece[3:5], 16)])
             elif kind in (_NORMAL, _USER_DEFINED):
                 self.texts[i] = piece
+        self.byte_ids = np.array(self.byte_ids, np.int32)
         self.texts[unknown] = " ⁇ ".encode()
 
-    def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All occurrences of pieces in ``text``: start, length and rank, by start."""
+    def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All occurrences of pieces in ``text``, by position (start * 128 + length), and their ranks."""
         width = self.longest + 1
         padded = np.concatenate((text, np.full(width, 0xFF, np.uint8)))
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[:len(text)].copy().view(f"S{width}").ravel()
@@ -76,52 +82,97 @@ class Vocabulary:
         times = last - first
         rank = np.repeat(np.arange(len(self.pieces)), times)
         start = order[np.arange(len(rank)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)]
-        by_start = np.argsort(start, kind="stable")
-        return start[by_start], np.array(list(map(len, self.pieces)))[rank[by_start]], rank[by_start]
+        key = start << 7 | self.lengths[rank]
+        by_start = np.argsort(key)
+        return key[by_start], rank[by_start]
 
-    def encode_words(self, words: list[bytes]) -> Iterator[tuple[int, ...]]:
-        """The ids of each word."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as the bytes of 32-bit numbers."""
         text = np.frombuffer(b"\xff".join(words) + b"\xff", np.uint8)
-        start, length, rank = self.edges(text)
-        key = start << 7 | length
-        letters = np.flatnonzero((text & 0xC0) != 0x80)  # where characters begin, the ends of words included
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        edge_ends, letter_ends = np.searchsorted(start, ends).tolist(), np.searchsorted(letters, ends).tolist()
-        e = c = 0
-        for edge_end, letter_end in zip(edge_ends, letter_ends, strict=True):
-            joins = dict(zip(key[e:edge_end].tolist(), rank[e:edge_end].tolist(), strict=True))
-            yield tuple(self._relax(letters[c:letter_end].tolist(), joins, text))
-            e, c = edge_end, letter_end
-
-    def _relax(self, cuts: list[int], joins: dict[int, int], text: np.ndarray) -> Iterator[int]:
-        """Join neighbouring symbols, best edge first and leftmost among equals, until no edge spans two."""
-        after, before = list(range(1, len(cuts) + 1)), list(range(-1, len(cuts) - 1))
+        keys, ranks = self.edges(text)
+        cuts = np.flatnonzero((text & 0xC0) != 0x80)  # where characters begin, the ends of words included
+        kept = np.ones(len(cuts), bool)
+        ends = np.searchsorted(cuts, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1))
+        sizes = np.diff(ends, prepend=0)
+
+        def rank_of(left, right):
+            key = left << 7 | np.minimum(right - left, 127)
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            return np.where(keys[at] == key, ranks[at], _NO_EDGE) if len(keys) else np.full(len(key), _NO_EDGE)
+
+        for w in np.flatnonzero(sizes > LONG_WORD).tolist():
+            word = slice(ends[w] - sizes[w], ends[w])
+            kept[word] = self._relax_long(cuts[word], rank_of)
+        self._relax_together(cuts, np.flatnonzero(np.repeat(sizes <= LONG_WORD, sizes)), kept, text, rank_of)
+
+        start = cuts[kept]
+        is_end = text[start] == 0xFF
+        stop = np.append(start[1:], len(text))
+        rank = rank_of(start, stop)
+        times = np.where(is_end, 0, np.where(rank == _NO_EDGE, stop - start, 1))  # a byte each if there is no piece
+        first = np.repeat(np.cumsum(times) - times, times)
+        where = np.repeat(start, times) + np.arange(len(first)) - first
+        piece = np.repeat(rank, times)
+        ids = np.where(piece == _NO_EDGE, self.byte_ids[text[where]], self.ids[np.minimum(piece, len(self.ids) - 1)])
+        upto = (np.cumsum(times)[is_end] * 4).tolist()
+        packed = ids.astype(np.int32).tobytes()
+        return [packed[a:b] for a, b in zip([0, *upto], upto, strict=False)]
+
+    @staticmethod
+    def _relax_together(cuts, live, kept, text, rank_of) -> None:
+        """Relax the best edge of every word in each round, until no edge spans two symbols of a word.
+
+        ``live`` numbers the cuts of unfinished words; ``kept`` loses those that were joined over.
+        """
+        at = cuts[live]
+        ends = text[at] == 0xFF
+
+        def joined(i):
+            """The rank of the edge over the symbols at ``i`` and after it."""
+            last = len(at) - 1
+            inside = (i + 2 <= last) & ~ends[i] & ~ends[np.minimum(i + 1, last)]
+            return np.where(inside, rank_of(at[i], at[np.minimum(i + 2, last)]), _NO_EDGE)
+
+        rank = joined(np.arange(len(at)))
+        while len(at):
+            starts = np.concatenate(([0], np.flatnonzero(ends)[:-1] + 1))
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(at)), starts)
+            going = best >> 32 != _NO_EDGE
+            chosen = best[going] & 0xFFFFFFFF
+            stay = np.repeat(going, np.diff(starts, append=len(at)))
+            stay[chosen + 1] = False
+            kept[live[chosen + 1]] = False
+            place = np.cumsum(stay) - 1
+            at, live, ends, rank = at[stay], live[stay], ends[stay], rank[stay]
+            chosen = place[chosen]
+            before = chosen[(chosen > 0) & ~ends[chosen - 1]] - 1
+            for i in (chosen, before):
+                rank[i] = joined(i)
+
+    @staticmethod
+    def _relax_long(cuts: np.ndarray, rank_of) -> np.ndarray:
+        """Which cuts of one long word stay, joining the best edge first from a queue."""
         last = len(cuts) - 1
-        queue = [(joins[k], i, i + 2) for i in range(last - 1) if (k := cuts[i] << 7 | cuts[i + 2] - cuts[i]) in joins]
+        after, before = list(range(1, last + 2)), list(range(-1, last))
+        kept = np.ones(last + 1, bool)
+        first = rank_of(cuts[:-2], cuts[2:]).tolist()
+        queue = [(rank, i, i + 2) for i, rank in enumerate(first) if rank != _NO_EDGE]
         heapify(queue)
         while queue:
             _, i, end = heappop(queue)
             middle = after[i]
-            if middle < 0 or middle >= last or after[middle] != end:
+            if not kept[i] or middle >= last or after[middle] != end:
                 continue  # one of the two has joined another symbol since
-            after[i], before[end if end < last else last] = end, i
-            after[middle] = -1
-            for left, right in ((before[i], end), (i, after[end] if end < last else -1)):
-                if left >= 0 and right > 0:
-                    size = cuts[right] - cuts[left]
-                    if size < 128 and (rank := joins.get(cuts[left] << 7 | size)) is not None:
-                        heappush(queue, (rank, left, right))
-        i = 0
-        while i < last:
-            end = after[i]
-            rank = joins.get(cuts[i] << 7 | cuts[end] - cuts[i])
-            if rank is None:
-                yield from (self.byte_ids[b] for b in text[cuts[i]:cuts[end]].tolist())
-            else:
-                yield self.ids[rank]
-            i = end
-
-    def encode(self, text: str, known: dict[bytes, tuple[int, ...]]) -> np.ndarray:
+            kept[middle], after[i], before[end] = False, end, i
+            pairs = [(a, b) for a, b in ((before[i], end), (i, after[end])) if a >= 0 and b <= last]
+            if pairs:
+                left, right = np.array(pairs).T
+                for rank, (a, b) in zip(rank_of(cuts[left], cuts[right]).tolist(), pairs, strict=True):
+                    if rank != _NO_EDGE:
+                        heappush(queue, (rank, a, b))
+        return kept
+
+    def encode(self, text: str, known: dict[bytes, bytes]) -> np.ndarray:
         """The ids of a text. ``known`` holds the ids of words seen before."""
         data = text.replace(_SPACE, " ").encode("utf-8", "replace")
         data, ids, at = data and self.prefix + data, [], 0
@@ -132,16 +183,16 @@ class Vocabulary:
             part = data[at:] if cut < 0 else data[at:cut]
             words = _WORD.findall(part)
             self.learn(words, known)
-            ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32))
+            ids.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
             at += len(part)
         return np.concatenate(ids) if ids else np.empty(0, np.int32)
 
-    def learn(self, words: list[bytes], known: dict[bytes, tuple[int, ...]]) -> None:
+    def learn(self, words: list[bytes], known: dict[bytes, bytes]) -> None:
         new = [w for w in dict.fromkeys(words) if w not in known]
         if new:
             known.update(zip(new, self.encode_words(new), strict=True))
 
-    def encode_batch(self, texts: list[str], known: dict[bytes, tuple[int, ...]]) -> Iterator[np.ndarray]:
+    def encode_batch(self, texts: list[str], known: dict[bytes, bytes]) -> Iterator[np.ndarray]:
         """The ids of each text; the new words of some megabytes of text are indexed together."""
         group, size = [], 0
         for text in chain(texts, (None,)):
@@ -158,9 +209,9 @@ class Vocabulary:
                 group.append(text)
                 size += len(text)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no UTF-8 become the replacement character."""
-        data = b"".join(map(self.texts.__getitem__, ids))
+        data = b"".join(map(self.texts.__getitem__, ids.tolist()))
         return data.removeprefix(self.prefix).decode("utf-8", "replace")
 
 
@@ -170,7 +221,7 @@ def token_ids(vocabulary: Vocabulary, text: Column) -> Column:
 
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[bytes, tuple[int, ...]] = {}
+        known: dict[bytes, bytes] = {}
         for texts in batches:
             yield pd.Series(list(vocabulary.encode_batch(texts.tolist(), known)), dtype=object)
 
@@ -186,3 +237,18 @@ def token_text(vocabulary: Vocabulary, ids: Column) -> Column:
         return pd.Series([None if ids is None else vocabulary.decode(ids) for ids in arrays], dtype=object)
 
     return decoded(ids)
+
+
+def round_trip(vocabulary: Vocabulary, text: Column) -> Column:
+    """A struct of a text's ``token_ids`` and the ``text`` they decode to, in one pass."""
+    ship_by_value(sys.modules[__name__])
+
+    @F.pandas_udf("token_ids array<int>, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known: dict[bytes, bytes] = {}
+        for texts in batches:
+            ids = list(vocabulary.encode_batch(texts.tolist(), known))
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object),
+                                "text": pd.Series(list(map(vocabulary.decode, ids)), dtype=object)})
+
+    return both(F.coalesce(text.cast("string"), F.lit("")))

@@ -98,9 +98,9 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
 
     ends = whole.asDict()
     tie = F.xxhash64("id", "row", "text_crc32").bitwiseAND(F.lit(0xFFFFFFFF))
-    placed = rows.select("id", "size", "text_crc32", "row", tie.alias("tie"), F.lit(0).cast("long").alias("node"),
+    placed = staged(rows.select("id", "size", "text_crc32", "row", tie.alias("tie"), F.lit(0).cast("long").alias("node"),
                          F.array(*[_unit_interval(rows, c, ends.get(f"min_{c}"), ends.get(f"max_{c}"))
-                                   for c in axes]).alias("at"))
+                                   for c in axes]).alias("at")), "tree_level")
     open_nodes = {0: leaves} if whole.n and leaves > 1 else {}  # first shard of a node: its number of shards
     while open_nodes:
         widths = [(F.max(F.col("at")[i]) - F.min(F.col("at")[i])).alias(f"w{i}") for i in range(len(axes))]
