@@ -34,9 +34,6 @@ def round_half_up(col: Column, scale: int = 1) -> Column:
 def truncated_div(numerator: Column, denominator: Column) -> Column:
     """Integer quotient truncated toward zero, exact for any 64-bit operands.
 
-    Same result as SQL ``a div b``; the division runs in DECIMAL so sums beyond
-    2^53 keep every digit, and the cast to BIGINT drops the fraction toward zero.
+    This is SQL's ``a div b`` on BIGINT: no quotient is ever rounded on the way.
     """
-    num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    return (num / den).cast("bigint")
+    return F.call_function("div", numerator.cast("bigint"), denominator.cast("bigint"))

@@ -279,9 +279,13 @@ def reconcile(unrounded: DataFrame, rounded: DataFrame, scale: int = 1,
 
 
 def join_cohorts(summary: DataFrame, averages: DataFrame) -> DataFrame:
-    """Respondent rows beside their cohort's averages (left join, one copy of the keys)."""
+    """Respondent rows beside their cohort's averages (left join, one copy of the keys).
+
+    There are twelve cohorts at most (two working states, two sexes, three age
+    bands), so their table goes to every task and respondents stay where they are.
+    """
     right = averages.select(*COHORT_KEYS, *[F.col(g).alias(f"avg_{g}") for g in GROUPS])
-    return summary.join(right, COHORT_KEYS, "left").select(
+    return summary.join(F.broadcast(right), COHORT_KEYS, "left").select(
         ID, *COHORT_KEYS, *GROUPS, *[f"avg_{g}" for g in GROUPS])
 
 

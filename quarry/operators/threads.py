@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.skew import salted_join
 from quarry.sources.feed import FEED_KEY
 
 QUESTION = 1
@@ -128,11 +127,11 @@ def group_threads(keyed: DataFrame) -> DataFrame:
                     F.col("rep.tags").alias("tags"), "answer_count", "answer_ids"))
 
 
-def join_questions_answers(keyed: DataFrame, hot: list | None = None) -> DataFrame:
+def join_questions_answers(keyed: DataFrame) -> DataFrame:
     """Every (question row, answer row) pair of a thread (inner join on ``qid``).
 
-    Expects distinct records. Hot threads are salted so their pairs spread
-    over many tasks instead of one.
+    Expects distinct records. The busiest threads need no care of their own:
+    adaptive execution splits their rows over several tasks.
     """
     questions, answers = split_postings(keyed)
     q = questions.select("qid", F.col("feed_partition").alias("q_partition"),
@@ -141,8 +140,7 @@ def join_questions_answers(keyed: DataFrame, hot: list | None = None) -> DataFra
     a = answers.select("qid", F.col("feed_partition").alias("a_partition"),
                        F.col("feed_offset").alias("a_offset"),
                        F.col("id").alias("answer_id"), F.col("score").alias("answer_score"))
-    pairs = salted_join(a, q, "qid", "inner", hot=hot, spread_by=["a_partition", "a_offset"])
-    return pairs.select("qid", "q_partition", "q_offset", "question_score", "tags",
+    return a.join(q, "qid").select("qid", "q_partition", "q_offset", "question_score", "tags",
                         "a_partition", "a_offset", "answer_id", "answer_score")
 
 
@@ -170,9 +168,11 @@ def orphan_answers(keyed: DataFrame) -> DataFrame:
     """Answer rows whose thread has no question row.
 
     ``keyed`` must carry ``parent_id`` (``keyed_postings(p, extra=("parent_id",))``).
+    Question ids may repeat on the right side of the join: without a ``distinct``
+    there Spark can split the busiest thread's rows.
     """
     questions, answers = split_postings(keyed)
-    orphans = answers.join(questions.select("qid").distinct(), "qid", "left_anti")
+    orphans = answers.join(questions.select("qid"), "qid", "left_anti")
     return orphans.select(*FEED_KEY, "id", "parent_id")
 
 

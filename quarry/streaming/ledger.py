@@ -15,24 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-#: Above this many touched blocks a batch reads the whole ledger instead of listing them.
-MAX_PRUNED_BLOCKS = 4096
-
-
-def _block_filter(names: list[str], touched: list) -> Column:
-    # Partition filter over the touched blocks, grouped by the first block
-    # column: (a = 1 AND b IN (...)) OR (a = 2 AND b IN (...)) ...
-    if len(names) == 1:
-        return F.col(names[0]).isin([r[names[0]] for r in touched])
-    first, rest = names[0], names[1:]
-    by_first: dict = {}
-    for r in touched:
-        by_first.setdefault(r[first], []).append(r)
-    cond = None
-    for value, rows in by_first.items():
-        c = (F.col(first) == F.lit(value)) & _block_filter(rest, rows)
-        cond = c if cond is None else cond | c
-    return cond
+
+def nothing_written(error: AnalysisException) -> bool:
+    """Whether a read failed only because no batch has written any row yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class KeyLedger:
@@ -55,14 +41,14 @@ class KeyLedger:
         spark = df_blocks.sparkSession
         try:
             ledger = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None  # nothing recorded yet
+        except AnalysisException as error:
+            if not nothing_written(error):
+                raise
+            return None
         names = list(self.blocks(df_blocks).keys())
-        touched = df_blocks.select(*names).distinct().limit(MAX_PRUNED_BLOCKS + 1).collect()
-        ledger = ledger.where(F.col("batch_id") < batch_id)
-        if touched and len(touched) <= MAX_PRUNED_BLOCKS:
-            ledger = ledger.where(_block_filter(names, touched))
-        return ledger.select(*names, *self.keys)
+        touched = df_blocks.select(*names).distinct()
+        return (ledger.where(F.col("batch_id") < batch_id)
+                .join(touched, names, "left_semi").select(*names, *self.keys))
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch`` whose key no earlier batch recorded, one per key."""
@@ -112,7 +98,7 @@ def read_batches(spark, root: str, schema: str | None = None) -> DataFrame:
     """All micro-batch outputs under ``root`` (with their ``batch_id``)."""
     try:
         return spark.read.parquet(root)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not nothing_written(error):
             raise
         return spark.createDataFrame([], schema + ", batch_id bigint")

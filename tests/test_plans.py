@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as km
+from quarry.config import session_conf
 from quarry.plans import forum, survey
 
 
@@ -67,10 +68,15 @@ def test_sampling_limits_groups_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_hot_threads_are_salted(spark, sf001):
-    from quarry.operators import threads
-    keyed = forum.keyed(spark, sf001)
-    salted = threads.join_questions_answers(keyed, hot=[forum.BUSIEST_THREAD])
-    assert "__salt" in _plan(salted)
-    plain = threads.join_questions_answers(keyed, hot=[])
-    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in plain.collect())
+def test_spark_splits_the_busiest_thread(spark, sf001):
+    """With thresholds low enough for small tables both joins on the thread id run as skew joins."""
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    with session_conf(spark, low):
+        for job in (forum.join_questions_answers, forum.orphan_answers):
+            df = job(spark, sf001)
+            df.write.format("noop").mode("overwrite").save()
+            assert "skew=true" in _final_plan(df), job.__name__
+
