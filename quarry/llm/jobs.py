@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm import pii, quality, secrets, toxicity
 from quarry.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from quarry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from quarry.llm.repeats import remove_repeats
 from quarry.llm.sentencepiece import Vocabulary, round_trip
 from quarry.llm.sharding import kd_shards
 from quarry.llm.simhash import drop_near_duplicates, near_duplicates
@@ -126,3 +127,9 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(pii.span_list(F.col("base")), 256).alias("base_sha256"),
                         pii.span_list(F.concat("base", "learned")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 200 bytes that occur elsewhere, and its hash."""
+    kept = remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
