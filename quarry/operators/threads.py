@@ -147,7 +147,7 @@ def join_questions_answers(keyed: DataFrame) -> DataFrame:
 def lookup_thread(keyed: DataFrame, qid: int) -> DataFrame:
     """All question-answer pairs of one thread; the filter runs before the join."""
     one = keyed.where(F.col("qid") == F.lit(qid).cast("bigint"))
-    return join_questions_answers(one, hot=[])
+    return join_questions_answers(one)
 
 
 def filter_threads(keyed: DataFrame, min_score: int = 10,
