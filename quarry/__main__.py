@@ -19,9 +19,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from quarry.config import RECOMMENDED_CONF
-from quarry.plans import accounts, feed, forum, messages, streams, survey
+from quarry.plans import accounts, feed, forum, messages, streams, survey, timelines
 
-MODULES = (forum, feed, survey, messages, accounts, streams)
+MODULES = (forum, feed, survey, messages, accounts, streams, timelines)
 
 
 def find_job(name: str):
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").format(args.format).save(args.out)
     else:
         result.show(50, truncate=False)
+        print(f"{result.count()} rows in all")
     spark.stop()
 
 

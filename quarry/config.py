@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Spark removes its checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Per-question streaming state grows with the number of questions: keep it
     # in RocksDB on local disk (checkpointed to shared storage), not on the heap.
@@ -27,17 +29,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def shared_storage(path: str, master: str) -> bool:
+    """Whether all executors of a session with this ``master`` see the same files below ``path``."""
+    one_machine = master == "local" or master.startswith("local[")
+    return one_machine or ("://" in path and not path.startswith("file:"))
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged tables and streaming progress.
 
     This is ``spark.checkpoint.dir`` when the session names it. Otherwise a
     folder inside the session's table warehouse (shared storage wherever
-    managed tables live) becomes the checkpoint folder, never a machine-local
-    temporary folder.
+    managed tables live) becomes the checkpoint folder. On a cluster, a warehouse
+    in a local folder is refused: each machine would write to its own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not shared_storage(warehouse, spark.sparkContext.master):
+            raise RuntimeError(f"set spark.checkpoint.dir to shared storage; {warehouse} is local to each machine")
         path = f"{warehouse}/_quarry_work"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

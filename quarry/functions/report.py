@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 CLUSTER_LINE_FORMAT = "%7d  %-17s (%-5.1f%%)      %7d"
 
 
+# The lines above the clusters.
+REPORT_HEADER = ["Resulting clusters:", "  Score  Dominant language (%percent)  Questions", "=" * 48]
+
+
 def cluster_report_line(median_score: Column, language: Column, percent: Column,
                         size: Column) -> Column:
     """One report line per cluster summary row."""

@@ -8,6 +8,7 @@ a dozen cohorts, which Spark pre-aggregates on every map task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,11 +148,6 @@ def _exact_means(summary: DataFrame) -> DataFrame:
                       *[(F.col(f"__{g}") / (F.col("__n") * 60.0)).alias(g) for g in GROUPS])
 
 
-def cohort_means(summary: DataFrame) -> DataFrame:
-    """Unrounded mean hours per (working, sex, age)."""
-    return _exact_means(summary)
-
-
 def cohort_averages(summary: DataFrame, scale: int = 1) -> DataFrame:
     """Mean hours per cohort rounded half away from zero; plain column names."""
     means = _exact_means(summary)
@@ -223,7 +219,6 @@ def unpivot_activities(survey: DataFrame,
                        prefixes: Mapping[str, Sequence[str]] = ACTIVITY_PREFIXES,
                        pattern: str = r"^t[0-9]{6}$") -> DataFrame:
     """One row per respondent and activity column: ``activity``, ``activity_group``, ``minutes``."""
-    import re
     rx = re.compile(pattern)
     cols = [c for c in survey.columns if rx.match(c)]
     long = survey.unpivot([ID], cols, "activity", "minutes")
@@ -306,3 +301,33 @@ def weighted_cohort_means(survey: DataFrame, weight: str = "tufnwgtp",
         *[F.sum(F.col("__w") * F.col(f"{g}_minutes")).alias(f"__{g}") for g in GROUPS])
     return agg.select(*COHORT_KEYS, "respondents", "weight",
                       *[(F.col(f"__{g}") / (F.col("weight") * 60.0)).alias(g) for g in GROUPS])
+
+
+def participation(survey: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
+    """Who does what: people engaged in each major activity and their minutes, by sex and kind of day.
+
+    A major activity is the first two digits of the activity columns' names.
+    Respondents with a null in one of its columns are left out of that activity
+    only. ``percent_engaged`` and both means are survey-weighted, and null where
+    the weights add up to 0.
+    """
+    groups: dict[str, list[str]] = {}
+    for c in survey.columns:
+        if re.fullmatch("t[0-9]{6}", c):
+            groups.setdefault(c[1:3], []).append(c)
+    day_type = F.when(F.col("tudiaryday").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+    people = survey.select(ID, sex_label(F.col("tesex")).alias("sex"), day_type.alias("day_type"),
+                           F.col(weight).cast("double").alias("w"),
+                           *[balanced_sum([F.col(c) for c in cols]).cast("double").alias(g)
+                             for g, cols in groups.items()]).distinct()
+    long = people.unpivot(["sex", "day_type", "w"], list(groups), "major_group", "minutes").where("minutes IS NOT NULL")
+    busy = F.col("minutes") > 0
+    sums = long.groupBy("major_group", "sex", "day_type").agg(
+        F.count("*").alias("respondents"), F.count_if(busy).alias("engaged"), F.sum("w").alias("w_all"),
+        F.coalesce(F.sum(F.when(busy, F.col("w"))), F.lit(0.0)).alias("w_busy"),
+        F.sum(F.col("w") * F.col("minutes")).alias("w_minutes"),
+        F.sum(F.when(busy, F.col("w") * F.col("minutes"))).alias("w_busy_minutes"))
+    return sums.select("major_group", "sex", "day_type", "respondents", "engaged",
+                       F.try_divide(F.col("w_busy") * 100, "w_all").alias("percent_engaged"),
+                       F.try_divide("w_minutes", "w_all").alias("mean_minutes"),
+                       F.try_divide("w_busy_minutes", "w_busy").alias("engaged_minutes"))

@@ -26,15 +26,16 @@ AGGREGATOR_BLOCK_ROWS = 1024
 
 
 def block_width(df: DataFrame, order: str, rows: int) -> int:
-    """Sequence width that holds about ``rows`` rows, from one global min/max/count.
+    """Sequence width that holds about ``rows`` rows, from one pass over ``order``.
 
-    Sequence numbers may be sparse (gaps allowed); sizing blocks by their
-    observed density keeps level-one groups near ``rows`` rows on average.
+    Sequence numbers may be sparse (gaps allowed). The width follows the density
+    of the middle half, so a few extreme numbers get blocks of their own
+    instead of stretching everyone's.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(order)).first()
+    quartiles, n = df.agg(F.percentile_approx(order, [0.25, 0.75], 1000), F.count(order)).first()
     if not n:
         return 1
-    return max(1, int((hi - lo + 1) * rows // n))
+    return max(1, int((quartiles[1] - quartiles[0] + 1) * 2 * rows // n))
 
 
 def _blocked(df: DataFrame, key: str, order: str, value: str, block: int) -> DataFrame:
@@ -75,15 +76,16 @@ class ColumnAggregator:
     * ``zero``: the empty buffer (a Column).
     * ``reduce(buffer, item)``: fold one item (a struct with fields ``o`` for
       the order value and ``v`` for the value) into a buffer.
-    * ``merge(left, right)``: join two partial buffers, ``left`` covering
-      earlier order values.
+    * ``merge(buffers)``: join an array of partial buffers, which are in the order
+      of the values they cover. It sees all of them at once, so joining long
+      texts copies each only once.
     * ``finish(buffer)``: the output value(s); a struct is expanded to columns.
 
     Everything stays in the JVM (higher-order functions over arrays).
     """
     zero: Column
     reduce: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[Column], Column]
     finish: Callable[[Column], Column]
 
 
@@ -96,9 +98,7 @@ def aggregate_in_order(df: DataFrame, agg: ColumnAggregator, key: str = "msg_key
         key, "__block", F.aggregate("__items", agg.zero, agg.reduce).alias("__buf"))
     merged = partial.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("__block", "__buf"))).alias("__parts"))
-    out = merged.select(key, agg.finish(
-        F.aggregate("__parts", agg.zero, lambda acc, p: agg.merge(acc, p["__buf"])))
-        .alias("__out"))
+    out = merged.select(key, agg.finish(agg.merge(F.transform("__parts", lambda p: p["__buf"]))).alias("__out"))
     return out.select(key, "__out.*") if isinstance(
         out.schema["__out"].dataType, T.StructType) else out.withColumnRenamed("__out", "value")
 
@@ -110,8 +110,9 @@ def concat_aggregator(name: str = "message", count_name: str = "pieces") -> Colu
         zero=zero,
         reduce=lambda b, item: F.when(item["v"].isNull(), b).otherwise(
             F.struct(F.concat(b["text"], item["v"]).alias("text"), (b["n"] + 1).alias("n"))),
-        merge=lambda a, b: F.struct(F.concat(a["text"], b["text"]).alias("text"),
-                                    (a["n"] + b["n"]).alias("n")),
+        merge=lambda parts: F.struct(
+            F.array_join(F.transform(parts, lambda b: b["text"]), "").alias("text"),
+            F.aggregate(parts, F.lit(0).cast("bigint"), lambda n, b: n + b["n"]).alias("n")),
         finish=lambda b: F.struct(b["text"].alias(name), b["n"].alias(count_name)),
     )
 

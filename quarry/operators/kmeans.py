@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,6 +200,13 @@ def trace_frame(spark: SparkSession, result: KMeansResult) -> DataFrame:
     return spark.createDataFrame(result.history, TRACE_SCHEMA)
 
 
+def fit_cost(points: DataFrame, centroids: Centroids, weight: str) -> DataFrame:
+    """One row: ``clusters`` nearest to some point, and ``cost``, the sum of squared distances to them."""
+    near = points.select(nearest("x", "y", centroids).alias("near"), F.col(weight).alias("w"))
+    return near.agg(F.count_distinct("near.cid").cast("int").alias("clusters"),
+                    F.coalesce(F.sum(F.col("near.d").cast("double") * F.col("w")), F.lit(0.0)).alias("cost"))
+
+
 def prepare_points(points: DataFrame) -> DataFrame:
     """Weighted distinct points, checkpointed to shared storage for the iterations."""
     return checkpointed(weighted_points(points))
@@ -232,9 +239,9 @@ class SeedingError(ValueError):
     """The points cannot give the requested seeds."""
 
 
-def seed_centroids(points: DataFrame, k: int = 45, spread: int = 50_000,
-                   languages: int = 15, seed: int = 42) -> DataFrame:
-    """``k`` starting points: ``cluster_id, id, x, y``, ids ascending with (x, y, id).
+def draw_seeds(points: DataFrame, k: int = 45, spread: int = 50_000,
+               languages: int = 15, seed: int = 42) -> list[Row]:
+    """``k`` starting points (``id, x, y``) in order of (x, y, id).
 
     With ``spread`` of at least 500 every language index gets ``k / languages``
     distinct points of its own; below that, ``k`` points are drawn regardless of
@@ -252,9 +259,12 @@ def seed_centroids(points: DataFrame, k: int = 45, spread: int = 50_000,
     rows = drawn.orderBy("x", "y", "id").collect()  # exactly k rows
     if len(rows) != k:
         raise SeedingError(f"expected {k} seeds, drew {len(rows)}")
-    spark = points.sparkSession
-    schema = T.StructType([T.StructField("cluster_id", T.IntegerType()),
-                           T.StructField("id", T.LongType()),
-                           T.StructField("x", T.LongType()), T.StructField("y", T.LongType())])
-    return spark.createDataFrame([(i, r["id"], r["x"], r["y"]) for i, r in enumerate(rows)],
-                                 schema)
+    return rows
+
+
+def seed_centroids(points: DataFrame, k: int = 45, spread: int = 50_000,
+                   languages: int = 15, seed: int = 42) -> DataFrame:
+    """The points of :func:`draw_seeds` as rows ``cluster_id, id, x, y``."""
+    rows = draw_seeds(points, k, spread, languages, seed)
+    return points.sparkSession.createDataFrame([(i, r["id"], r["x"], r["y"]) for i, r in enumerate(rows)],
+                                               "cluster_id int, id bigint, x bigint, y bigint")

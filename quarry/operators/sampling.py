@@ -37,11 +37,11 @@ class SampleTooSmall(ValueError):
 
 def check_group_sizes(df: DataFrame, group: str, n: int) -> None:
     """Fail when a group present in ``df`` has fewer than ``n`` rows."""
-    small = (df.groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
-             .where(F.col("rows") < n).orderBy(group).limit(20).collect())
-    if small:
-        detail = ", ".join(f"{r[group]}: {r['rows']}" for r in small)
-        raise SampleTooSmall(f"groups with fewer than {n} rows ({detail})")
+    small = (df.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") < n)
+             .agg(F.count("*").alias("groups"), F.min(F.struct(group, "rows")).alias("first")).first())
+    if small["groups"]:
+        first, rows = small["first"]
+        raise SampleTooSmall(f"{small['groups']} groups have fewer than {n} rows, the first is {first} with {rows}")
 
 
 def sample_per_group(df: DataFrame, group: str, n: int, seed: int = 42,
@@ -91,12 +91,13 @@ def sample_fraction_of_copies(df: DataFrame, key: str, fraction: float, seed: in
     return expanded.where(keep).select(*df.columns)
 
 
-def range_partition(df: DataFrame, column: str, partitions: int = 10,
-                    storage_level=None) -> DataFrame:
-    """Rows split into ``partitions`` contiguous ranges of ``column`` (sampled bounds).
+def number_ranges(df: DataFrame, column: str, ranges: int = 10, name: str = "range_no") -> DataFrame:
+    """``df`` with the range (0 to ``ranges`` - 1) of ``column`` that each row belongs to.
 
-    With ``storage_level`` (e.g. ``StorageLevel.MEMORY_AND_DISK``) the ranges
-    are kept for reuse; the caller unpersists them when done.
+    Ranges hold equal numbers of distinct values, so equal values stay together
+    and no range is empty while there are enough values. Distinct values are
+    numbered in one task: meant for columns with few of them.
     """
-    ranged = df.repartitionByRange(partitions, column)
-    return ranged.persist(storage_level) if storage_level is not None else ranged
+    values = df.select(column).distinct().select(
+        column, (F.ntile(ranges).over(Window.orderBy(column)) - 1).alias(name))
+    return df.join(values, column)

@@ -36,12 +36,6 @@ def truncated_mean_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[
                         for c in columns])
 
 
-def value_histogram(df: DataFrame, keys: Sequence[str], value: str,
-                    weight: str | None = None) -> DataFrame:
-    """Counted distinct values per group: ``keys``, ``value``, ``weight``."""
-    return df.groupBy(*keys, value).agg(F.sum(_weight(weight)).alias("weight"))
-
-
 def exact_median_by_key(df: DataFrame, keys: Sequence[str], value: str,
                         weight: str | None = None, name: str = "median",
                         count_name: str = "n") -> DataFrame:

@@ -9,7 +9,7 @@ Scale notes: per-thread results come from one aggregation by ``qid`` over
 questions and answers together (:func:`thread_summary`): one scan, one
 shuffle, no join, and a thread with millions of answers becomes one row,
 partially aggregated on every map task first. The one row-level join
-(:func:`join_questions_answers`) salts hot threads.
+(:func:`join_questions_answers`) is split by adaptive execution where a thread is hot.
 """
 
 from __future__ import annotations
@@ -103,6 +103,21 @@ def question_scores(keyed: DataFrame) -> DataFrame:
                     floored_best(F.col("best")).alias("high_score")))
 
 
+def answer_delays(keyed: DataFrame) -> DataFrame:
+    """One row per question id: ``qid``, ``tags`` and whole seconds from question to first answer (``delay``).
+
+    ``keyed`` must carry ``published_at``. An answer published before its
+    question has delay 0; unanswered questions have none. Copies change nothing.
+    """
+    is_q = F.col("role") == "question"
+    threads = keyed.groupBy("qid").agg(
+        F.min(F.when(is_q, F.struct("score", F.col("tags").isNotNull().alias("has_tag"), "tags"))).alias("rep"),
+        F.min(F.when(is_q, F.unix_micros("published_at"))).alias("asked"),
+        F.min(F.when(~is_q, F.unix_micros("published_at"))).alias("answered"))
+    return threads.where("rep IS NOT NULL").selectExpr(
+        "qid", "rep.tags AS tags", "IF(answered < asked, 0L, (answered - asked) DIV 1000000) AS delay")
+
+
 def best_answer_score(keyed: DataFrame) -> DataFrame:
     """One row per answered question: ``id``, ``tags``, ``high_score``.
 

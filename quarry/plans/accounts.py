@@ -23,3 +23,15 @@ def subscriptions_without_location(spark: SparkSession, data_dir: str) -> DataFr
     """Subscriptions never seen at a location."""
     return subs.without_location(catalog.load(spark, data_dir, "subscriptions"),
                                  catalog.load(spark, data_dir, "sub_locations"))
+
+
+def nest_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscription with its details and all towns where it was used, as one nested record."""
+    return subs.nested(catalog.load(spark, data_dir, "subscriptions"),
+                       catalog.load(spark, data_dir, "sub_locations"))
+
+
+def town_travel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions of each home town by the town where they were used."""
+    return subs.travel_matrix(catalog.load(spark, data_dir, "subscriptions"),
+                              catalog.load(spark, data_dir, "sub_locations"))

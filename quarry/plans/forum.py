@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from quarry.config import checkpointed, fresh_dir
 from quarry.functions.categories import LANGUAGES, category_index, category_label
 from quarry.functions.numeric import truncated_div
-from quarry.functions.report import cluster_report_line
+from quarry.functions.report import REPORT_HEADER, cluster_report_line
 from quarry.operators import kmeans as km
 from quarry.operators import stats, threads
 from quarry.operators import sampling
 from quarry.operators.ordering import first_rows
 from quarry.operators.sampling import sample_per_group
-from quarry.sources import catalog
+from quarry.sources import catalog, tables
 from quarry.sources.feed import (FEED_KEY, distinct_records, malformed_lines, parse_records,
                                  postings, scan_text_lines)
 
@@ -65,7 +65,10 @@ def keyed_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best answer score per answered question, with its language index."""
-    best = threads.best_answer_score(keyed_with_copies(spark, data_dir))
+    return _with_language(threads.best_answer_score(keyed_with_copies(spark, data_dir)))
+
+
+def _with_language(best: DataFrame) -> DataFrame:
     return best.withColumn("lang_index", category_index(F.col("tags")))
 
 
@@ -73,9 +76,12 @@ def question_points(spark: SparkSession, data_dir: str, spread: int = SPREAD) ->
     """One point per scored question: ``id``, ``x`` = language × spread, ``y`` = best score."""
     if spread <= 0:
         raise ValueError("spread must be above 0")
-    s = scored_questions(spark, data_dir)
-    return s.select("id", (F.col("lang_index").cast("bigint") * F.lit(spread)).alias("x"),
-                    F.col("high_score").cast("bigint").alias("y"))
+    return _as_points(scored_questions(spark, data_dir), spread)
+
+
+def _as_points(scored: DataFrame, spread: int = SPREAD) -> DataFrame:
+    return scored.select("id", (F.col("lang_index").cast("bigint") * F.lit(spread)).alias("x"),
+                         F.col("high_score").cast("bigint").alias("y"))
 
 
 # ---------------------------------------------------------------- parsing
@@ -86,13 +92,12 @@ def parse_feed(spark: SparkSession, feed_path: str, out_dir: str) -> tuple[DataF
     Copies of a record are dropped; both tables are written in one pass
     (partitioned by validity) and read back, so later steps never re-parse.
     """
-    records = distinct_records(spark.read.parquet(feed_path).select(*FEED_KEY, "value"))
-    parsed = parse_records(records, keep=(*FEED_KEY, "value"))
+    parsed = parse_records(spark.read.parquet(feed_path), keep=(*FEED_KEY, "value"))
     valid = F.col("reason").isNull()
-    status = F.when(valid, F.lit("ok")).otherwise(F.lit("malformed"))
-    staged = parsed.select("*", status.alias("status")).withColumn(
-        "value", F.when(valid, F.lit(None).cast("string")).otherwise(F.col("value")))
-    staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    # Only malformed lines keep their text, so dropping copies moves narrow rows.
+    narrow = distinct_records(parsed.withColumn("value", F.when(~valid, F.col("value"))))
+    (narrow.withColumn("status", F.when(valid, F.lit("ok")).otherwise(F.lit("malformed")))
+     .write.partitionBy("status").parquet(out_dir))
     table = spark.read.parquet(out_dir)
     good = table.where(F.col("status") == "ok").select(*FEED_KEY, "posting_type", "id", "accepted_answer",
                                               "parent_id", "score", "tags")
@@ -288,6 +293,14 @@ def mean_point_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.truncated_mean_by_key(p, ["lang_index"], ["x", "y"], count_name="points")
 
 
+def range_partition_points(spark: SparkSession, data_dir: str, ranges: int = 10) -> DataFrame:
+    """The question points stored in ten ranges of x, one folder per range, so a job can read one alone."""
+    out = fresh_dir(spark, "point_ranges")
+    numbered = sampling.number_ranges(question_points(spark, data_dir), "x", ranges)
+    numbered.write.partitionBy("range_no").parquet(out)
+    return spark.read.schema(numbered.schema).parquet(out).select("id", "x", "y", "range_no")
+
+
 # ---------------------------------------------------------------- sampling and clustering
 
 def _lang_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,9 +366,21 @@ def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dominant language, share, size and median score of each grid cluster."""
+    """Dominant language, share, size and median score of each grid cluster, lowest median first."""
     pts = km.weighted_points(question_points(spark, data_dir))
-    return km.cluster_summary(pts, _grid(), SPREAD, weight="weight")
+    return km.cluster_summary(pts, _grid(), SPREAD, weight="weight").orderBy("median_score", "cluster_id")
+
+
+def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates, used clusters and total squared distance of fits with 15 to 75 clusters."""
+    pts = km.prepare_points(question_points(spark, data_dir))
+    rows = []
+    for per_language in range(1, 6):
+        start = km.grid_centroids(SPREAD, len(LANGUAGES), (0, 10, 1000, 100, 10000)[:per_language])
+        fit = km.kmeans_fit(pts, start, ETA, MAX_ITERATIONS, weight="weight")
+        used = km.fit_cost(pts, fit.centroids, "weight").first()
+        rows.append((len(start), fit.iterations, used["clusters"], used["cost"]))
+    return spark.createDataFrame(rows, "k int, iterations int, clusters int, cost double")
 
 
 def kmeans_small_spread(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,40 +415,62 @@ def kmeans_real_centres(spark: SparkSession, data_dir: str, k: int = K,
 
 def format_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid cluster summary as fixed-width report lines."""
-    s = cluster_summary(spark, data_dir)
-    return s.select("cluster_id", cluster_report_line(
-        F.col("median_score"), F.col("language"), F.col("percent"), F.col("size")).alias("line"))
+    return cluster_summary(spark, data_dir).select("cluster_id", _report_line().alias("line"))
+
+
+def _report_line():
+    return cluster_report_line(F.col("median_score"), F.col("language"), F.col("percent"), F.col("size"))
 
 
 # ---------------------------------------------------------------- the whole job
 
 FORUM_RESULT_COLUMNS = ["cluster_id", "centroid_x", "centroid_y", "language", "percent",
                         "percent_exact", "size", "median_score"]
+QUARANTINE_VIEW = "malformed_lines"
+CLUSTERS_TABLE = "forum_clusters"
+REPORT_TABLE = "forum_cluster_report"
+
 
+def _parsed_points(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Question points from the feed parsed once; malformed lines are set aside in view ``malformed_lines``."""
+    good, bad = parse_feed(spark, catalog.table_path(data_dir, "post_feed"), fresh_dir(spark, name))
+    tables.register_view(bad, QUARANTINE_VIEW)
+    return checkpointed(_as_points(_with_language(threads.best_answer_score(threads.keyed_postings(good)))))
 
-def forum_clusters(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Raw posting lines to the k-means cluster report, written as a table.
 
-    Steps: parse the lines, quarantine malformed ones (written once per
-    record), score answered questions, vectorize, seed three points per
-    language (failing when a language has fewer), fit, summarise, and write
-    the cluster rows with their report lines. Returns the written rows.
+def forum_clusters(spark: SparkSession, data_dir: str, seed: int = SEED, table: str = CLUSTERS_TABLE) -> DataFrame:
+    """Raw posting lines to the k-means cluster report, written as ``table``.
+
+    Steps: parse the lines, set malformed ones aside, score answered questions,
+    vectorize, seed three points per language (failing when a language has
+    fewer), fit and summarise. The table also holds each cluster's report line
+    (``line``). Returns the cluster rows, lowest median score first.
     """
-    out = fresh_dir(spark, "forum_clusters")
-    records = feed_records(spark, data_dir)
-    distinct_records(malformed_lines(records)).write.parquet(f"{out}/quarantine")
-    # One pass over the feed gives the points; seeding and fitting reuse the checkpoint.
-    points = checkpointed(question_points(spark, data_dir))
-    seeds = km.seed_centroids(points, K, SPREAD, len(LANGUAGES), seed)
-    start = [(r["x"], r["y"]) for r in seeds.orderBy("cluster_id").collect()]
+    points = _parsed_points(spark, data_dir, "forum_clusters")
+    seeds = km.draw_seeds(points, K, SPREAD, len(LANGUAGES), seed)
     pts = km.prepare_points(points)
-    r = km.kmeans_fit(pts, start, ETA, MAX_ITERATIONS, weight="weight")
+    r = km.kmeans_fit(pts, [(s["x"], s["y"]) for s in seeds], ETA, MAX_ITERATIONS, weight="weight")
     summary = km.cluster_summary(pts, r.centroids, SPREAD, weight="weight")
     cents = km.centroid_frame(spark, r.centroids).select(
         "cluster_id", F.col("x").alias("centroid_x"), F.col("y").alias("centroid_y"))
-    result = cents.join(summary, "cluster_id").select(
-        *FORUM_RESULT_COLUMNS,
-        cluster_report_line(F.col("median_score"), F.col("language"), F.col("percent"),
-                            F.col("size")).alias("line"))
-    result.write.parquet(f"{out}/clusters")
-    return spark.read.parquet(f"{out}/clusters").select(*FORUM_RESULT_COLUMNS)
+    result = cents.join(summary, "cluster_id").select(*FORUM_RESULT_COLUMNS, _report_line().alias("line"))
+    return (tables.replace_table(result, table).select(*FORUM_RESULT_COLUMNS)
+            .orderBy("median_score", "cluster_id"))
+
+
+def cluster_report_file(spark: SparkSession, data_dir: str, table: str = REPORT_TABLE) -> DataFrame:
+    """Raw posting lines to the written cluster report, from fixed starting centroids.
+
+    The lines are written as one text file in their order; table ``table``
+    always names the latest one.
+    """
+    pts = km.prepare_points(_parsed_points(spark, data_dir, "cluster_report"))
+    r = km.kmeans_fit(pts, _grid(), ETA, MAX_ITERATIONS, weight="weight")
+    summary = km.cluster_summary(pts, r.centroids, SPREAD, weight="weight")
+    in_order = Window.orderBy("median_score", "cluster_id")  # one row per cluster
+    body = summary.select((F.row_number().over(in_order) + len(REPORT_HEADER)).alias("line_no"),
+                          _report_line().alias("line"))
+    header = spark.createDataFrame(list(enumerate(REPORT_HEADER, 1)), "line_no int, line string")
+    report = checkpointed(header.union(body))
+    tables.replace_table(report.repartition(1).sortWithinPartitions("line_no").select("line"), table, "text")
+    return report.orderBy("line_no")

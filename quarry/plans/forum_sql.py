@@ -398,3 +398,47 @@ SELECT CAST(l.lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='l.lang_ind
        COUNT(*) AS naming, COUNT(*) FILTER (WHERE c.found) AS found,
        COUNT(*) FILTER (WHERE c.found) / COUNT(*) AS found_share
 FROM cov c JOIN lang l USING (qid) GROUP BY l.lang_index""")
+
+POSTING_HISTORY = _with("""
+, lines AS (
+  SELECT p.*, c.published_at, row(p.accepted_answer, p.parent_id, p.score, p.tags) AS content
+  FROM postings p JOIN checked c USING (feed_partition, feed_offset)),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND content IS NOT DISTINCT FROM lag(content) OVER w
+                 THEN 0 ELSE 1 END AS changed
+  FROM lines WINDOW w AS (PARTITION BY posting_type, id ORDER BY published_at, feed_partition, feed_offset)),
+numbered AS (
+  SELECT *, SUM(changed) OVER (PARTITION BY posting_type, id ORDER BY published_at, feed_partition, feed_offset
+                               ROWS UNBOUNDED PRECEDING) AS version FROM marked),
+versions AS (
+  SELECT posting_type, id, CAST(version AS INTEGER) AS version, accepted_answer, parent_id, score, tags,
+         COUNT(*) AS lines, MIN(published_at) AS valid_from
+  FROM numbered GROUP BY ALL)
+SELECT *, lead(valid_from) OVER (PARTITION BY posting_type, id ORDER BY version) AS valid_to FROM versions""")
+
+_TIMED_THREADS = """,
+timed AS (SELECT k.*, c.published_at FROM keyed k JOIN checked c USING (feed_partition, feed_offset)),
+spans AS (
+  SELECT qid, MIN(published_at) FILTER (role = 'question') AS asked_at,
+         MIN(published_at) FILTER (role = 'answer') AS first_answer_at
+  FROM timed GROUP BY qid HAVING asked_at IS NOT NULL)"""
+
+FIRST_ANSWER_TIMES = _with(_QUESTION_LANGS + _TIMED_THREADS + f""",
+delays AS (
+  SELECT q.lang_index, CASE WHEN first_answer_at IS NOT NULL
+    THEN GREATEST(epoch_us(first_answer_at) - epoch_us(asked_at), 0) // 1000000 END AS delay
+  FROM spans JOIN qlang q USING (qid)),
+med AS ({_median("(SELECT * FROM delays WHERE delay IS NOT NULL)", "lang_index", "delay")})
+SELECT CAST(d.lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='d.lang_index')} AS language,
+       COUNT(*) AS questions, COUNT(delay) AS answered, ANY_VALUE(m.med) AS median_seconds,
+       COUNT(*) FILTER (delay <= 3600) / COUNT(*) AS hour_share
+FROM delays d LEFT JOIN med m USING (lang_index) GROUP BY d.lang_index""")
+
+OVERDUE_QUESTIONS = _with(_TIMED_THREADS + """
+SELECT qid AS id, asked_at, first_answer_at FROM spans
+WHERE asked_at + INTERVAL 24 HOURS <= (SELECT MAX(published_at) FROM recs)
+  AND (first_answer_at IS NULL OR first_answer_at > asked_at + INTERVAL 24 HOURS)""")
+
+RANGE_PARTITION_POINTS = _with(""",
+ranges AS (SELECT x, ntile(10) OVER (ORDER BY x) - 1 AS range_no FROM (SELECT DISTINCT x FROM points))
+SELECT id, x, y, CAST(range_no AS INTEGER) AS range_no FROM points JOIN ranges USING (x)""")

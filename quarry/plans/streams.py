@@ -45,3 +45,9 @@ def stream_cohort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded cohort averages maintained as survey files arrive."""
     return survey_streams.stream_cohort_averages(
         spark, table_path(data_dir, "activity_summary"), fresh_dir(spark, "cohort_averages"))
+
+
+def stream_overdue_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions without an answer in their first 24 hours, maintained as the feed streams in."""
+    return feed_streams.stream_overdue_questions(
+        spark, table_path(data_dir, "post_feed"), fresh_dir(spark, "overdue_questions"))

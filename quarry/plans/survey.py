@@ -20,9 +20,15 @@ def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.load(spark, data_dir, "activity_summary")
 
 
+def _survey_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey; view ``summary_quarantine`` has the respondents that a null sets aside."""
+    tables.register_view(quarantined_respondents(spark, data_dir), QUARANTINE_VIEW)
+    return _survey(spark, data_dir)
+
+
 def respondent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hours of primary needs, work and other per respondent, with labels."""
-    return cohorts.respondent_summary(_survey(spark, data_dir))
+    return cohorts.respondent_summary(_survey_with_quarantine(spark, data_dir))
 
 
 def cohort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +102,7 @@ def join_cohorts_using(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_activity_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes of each classified activity per cohort."""
-    return cohorts.cohort_activity_means(_survey(spark, data_dir))
+    return cohorts.cohort_activity_means(_survey_with_quarantine(spark, data_dir))
 
 
 def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.2,
@@ -117,6 +123,11 @@ def weighted_cohort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.weighted_cohort_means(_survey(spark, data_dir))
 
 
+def activity_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people engaged in each major activity and their minutes, by sex and kind of day."""
+    return cohorts.participation(_survey(spark, data_dir))
+
+
 def time_use_report(spark: SparkSession, location: str, table: str = SUMMARY_TABLE
                     ) -> DataFrame:
     """Survey CSV files (with a header) to the saved table of cohort averages.

@@ -31,11 +31,6 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The feed records at ``path`` (Parquet with the feed columns)."""
-    return spark.read.parquet(path)
-
-
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Plain text files as one ``value`` line per row (local, HDFS or object store).
 

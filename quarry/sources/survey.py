@@ -2,42 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def survey_schema(names: Sequence[str]) -> T.StructType:
-    """First column text, every other column a double (types by position)."""
-    first, *rest = names
-    return T.StructType([T.StructField(first, T.StringType())]
-                        + [T.StructField(n, T.DoubleType()) for n in rest])
-
-
-def header_names(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
-    """Column names from the header line of the delimited files at ``path``."""
-    return spark.read.option("header", True).option("sep", sep).csv(path).columns
+#: What counts as a number: digits with an optional sign, point and exponent. A plain
+#: cast would also take NaN, Infinity and Java's type suffixes (12d).
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def read_header_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Delimited files with a header: names from the header, types by position.
 
-    A value that is not a number fails the job (``FAILFAST``); an empty field
-    is read as null, for the caller to quarantine.
+    The first column is text, every other one a double. A value that is not a
+    number fails the job; an empty field is read as null, for the caller to
+    quarantine.
     """
-    schema = survey_schema(header_names(spark, path, sep))
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("mode", "FAILFAST").option("enforceSchema", False).csv(path))
+    reader = spark.read.option("header", True).option("sep", sep)
+    names = reader.csv(path).columns
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return cast_numeric_rows(reader.schema(schema).option("mode", "FAILFAST")
+                             .option("enforceSchema", False).csv(path))
 
 
 def cast_numeric_rows(df: DataFrame) -> DataFrame:
-    """A table of strings as the survey types: first column text, the rest doubles."""
-    first, *rest = df.columns
-    return df.select(F.col(first).cast("string"), *[F.col(c).cast("double") for c in rest])
+    """A table of strings as the survey types: first column text, the rest doubles.
 
-
-def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename all columns by position."""
-    return df.toDF(*names)
+    The whole row is checked, whichever columns are used later.
+    """
+    first, *rest = df.columns
+    faulty = F.filter(F.array(*[F.col(c) for c in rest]), lambda v: ~v.rlike(NUMBER))
+    checked = df.where(F.when(F.size(faulty) > 0, F.raise_error(F.concat(
+        F.lit("not a number: "), faulty[0])).cast("boolean")).otherwise(True))
+    return checked.select(F.col(first).cast("string"), *[F.col(c).cast("double") for c in rest])

@@ -27,13 +27,18 @@ QUARANTINE_SCHEMA = ("feed_partition int, feed_offset bigint, value string, reas
                      "published_at timestamp")
 
 
+#: Bytes of feed files that one micro-batch takes unless the caller gives a number of files.
+BATCH_BYTES = 64 << 30
+
+
 def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None = None
                      ) -> DataFrame:
-    """The feed at ``feed_path`` (a file, folder or glob) as a streaming DataFrame."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(feed_path))
+    """The feed at ``feed_path`` (a file, folder or glob) as a streaming DataFrame.
+
+    Batches are bounded, so a long backlog is worked off piece by piece.
+    """
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(FEED_SCHEMA).option(*bound).parquet(stream_path(feed_path))
 
 
 def _run(stream: DataFrame, out: str, batch_fn, trigger: dict | None) -> StreamingQuery:
@@ -59,10 +64,9 @@ class FeedIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Parse one micro-batch, drop already-written records, write both tables."""
         ledger = feed_ledger(f"{self.out}/ledger")
-        batch = batch.persist()
+        fresh = ledger.new_rows(batch, batch_id)
+        parsed = parse_records(fresh, keep=(*FEED_KEY, "published_at", "value")).persist()
         try:
-            fresh = ledger.new_rows(batch, batch_id)
-            parsed = parse_records(fresh, keep=(*FEED_KEY, "published_at", "value")).persist()
             good = parsed.where(F.col("reason").isNull()).select(
                 *FEED_KEY, "posting_type", "id", "accepted_answer", "parent_id", "score",
                 "tags", "published_at")
@@ -71,9 +75,8 @@ class FeedIngest:
             write_batch(good, self.postings_path, batch_id)
             write_batch(bad, self.quarantine_path, batch_id)
             ledger.record(parsed, batch_id)
-            parsed.unpersist()
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     def start(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return _run(stream, self.out, self.process_batch, trigger)
@@ -102,14 +105,12 @@ def _counting_batch(out: str, count_fn):
     """A foreachBatch function: new records only, partial counts per batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
         ledger = feed_ledger(f"{out}/ledger")
-        batch = batch.persist()
+        fresh = ledger.new_rows(batch, batch_id).persist()
         try:
-            fresh = ledger.new_rows(batch, batch_id).persist()
             write_batch(count_fn(fresh), f"{out}/counts", batch_id)
             ledger.record(fresh, batch_id)
-            fresh.unpersist()
         finally:
-            batch.unpersist()
+            fresh.unpersist()
     return process
 
 
@@ -230,3 +231,33 @@ def current_best_scores(spark: SparkSession, out: str) -> DataFrame:
     return (latest.where(F.col("s.has_question") & F.col("s.best").isNotNull())
             .select(F.col("qid").alias("id"), F.col("s.tags").alias("tags"),
                     F.greatest(F.col("s.best"), F.lit(0).cast("bigint")).alias("high_score")))
+
+
+def stream_overdue_questions(spark: SparkSession, feed_path: str, out: str,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Questions that got no answer within 24 hours, by the newest publication time seen.
+
+    The state holds three times per thread, all minima or maxima, so copies
+    change nothing, and an answer may arrive before its question or late.
+    Records outside any thread count, under a null ``qid``, towards the newest time.
+    """
+    parsed = parse_records(read_feed_stream(spark, feed_path, files_per_batch), keep=("published_at",))
+    kind = F.when(F.col("reason").isNull(), F.col("posting_type"))
+    qid = (F.when(kind == threads.QUESTION, F.col("id"))
+           .when(kind == threads.ANSWER, F.coalesce("parent_id", F.lit(0).cast("bigint"))))
+    state = parsed.groupBy(qid.alias("qid")).agg(
+        F.min(F.when(kind == threads.QUESTION, F.col("published_at"))).alias("asked_at"),
+        F.min(F.when(kind == threads.ANSWER, F.col("published_at"))).alias("first_answer_at"),
+        F.max("published_at").alias("newest"))
+    q = (state.writeStream.outputMode("update")
+         .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out}/changes", batch_id))
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    changes = read_batches(spark, f"{out}/changes",
+                           "qid bigint, asked_at timestamp, first_answer_at timestamp, newest timestamp")
+    latest = changes.groupBy("qid").agg(F.max_by(F.struct("asked_at", "first_answer_at"), "batch_id").alias("s"))
+    newest = changes.agg(F.unix_micros(F.max("newest"))).first()[0]
+    due = F.col("s.asked_at") + F.expr("INTERVAL 24 HOURS")
+    return (latest.where((due <= F.timestamp_micros(F.lit(newest).cast("bigint")))
+                         & (F.col("s.first_answer_at").isNull() | (F.col("s.first_answer_at") > due)))
+            .select(F.col("qid").alias("id"), "s.asked_at", "s.first_answer_at"))

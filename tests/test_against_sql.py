@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import (accounts, accounts_sql, feed, forum, forum_sql, messages, messages_sql,
-                          streams, survey, survey_sql)
+                          streams, survey, survey_sql, timelines)
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -67,6 +67,12 @@ CASES = [
     (streams.feed_volume_by_hour, forum_sql.FEED_VOLUME_BY_HOUR),
     (streams.stream_language_counts, forum_sql.STREAM_LANGUAGE_COUNTS),
     (streams.stream_cohort_averages, survey_sql.COHORT_AVERAGES),
+    (streams.stream_overdue_questions, forum_sql.OVERDUE_QUESTIONS),
+    (timelines.posting_history, forum_sql.POSTING_HISTORY),
+    (timelines.first_answer_times, forum_sql.FIRST_ANSWER_TIMES),
+    (forum.range_partition_points, forum_sql.RANGE_PARTITION_POINTS),
+    (accounts.nest_subscriptions, accounts_sql.NEST_SUBSCRIPTIONS),
+    (accounts.town_travel_matrix, accounts_sql.TOWN_TRAVEL_MATRIX),
 ]
 
 

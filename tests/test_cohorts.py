@@ -68,13 +68,37 @@ def test_wide_sum_is_balanced(spark):
         sum(range(n)) + k * n for k in range(3)]
 
 
-def test_bad_number_fails(spark, scratch):
-    path = f"{scratch}/survey_bad.csv"
+@pytest.mark.parametrize("value", ["x", "NaN", "Inf", "12d", "1-2"])
+def test_bad_number_fails(spark, scratch, value):
+    path = f"{scratch}/survey_bad_{value}.csv"
     # A made-up survey line with a deliberately non-numeric code.
     with open(path, "w") as fh:
-        fh.write("tucaseid,telfs,tesex\nr1,1,x\n")
-    with pytest.raises(Exception):
-        read_header_csv(spark, path).collect()
+        fh.write(f"tucaseid,telfs,tesex\nr1,1,{value}\n")
+    with pytest.raises(Exception, match="not a number"):
+        read_header_csv(spark, path).select("tucaseid").collect()
+
+
+def test_dropped_respondents_are_set_aside(spark, odd):
+    from quarry.plans import survey
+    for job in (survey.respondent_summary, survey.cohort_activity_means):
+        spark.catalog.dropTempView("summary_quarantine")
+        job(spark, odd)
+        held = {r["tucaseid"]: r["null_columns"] for r in spark.table("summary_quarantine").collect()}
+        rows = spark.read.parquet(f"{odd}/activity_summary.parquet").collect()
+        assert held == {r["tucaseid"]: n for r in rows if (n := sum(v is None for v in r))}
+
+
+def test_participation(spark):
+    """Made-up people: r3 leaves out one answer, r1 is stored twice, r4 has no weight."""
+    rows = [("r1", 1, 1, 2.0, 30, 10, 5), ("r1", 1, 1, 2.0, 30, 10, 5), ("r2", 1, 7, 1.0, 0, 0, 5),
+            ("r3", 1, 1, 4.0, 10, None, 0), ("r4", 2, 3, 0.0, 20, 0, 0)]
+    survey = spark.createDataFrame(rows, "tucaseid string, tesex int, tudiaryday int, tufnwgtp double, "
+                                         "t010101 int, t010201 int, t500101 int")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in cohorts.participation(survey).collect()}
+    assert got == {("01", "male", "weekend"): (2, 1, 200 / 3, 80 / 3, 40.0),
+                   ("50", "male", "weekend"): (3, 2, 300 / 7, 15 / 7, 5.0),
+                   ("01", "female", "weekday"): (1, 1, None, None, None),
+                   ("50", "female", "weekday"): (1, 0, None, None, None)}
 
 
 def test_nulls_are_quarantined(spark, scratch):

@@ -39,3 +39,12 @@ def test_result_does_not_depend_on_partitioning(spark):
         assert _as_dict(keyed.concat_by_key(shuffled, block=2)) == EXPECTED
         assert _as_dict(keyed.aggregate_in_order(shuffled, keyed.concat_aggregator(),
                                                  block=3)) == EXPECTED
+
+
+def test_one_extreme_number_does_not_stretch_the_blocks(spark):
+    rows = spark.range(100_000).selectExpr("1L AS msg_key", "id * 3 AS seq", "'a' AS piece")
+    extreme = spark.createDataFrame([(1, 10**15, "z")], SCHEMA)
+    width = keyed.block_width(rows.union(extreme), "seq", 1_000)
+    assert 2_500 <= width <= 3_500
+    for concat in (keyed.concat_by_key, lambda df: keyed.aggregate_in_order(df, keyed.concat_aggregator())):
+        assert _as_dict(concat(rows.union(extreme))) == {1: ("a" * 100_000 + "z", 100_001)}

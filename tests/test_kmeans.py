@@ -30,12 +30,11 @@ def test_small_fit_ties_and_empty_cluster(spark):
 
 def test_exact_median(spark):
     from quarry.operators.stats import exact_median_by_key
-    vals = [1, 3, 5, 7, 8, 10, 22, 34, 44, 55]
-    rows = [(0, v) for v in vals] + [(1, v) for v in vals + [56]] + [(2, v) for v in [1, 1, 4, 9]]
-    rows += [(3, -3), (3, -4)]
+    values = {0: [12, 2, 30, 7], 1: [9, 4, 100], 2: [6], 3: [-3, -4], 4: [5, 5, 5, 8]}
+    rows = [(k, v) for k, vs in values.items() for v in vs]
     df = spark.createDataFrame(rows, "k int, v bigint")
     got = {r["k"]: r["median"] for r in exact_median_by_key(df, ["k"], "v").collect()}
-    assert got == {0: 9, 1: 10, 2: 2, 3: -3}
+    assert got == {0: 9, 1: 9, 2: 6, 3: -3, 4: 5}  # (7 + 12) / 2 and (-4 - 3) / 2 lose their half
 
 
 def _brute_kmeans(points, centroids, eta=20.0, max_iter=120):
@@ -96,6 +95,29 @@ def test_forum_clusters_cover_all_points(spark, sf001):
     assert all(r["percent"] in (0.0, 100.0) for r in rows)
 
 
+def test_written_reports(spark, sf001):
+    forum.forum_clusters(spark, sf001)
+    lines = [r["line"] for r in spark.table(forum.CLUSTERS_TABLE).orderBy("median_score", "cluster_id").collect()]
+    assert lines and all("%)" in line for line in lines)
+    for _ in range(2):  # a second run replaces the first report
+        report = [r["line"] for r in forum.cluster_report_file(spark, sf001).collect()]
+    assert [r[0] for r in spark.table(forum.REPORT_TABLE).collect()] == report
+    assert report[0] == "Resulting clusters:" and len(report[2]) == 48
+    medians = [int(line[:7]) for line in report[3:]]
+    assert medians == sorted(medians)
+    assert sum(int(line[-7:]) for line in report[3:]) == forum.count_scored(spark, sf001).first()["n"]
+
+
+def test_cost_of_45_clusters_is_that_of_the_fit(spark, sf001):
+    got = {r["k"]: r for r in forum.kmeans_cost_by_k(spark, sf001).collect()}
+    fit = forum.kmeans_fit(spark, sf001).collect()
+    centres = np.array([(r["x"], r["y"]) for r in sorted(fit)])
+    local = np.array([(r["x"], r["y"]) for r in forum.question_points(spark, sf001).collect()])
+    d = ((local[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert sorted(got) == [15, 30, 45, 60, 75]
+    assert tuple(got[45]) == (45, fit[0]["iterations"], len(set(d.argmin(axis=1))), float(d.min(axis=1).sum()))
+
+
 def test_report_line_format(spark):
     from pyspark.sql import functions as F
     from quarry.functions.report import cluster_report_line

@@ -125,3 +125,55 @@ def test_watermarked_hours_close_one_hour_after_newest(spark, sf001, scratch):
         return (t[0], -1 if t[1] is None else t[1])
     assert sorted(((r[0], r[2], r[3]) for r in got.collect()), key=key) == sorted(
         (tuple(r) for r in want.collect()), key=key)
+
+
+def test_stop_between_postings_and_ledger(spark, sf001, scratch, monkeypatch):
+    """A batch that was written but not recorded is done again after the restart, without doubled rows."""
+    import pytest
+
+    from quarry.streaming.ledger import KeyLedger
+    _, thirds = _feed_files(spark, sf001)
+    src, out = (tempfile.mkdtemp(dir=scratch) for _ in range(2))
+    _write_parts(thirds, src)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(KeyLedger, "record", stop)
+        feed_streams.ingest_post_feed(spark, src, out, files_per_batch=1)
+    got = feed_streams.ingest_post_feed(spark, src, out, files_per_batch=1).postings(spark)
+    want = parse_post_lines(distinct_records(spark.read.parquet(f"{sf001}/post_feed.parquet")))
+    assert got.count() == want.count() == got.select(*FEED_KEY).distinct().count()
+
+
+def test_late_record_is_dropped_once_its_hour_is_closed(spark, scratch):
+    """Made-up records: hour 0 closes when 03:00 has been seen, so the last one comes too late for it."""
+    import datetime as dt
+
+    def at(hour, minute, offset):
+        return (0, offset, dt.datetime(2026, 3, 1, hour, minute, tzinfo=dt.timezone.utc), f"1,{offset},,,5,Java")
+
+    src = tempfile.mkdtemp(prefix="late-", dir=scratch)
+    _write_parts([[at(0, 5, 1), at(0, 50, 2)], [at(3, 0, 3)], [at(3, 10, 4)], [at(0, 10, 5), at(6, 0, 6)]], src)
+    for i in range(4):  # the stream takes files in the order of their times
+        os.utime(f"{src}/part-{i:03d}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = feed_streams.feed_volume_watermarked(spark, src, tempfile.mkdtemp(dir=scratch), files_per_batch=1)
+    counts = {r["h"]: r["records"] for r in got.selectExpr("hour(window_start) AS h", "records").collect()}
+    assert counts == {0: 2, 3: 2}
+
+
+def test_overdue_questions_over_several_batches(spark, sf001, scratch):
+    from quarry.plans import forum_sql
+    from tests.oracle import assert_same_rows
+    _, thirds = _feed_files(spark, sf001)
+    src = tempfile.mkdtemp(prefix="feed-", dir=scratch)
+    _write_parts(thirds, src)
+    got = feed_streams.stream_overdue_questions(spark, src, tempfile.mkdtemp(dir=scratch), 1)
+    assert_same_rows(got, forum_sql.OVERDUE_QUESTIONS, sf001)
+
+
+def test_local_work_folders_are_refused_on_a_cluster():
+    from quarry.config import shared_storage
+    assert shared_storage("file:/tmp/w", "local[8]") and shared_storage("hdfs://name/w", "yarn")
+    assert not shared_storage("file:/tmp/w", "yarn") and not shared_storage("/tmp/w", "spark://host:7077")
