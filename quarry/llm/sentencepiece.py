@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -37,6 +37,29 @@ _NO_EDGE = 1 << 30
 _WORD = re.compile(rb" +[^ ]*|[^ ]+")
 
 
+def sorted_suffixes(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``text``, cut at ``width`` bytes (8 or more), in order, and where they start.
+
+    They are sorted by their first eight bytes, then those that tie by the places of the
+    suffixes that follow, which doubles the sorted length each time.
+    """
+    padded = np.concatenate((text, np.full(width, 0xFF, np.uint8)))
+    first = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(text)].copy().view(">u8").ravel().astype(np.uint64)
+    order, length = np.argsort(first), 8
+    fresh = np.diff(first[order], prepend=~first[order[:1]]) != 0  # differs from the suffix before it
+    while length < width and not fresh.all():
+        place = np.full(len(text) + length, len(text) + 1)
+        place[order] = np.cumsum(fresh)
+        tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+        start = order[tied]
+        key = place[start] << 32 | place[start + length]
+        by_key = np.argsort(key)
+        order[tied] = start[by_key]
+        fresh[tied] |= np.diff(key[by_key], prepend=-1) != 0
+        length *= 2
+    return np.lib.stride_tricks.sliding_window_view(padded, width)[order].view(f"S{width}").ravel(), order
+
+
 class Vocabulary:
     """The pieces of a SentencePiece BPE model file, best score first."""
 
@@ -72,11 +95,8 @@ class Vocabulary:
 
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All occurrences of pieces in ``text``, by position (start * 128 + length), and their ranks."""
-        width = self.longest + 1
-        padded = np.concatenate((text, np.full(width, 0xFF, np.uint8)))
-        suffixes = np.lib.stride_tricks.sliding_window_view(padded, width)[:len(text)].copy().view(f"S{width}").ravel()
-        order = np.argsort(suffixes)
-        suffixes = suffixes[order]
+        width = max(8, self.longest + 1)
+        suffixes, order = sorted_suffixes(text, width)
         first = np.searchsorted(suffixes, np.array(self.pieces, f"S{width}"), "left")
         last = np.searchsorted(suffixes, np.array([p.ljust(width, b"\xff") for p in self.pieces], f"S{width}"), "right")
         times = last - first
@@ -172,23 +192,24 @@ class Vocabulary:
                         heappush(queue, (rank, a, b))
         return kept
 
-    def encode(self, text: str, known: dict[bytes, bytes]) -> np.ndarray:
-        """The ids of a text. ``known`` holds the ids of words seen before."""
+    def _bytes(self, text: str) -> bytes:
         data = text.replace(_SPACE, " ").encode("utf-8", "replace")
-        data, ids, at = data and self.prefix + data, [], 0
+        return data and self.prefix + data
+
+    def _parts(self, text: str) -> Iterator[list[bytes]]:
+        """The words of a text, some megabytes at a time."""
+        data, at = self._bytes(text), 0
         while at < len(data):
             cut = data.find(b" ", at + PART_BYTES)
             while cut > 0 and data[cut - 1] == 32:  # not between spaces
                 cut = data.find(b" ", cut + 1)
             part = data[at:] if cut < 0 else data[at:cut]
-            words = _WORD.findall(part)
-            self.learn(words, known)
-            ids.append(np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32))
+            yield _WORD.findall(part)
             at += len(part)
-        return np.concatenate(ids) if ids else np.empty(0, np.int32)
 
-    def learn(self, words: list[bytes], known: dict[bytes, bytes]) -> None:
-        new = [w for w in dict.fromkeys(words) if w not in known]
+    def learn(self, words: Iterable[bytes], known: dict[bytes, bytes]) -> None:
+        """Add the ids of new words to ``known``."""
+        new = list(set(words).difference(known))
         if new:
             known.update(zip(new, self.encode_words(new), strict=True))
 
@@ -199,16 +220,24 @@ class Vocabulary:
             if text is None or size + len(text) > PART_BYTES:
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
-                prefix = self.prefix.decode()
-                self.learn(list(chain.from_iterable(
-                    _WORD.findall((prefix + t.replace(_SPACE, " ")).encode("utf-8", "replace"))
-                    for t in group if t and len(t) <= PART_BYTES // 4)), known)
-                yield from (self.encode(t, known) for t in group)
+                yield from self._encode_group(group, known)
                 group, size = [], 0
             if text is not None:
                 group.append(text)
                 size += len(text)
 
+    def _encode_group(self, texts: list[str], known: dict[bytes, bytes]) -> Iterator[np.ndarray]:
+        if sum(map(len, texts)) > PART_BYTES:  # a very long text, alone in its group
+            for text in texts:
+                yield np.concatenate([self._ids([words], known)[0] for words in self._parts(text)])
+        else:
+            yield from self._ids([_WORD.findall(self._bytes(t)) for t in texts], known)
+
+    def _ids(self, rows: list[list[bytes]], known: dict[bytes, bytes]) -> list[np.ndarray]:
+        """The ids of rows of words."""
+        self.learn(chain.from_iterable(rows), known)
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in rows]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no UTF-8 become the replacement character."""
         data = b"".join(map(self.texts.__getitem__, ids.tolist()))
