@@ -71,8 +71,7 @@ def documents_token_ids(spark: SparkSession, data_dir: str, model_path: str | No
 
 def _tokenised(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     vocabulary = Vocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL))
-    return (documents.select("doc_id", round_trip(vocabulary, F.col("text")).alias("tokens"))
-            .select("doc_id", F.size("tokens.token_ids").alias("n_tokens"), "tokens.token_ids", "tokens.text"))
+    return round_trip(documents, vocabulary).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

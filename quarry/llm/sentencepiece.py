@@ -18,13 +18,17 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from quarry.config import ship_by_value
+from quarry.llm.staging import text_or_empty
 
-#: Text encoded at a time, and words whose ids a task remembers.
-PART_BYTES = 2 << 20
+#: Text indexed at a time, texts given back at a time, and words whose ids a task remembers.
+PART_BYTES = 1 << 19
+BATCH_ROWS = 1_000
 REMEMBERED_WORDS = 500_000
 #: Longer words are relaxed one by one: all words of a round wait for the longest.
 LONG_WORD = 256
@@ -197,7 +201,7 @@ class Vocabulary:
         return data and self.prefix + data
 
     def _parts(self, text: str) -> Iterator[list[bytes]]:
-        """The words of a text, some megabytes at a time."""
+        """The words of a text, ``PART_BYTES`` or a little more at a time."""
         data, at = self._bytes(text), 0
         while at < len(data):
             cut = data.find(b" ", at + PART_BYTES)
@@ -214,7 +218,7 @@ class Vocabulary:
             known.update(zip(new, self.encode_words(new), strict=True))
 
     def encode_batch(self, texts: list[str], known: dict[bytes, bytes]) -> Iterator[np.ndarray]:
-        """The ids of each text; the new words of some megabytes of text are indexed together."""
+        """The ids of each text; the new words of neighbouring texts are indexed together."""
         group, size = [], 0
         for text in chain(texts, (None,)):
             if text is None or size + len(text) > PART_BYTES:
@@ -268,16 +272,24 @@ def token_text(vocabulary: Vocabulary, ids: Column) -> Column:
     return decoded(ids)
 
 
-def round_trip(vocabulary: Vocabulary, text: Column) -> Column:
-    """A struct of a text's ``token_ids`` and the ``text`` they decode to, in one pass."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ``token_ids`` of every text and the ``text`` they decode to, beside ``id_col``, in one pass.
+
+    Null and empty texts give an empty array and an empty text; repeated rows
+    give one result each. Other columns are not read.
+    """
     ship_by_value(sys.modules[__name__])
 
-    @F.pandas_udf("token_ids array<int>, text string")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
-        for texts in batches:
-            ids = list(vocabulary.encode_batch(texts.tolist(), known))
-            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object),
-                                "text": pd.Series(list(map(vocabulary.decode, ids)), dtype=object)})
-
-    return both(F.coalesce(text.cast("string"), F.lit("")))
+        for batch in batches:
+            for rows in (batch.slice(at, BATCH_ROWS) for at in range(0, batch.num_rows, BATCH_ROWS)):
+                ids = list(vocabulary.encode_batch(rows.column(1).to_pylist(), known))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                     pa.array(map(vocabulary.decode, ids), pa.string())], ["id", "token_ids", "text"])
+
+    rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    schema = StructType([rows.schema["id"], StructField("token_ids", ArrayType(IntegerType())), rows.schema["text"]])
+    return rows.mapInArrow(both, schema).withColumnRenamed("id", id_col)
