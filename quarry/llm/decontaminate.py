@@ -50,6 +50,28 @@ def _seed_rows(rows: DataFrame, keys: list[str], position: str) -> DataFrame:
             .where("seed IS NOT NULL"))
 
 
+def _densest_stretch(same: Column, min_similarity: float) -> Column:
+    """``first`` and ``stop`` of the stretch of ``same`` that has most equal words beyond ``min_similarity``.
+
+    An equal word adds to a stretch what ``min_similarity`` lacks to one, another
+    word takes ``min_similarity`` away, so the sum is positive above that share.
+    """
+    none, zero = F.lit(0), F.lit(0.0)
+    start = F.struct(none.alias("at"), none.alias("from"), zero.alias("sum"),
+                     none.alias("first"), none.alias("stop"), zero.alias("most"))
+
+    def add(done: Column, equal: Column) -> Column:
+        begin = F.when(done["sum"] > 0, done["from"]).otherwise(done["at"])
+        total = F.greatest(done["sum"], zero) + F.when(equal, 1 - min_similarity).otherwise(-min_similarity)
+        more = total > done["most"]
+        return F.struct((done["at"] + 1).alias("at"), begin.alias("from"), total.alias("sum"),
+                        F.when(more, begin).otherwise(done["first"]).alias("first"),
+                        F.when(more, done["at"] + 1).otherwise(done["stop"]).alias("stop"),
+                        F.greatest(total, done["most"]).alias("most"))
+
+    return F.aggregate(same, start, add)
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", min_similarity: float = 0.8,
                        min_words: int = MIN_WORDS, max_broadcast_seeds: int = MAX_BROADCAST_SEEDS) -> DataFrame:
@@ -60,6 +82,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     (their ratio). An overlap reaches from the first to the last seed that both
     texts share at the same distance, counts at least ``min_words`` words (or
     the whole item) and has at least ``min_similarity`` equal words in place.
+    Where too many words between those seeds differ, it is the densest stretch
+    among them, so ``min_words`` equal words in a row are always found.
 
     Texts of fewer than seven words, null and empty ones included, hold no seed
     and overlap with nothing. Rows without an id are passed over; rows that
@@ -79,15 +103,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     runs = (hits.groupBy("id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
             .agg(F.min("item_at").alias("item_word"), span.alias("words")))
     item_sizes = items.select("item_id", F.size("item_words").alias("item_size"))
-    long_runs = staged(runs.join(item_sizes.distinct(), "item_id")
-                       .where(F.col("words") >= F.least(F.lit(min_words), F.col("item_size") - max(SPANS) + min(SPANS))),
-                       "seed_runs")
+    long_enough = F.col("words") >= F.least(F.lit(min_words), F.col("item_size") - max(SPANS) + min(SPANS))
+    long_runs = staged(runs.join(item_sizes.distinct(), "item_id").where(long_enough), "seed_runs")
     found = long_runs.join(texts.withColumnRenamed("words", "doc_words"), "id").join(items, "item_id")
     start = F.col("shift") + F.col("item_word")
     same = F.zip_with(F.slice("doc_words", start + 1, F.col("words")), F.slice("item_words", F.col("item_word") + 1, F.col("words")),
-                      lambda a, b: a == b)
-    return (found.select(F.col("id").alias(id_col), "item_id", start.alias("doc_word"), "item_word", "words",
-                         F.size(F.filter(same, lambda x: x)).alias("equal_words"))
+                      lambda a, b: F.coalesce(a == b, F.lit(False)))
+    whole = F.size(F.filter("same", lambda x: x)) >= min_similarity * F.col("words")
+    stretch = F.when(whole, F.struct(F.lit(0).alias("first"), F.col("words").alias("stop"))).otherwise(
+        F.struct("densest.first", "densest.stop"))
+    return (found.withColumn("same", same).withColumn("densest", _densest_stretch(F.col("same"), min_similarity))
+            .withColumn("stretch", stretch)
+            .select(F.col("id").alias(id_col), "item_id", (start + F.col("stretch.first")).alias("doc_word"),
+                    (F.col("item_word") + F.col("stretch.first")).alias("item_word"),
+                    (F.col("stretch.stop") - F.col("stretch.first")).alias("words"), "item_size",
+                    F.size(F.filter(F.slice("same", F.col("stretch.first") + 1, F.col("stretch.stop") - F.col("stretch.first")),
+                                    lambda x: x)).alias("equal_words"))
+            .where(long_enough).drop("item_size")
             .withColumn("similarity", F.col("equal_words") / F.col("words"))
             .where(F.col("similarity") >= min_similarity).distinct())
 
