@@ -12,10 +12,10 @@ from __future__ import annotations
 import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +32,29 @@ MIN_LETTERS = 4
 PUNCTUATION = b".,;:!?\"'()[]|*#%&$"
 #: Words whose saving a task remembers.
 REMEMBERED_WORDS = 500_000
+#: Thresholds tried, spread over the savings seen in the labelled texts.
+THRESHOLDS = 12
 #: A toxic word (or beginning of words) follows at least this share as many different words as there are
 #: toxic texts, and fifty times the share in ordinary ones. Copies of one text add nothing.
 WORD_SHARE, WORD_RATIO = 0.02, 50
 
 
-#: Stands before every word of a dictionary. Windows end words with other bytes, so the
-#: end of a long word in the dictionary is no match for a short word.
-START, END = b"\1\1", b"\0\0"
+#: Follows the last word of a dictionary, whose last bytes zstandard does not search.
+PADDING = bytes(16)
 
 
-def _chained(word: bytes) -> bytes:
-    """Each byte of a word mixed with all before it: words match only as far as they begin alike."""
-    return bytes(accumulate(word, lambda before, letter: before * 31 + letter & 255))
+def _window(letters: bytes) -> bytes:
+    """Eight bytes for each beginning of a word, up to the word with its end.
+
+    Words match only as far as they begin alike, and the bytes that a match saves
+    always outweigh what zstandard needs to write it down.
+    """
+    ended = letters + b"\0"
+    return b"".join([xxhash.xxh3_64_digest(ended[:n]) for n in range(1, len(ended) + 1)])
 
 
-def _window(letters: bytes) -> bytes:
-    """A word between marks, four times: zstandard then always compresses it, and the
-    two dictionaries differ only in whether the first copy has to be written out."""
-    return (START + _chained(letters) + END) * 4
+def _dictionary(words: list[bytes]) -> bytes:
+    return b"".join(_window(w[:WORD_BYTES]) for w in words) + PADDING
 
 
 def _plain(text: str) -> bytes:
@@ -104,7 +108,7 @@ class CompressionModel:
         def compressor(content: bytes):
             held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             options = zstandard.ZstdCompressionParameters(
-                compression_level=1, window_log=17, hash_log=14, chain_log=14, min_match=6,
+                compression_level=1, window_log=22, hash_log=17, chain_log=14, min_match=6,
                 strategy=zstandard.STRATEGY_FAST, target_length=1, write_content_size=False, write_checksum=False)
             return zstandard.ZstdCompressor(dict_data=held, compression_params=options).compress
 
@@ -117,8 +121,8 @@ class CompressionModel:
                 known.clear()
             for word in set(words).difference(known):
                 letters = word.strip(PUNCTUATION)[:WORD_BYTES]
-                shorter = len(ordinary(_window(letters))) - len(toxic(_window(letters)))
-                known[word] = shorter / max(MIN_LETTERS, len(letters))
+                window = _window(letters)
+                known[word] = (len(ordinary(window)) - len(toxic(window))) / max(8 * (MIN_LETTERS + 1), len(window))
             return np.fromiter(map(known.__getitem__, words), float, len(words))
 
         return saved
@@ -159,11 +163,15 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     words = toxic_words(by_label[1], by_label[0])
     usual = Counter(w for t in by_label[0] for w in set(t.split()))
     common = [w for w, _ in usual.most_common(USUAL_WORDS)]
-    model = CompressionModel(*(b"".join(START + _chained(w) for w in chosen) for chosen in (common, words)))
+    model = CompressionModel(_dictionary(common), _dictionary(words))
     savings = model.savings()
     saved = [savings(r.text) for r in rows]
+    # No threshold lies above what a word of the toxic dictionary saves, so each of them counts.
+    own = savings(b" ".join(words).decode("utf-8", "replace"))
+    seen = np.unique(np.concatenate([*saved, own]))
+    seen = seen[(seen > 0) & (seen <= own.min(initial=1.0))]
     best = (np.inf, model)
-    for least in (0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0):
+    for least in np.unique(np.quantile(seen, np.linspace(0, 1, THRESHOLDS), method="nearest")).tolist() if len(seen) else [1.0]:
         trial = CompressionModel(model.ordinary, model.toxic, least)
         slope, offset, loss = _logistic(np.array([trial.evidence(s) for s in saved]), y) if rows else (0.0, 0.0, 0.0)
         if loss < best[0]:
