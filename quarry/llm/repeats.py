@@ -3,10 +3,13 @@
 Only stretches that may repeat are sorted. Every window of 200 bytes has an
 anchor, the 100-byte string in it with the smallest hash; equal windows have
 equal anchors, so a window whose anchor is unique is unique itself. Stretches
-with repeated anchors are cut into suffixes of some hundred windows each. Tasks
-sort them into runs and send them front-coded: each suffix without the prefix it
+with repeated anchors are cut into suffixes of some hundred windows each. Equal
+suffixes are counted by their digest, and one copy of each goes on. Tasks sort
+these into runs and send them front-coded: each suffix without the prefix it
 shares with the one before. A loser tree merges the runs of a partition; it keeps
-the known common prefixes and only ever compares the bytes behind them.
+the known common prefixes and only ever compares the bytes behind them. Where very
+many different suffixes share an anchor, as around a passage that many texts
+hold, their windows are counted one by one, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from quarry.llm.staging import staged, text_or_empty
 #: Bytes of a repeated string, and of the anchors inside it.
 LENGTH, ANCHOR = 200, 100
 PART_BYTES = 1 << 20
+#: Different strings with one anchor that a single task compares; windows of more are counted by Spark.
+MAX_STRINGS = 2_000
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = {"base": _BASE, "inverse": pow(_BASE, -1, 1 << 64)}
 
@@ -180,46 +185,85 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
                     "texts_with_repeats")
     partitions = 4 * shuffle_partitions(texts.sparkSession)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                rows = [(xxhash.xxh3_128_digest(s), int.from_bytes(s[:8], "big", signed=True), key, start, len(s) - 8)
+                        for s, start in suffixes(text, np.array(known, np.int64).view(np.uint64))]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
+                        pa.binary(), pa.int64(), pa.binary(), pa.int64(), pa.int32()), strict=True)],
+                        ["string", "anchor", "key", "start", "size"])
+
+    places = staged(texts.join(wanted, "key").select("key", "text", "anchors")
+                    .mapInArrow(place, "string binary, anchor long, key binary, start long, size int"), "suffix_places")
+    distinct = staged(places.groupBy("string", "anchor", "size").agg(
+        F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("times")), "distinct_suffixes")
+    crowded = staged(distinct.groupBy("anchor").count().where(F.col("count") > MAX_STRINGS).select("anchor"), "crowded_anchors")
+
+    def copies(chosen: DataFrame) -> DataFrame:
+        """The text of every string's first place, with what to cut out of it."""
+        cuts = chosen.groupBy("first.key").agg(F.collect_list(F.struct("string", "anchor", "first.start", "size", "times")).alias("cuts"))
+        return texts.join(cuts, "key").select("text", "cuts")
+
+    def cut(batch: pa.RecordBatch) -> set[tuple[bytes, bytes, int]]:
+        """Strings led by their anchor, their digests and how often they occur; repeated rows give them once."""
+        return {(c["anchor"].to_bytes(8, "big", signed=True) + text[c["start"]:c["start"] + c["size"]], c["string"], c["times"])
+                for text, cuts in zip(*(c.to_pylist() for c in batch.columns), strict=True) for c in cuts}
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = defaultdict(list)
-            for key, text, known in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for string, start in suffixes(text, np.array(known, np.int64).view(np.uint64)):
-                    runs[int.from_bytes(string[4:8], "big") % partitions].append((string, key, start))
+            for row in cut(batch):
+                runs[int.from_bytes(row[0][4:8], "big") % partitions].append(row)
             for part, run in runs.items():
                 run.sort()
                 shared, rests = front_coded([s for s, _, _ in run])
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([part], pa.int32()), "shared": pa.array([shared], pa.list_(pa.int32())),
-                    "rests": pa.array([rests], pa.list_(pa.binary())), "keys": pa.array([[k for _, k, _ in run]], pa.list_(pa.binary())),
-                    "starts": pa.array([[s for _, _, s in run]], pa.list_(pa.int64()))})
+                    "rests": pa.array([rests], pa.list_(pa.binary())), "strings": pa.array([[d for _, d, _ in run]], pa.list_(pa.binary())),
+                    "times": pa.array([[n for _, _, n in run]], pa.list_(pa.int64()))})
 
     def merge(runs: pd.DataFrame) -> pd.DataFrame:
-        out, group, places, used = [], [], [], [0] * len(runs)
+        out, group, digests, used = [], [], [], [0] * len(runs)
 
         def finish() -> None:
-            out.extend((key, start + first, start + last + LENGTH) for number, first, last in repeated_windows(group)
-                       for key, start in places[number])
+            out.extend((digests[number], first, last) for number, first, last in repeated_windows(group))
             group.clear()
-            places.clear()
+            digests.clear()
 
         for string, shared, run in merged([(s.tolist(), list(r)) for s, r in zip(runs["shared"], runs["rests"], strict=True)]):
             if shared < 8:
                 finish()
-            place = (runs["keys"].iat[run][used[run]], int(runs["starts"].iat[run][used[run]]))
+            group.append((string, int(runs["times"].iat[run][used[run]]), len(group)))
+            digests.append(runs["strings"].iat[run][used[run]])
             used[run] += 1
-            if group and shared == len(string) == len(group[-1][0]):
-                group[-1] = (string, group[-1][1] + 1, group[-1][2])
-                places[-1].append(place)
-            else:
-                group.append((string, 1, len(places)))
-                places.append([place])
         finish()
-        return pd.DataFrame(out, columns=["key", "start", "stop"])
+        return pd.DataFrame(out, columns=["string", "first", "last"])
+
+    stretches = (copies(distinct.join(crowded, "anchor", "left_anti"))
+                 .mapInArrow(sort, "part int, shared array<int>, rests array<binary>, strings array<binary>, times array<long>")
+                 .groupBy("part").applyInPandas(merge, "string binary, first int, last int"))
 
-    runs = (texts.join(wanted, "key").select("key", "text", "anchors")
-            .mapInArrow(sort, "part int, shared array<int>, rests array<binary>, keys array<binary>, starts array<long>"))
-    return runs.groupBy("part").applyInPandas(merge, "key binary, start long, stop long")
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for string, digest, times in cut(batch):
+                own = [xxhash.xxh3_128_digest(string[i:i + LENGTH]) for i in range(8, len(string) - LENGTH + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), pa.array([digest] * len(own), pa.binary()),
+                                                  pa.array(np.arange(len(own), dtype=np.int32)),
+                                                  pa.array(np.full(len(own), times, np.int64))], ["window", "string", "at", "times"])
+
+    if not crowded.isEmpty():
+        windows = staged(copies(distinct.join(crowded, "anchor", "left_semi"))
+                         .mapInArrow(split, "window binary, string binary, at int, times long"), "crowded_windows")
+        often = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
+        stretches = stretches.unionByName(
+            windows.join(often, "window").groupBy("string").agg(F.array_sort(F.collect_set("at")).alias("ats"))
+            .select("string", F.inline(F.arrays_zip(
+                F.filter("ats", lambda i: ~F.array_contains("ats", i - 1)).alias("first"),
+                F.filter("ats", lambda i: ~F.array_contains("ats", i + 1)).alias("last")))).toDF("string", "first", "last"))
+    return (places.join(staged(stretches, "repeated_windows"), "string")
+            .select("key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("stop")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
