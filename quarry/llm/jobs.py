@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm import pii, quality, secrets, toxicity
 from quarry.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from quarry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from quarry.llm.line_rules import apply_line_rules
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sentencepiece import Vocabulary, round_trip
 from quarry.llm.sharding import kd_shards
@@ -132,3 +133,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without passages of 200 bytes that occur elsewhere, and its hash."""
     kept = remove_repeats(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counts of every document, and whether it stays after cleaning line by line."""
+    return apply_line_rules(_table(spark, data_dir, "documents")).drop("cleaned")
