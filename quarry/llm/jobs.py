@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm import pii, quality, secrets, toxicity
 from quarry.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from quarry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from quarry.llm.lexical import rank_documents
 from quarry.llm.line_rules import apply_line_rules
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sentencepiece import Vocabulary, round_trip
@@ -138,3 +139,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts of every document, and whether it stays after cleaning line by line."""
     return apply_line_rules(_table(spark, data_dir, "documents")).drop("cleaned")
+
+
+def benchmark_ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's terms."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
