@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm import pii, quality, secrets, toxicity
 from quarry.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from quarry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from quarry.llm.hard_negatives import hard_negatives
 from quarry.llm.lexical import rank_documents
 from quarry.llm.line_rules import apply_line_rules
 from quarry.llm.repeats import remove_repeats
@@ -144,3 +145,10 @@ def documents_line_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark item's terms."""
     return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels is shifted, as noisy labels would be."""
+    rows = _table(spark, data_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
