@@ -3,13 +3,16 @@
 Two first-order models give the probability of a character after another: one
 for random strings, trained on the secrets that the fixed patterns find, and one
 for ordinary identifiers, trained on the other long words. A string whose mean
-log-likelihood ratio favours the random model is reported as well.
+log-likelihood ratio favours the random model is reported as well. Both models
+count the character pairs of all texts.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,32 +27,58 @@ BASE = {
 }
 RANDOM = "random"
 LONG_STRING = r"[A-Za-z0-9+/_=-]{16,}"
-#: Documents that the models are trained on, about; picked by a hash of their text.
-TRAINING_DOCUMENTS = 20_000
 #: Mean log-likelihood ratio per character pair from which a string counts as random.
 MIN_RATIO = 0.5
+#: Values in a row that one running total copies; it bounds the work per value.
+BLOCK = 256
 _CODES = 128
 _SPAN = "array<struct<start:int,end:int,secret:string>>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` (sum or maximum, from zero) over all values before each one.
+
+    Totals run within blocks and then over the blocks, because an array that
+    grows value by value is copied each time.
+    """
+    def within(block: Column) -> Column:
+        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(block, start, lambda done, x: F.struct(
+            combine(done["total"], x).alias("total"), F.concat(done["before"], F.array(done["total"])).alias("before")))
+
+    def over_blocks(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, within(F.transform(blocks, lambda b: b["total"]))["before"],
+                                    lambda block, before: F.transform(block["before"], lambda x: combine(x, before))))
+
+    def in_blocks(known: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(BLOCK))
+        return _let(F.transform(starts, lambda i: within(F.slice(known, i, F.lit(BLOCK)))), over_blocks)
+
+    return _let(values, in_blocks)
+
+
 def _matches(text: Column, pattern: str, group: int) -> Column:
     """Start, end (code points, end exclusive) and secret of every match, leftmost first.
 
     The text between the matches gives their places: each start is the length
     of all gaps and matches before it.
     """
-    whole, secrets, gaps = (F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                            F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.split(text, pattern, -1))
-    found = F.arrays_zip(whole.alias("whole"), secrets.alias("secret"), gaps.alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-
-    def add(done: Column, m: Column) -> Column:
-        begin = done["at"] + F.length(m["gap"])
-        end = begin + F.length(m["whole"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(
-            begin.alias("start"), end.alias("end"), m["secret"].alias("secret")))).alias("spans"))
-
-    spans = F.aggregate(F.filter(found, lambda m: m["whole"].isNotNull()), start, add)["spans"]
+    whole, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    secrets = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
+    found = F.transform(F.arrays_zip(whole.alias("whole"), secrets.alias("secret"), gaps.alias("gap")), lambda m: F.struct(
+        F.length(m["gap"]).alias("gap"), F.length(m["whole"]).alias("size"), m["secret"].alias("secret")))
+
+    def placed(matches: Column) -> Column:
+        before = _running(F.transform(matches, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+        return F.zip_with(matches, before, lambda m, at: F.struct(
+            (at + m["gap"]).alias("start"), (at + m["gap"] + m["size"]).alias("end"), m["secret"].alias("secret")))
+
+    spans = _let(F.filter(found, lambda m: m["size"].isNotNull()), placed)
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
 
 
@@ -57,14 +86,40 @@ def _at_least(spans: Column, length: int) -> Column:
     return F.filter(spans, lambda m: F.length(m["secret"]) >= length)
 
 
-def _with_spans(rows: DataFrame) -> DataFrame:
-    """``rows`` with a column of spans per base kind, and ``strings``: long strings that none of them touches."""
-    for kind, (pattern, group, least) in BASE.items():
-        rows = rows.withColumn(kind, _at_least(_matches(F.col("text"), pattern, group), least))
-    base = F.concat(*BASE)
-    return rows.withColumn("strings", F.filter(
-        _matches(F.col("text"), LONG_STRING, 0),
-        lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+def _untouched(strings: Column, base: Column) -> Column:
+    """The ``strings`` that no span of ``base`` overlaps.
+
+    In order of their starts, a string is free if all base spans before it have
+    ended and the next span begins behind it.
+    """
+    def marked(spans: Column, is_base: bool) -> Column:
+        return F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(not is_base).alias("string"),
+                                                     m["end"].alias("end"), m["secret"].alias("secret")))
+
+    def free(spans: Column) -> Column:
+        ended = _running(F.transform(spans, lambda m: F.when(m["string"], 0).otherwise(m["end"])), F.greatest)
+        both = F.transform(F.arrays_zip(spans.alias("span"), ended.alias("ended")), lambda m, i: F.struct(
+            m["span"].alias("span"), (m["span"]["string"] & (m["ended"] <= m["span"]["start"]) & F.coalesce(
+                F.get(spans, i + 1)["start"] >= m["span"]["end"], F.lit(True))).alias("free")))
+        return F.transform(F.filter(both, lambda m: m["free"]), lambda m: F.struct(
+            m["span"]["start"].alias("start"), m["span"]["end"].alias("end"), m["span"]["secret"].alias("secret")))
+
+    ordered = F.array_sort(F.concat(marked(strings, False), marked(base, True)))
+    return F.when((F.size(strings) == 0) | (F.size(base) == 0), strings).otherwise(_let(ordered, free))
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """``id``, a column of spans per base kind, and ``strings``: long strings that none of them touches."""
+    found = rows.select("id", *[_at_least(_matches(F.col("text"), pattern, group), least).alias(kind)
+                                for kind, (pattern, group, least) in BASE.items()],
+                        _matches(F.col("text"), LONG_STRING, 0).alias("strings"))
+    return found.withColumn("strings", _untouched(F.col("strings"), F.concat(*BASE)))
+
+
+def _pairs(string: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` applied to all neighbouring characters of a string."""
+    return _let(F.split(string, ""), lambda c: F.zip_with(
+        F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), use))
 
 
 def random_string_ratios(rows: DataFrame) -> list[float]:
@@ -76,44 +131,50 @@ def random_string_ratios(rows: DataFrame) -> list[float]:
     labelled = rows.select(F.explode(F.concat(
         F.transform(F.concat(*BASE), lambda m: F.struct(m["secret"].alias("string"), F.lit(1).alias("label"))),
         F.transform("strings", lambda m: F.struct(m["secret"].alias("string"), F.lit(0).alias("label"))))).alias("s")).select("s.*")
-    pairs = labelled.where("length(string) > 1").select("label", F.explode(F.expr(
-        "transform(sequence(1, length(string) - 1), i -> substring(string, i, 2))")).alias("pair"))
+    pairs = labelled.where("length(string) > 1").select("label", F.explode(_pairs(F.col("string"), lambda a, b: F.concat(a, b))).alias("pair"))
     counts = {(r.label, r.pair): r["count"] for r in pairs.groupBy("label", "pair").count().collect()}
-    totals = defaultdict(int)
-    for (label, pair), n in counts.items():
-        totals[label, pair[0]] += n
     ratios = [0.0] * _CODES**2
     if {label for label, _ in counts} == {0, 1}:
-        characters = {c for _, pair in counts for c in pair}
-        for a in characters:
-            for b in characters:
-                p = [(counts.get((k, a + b), 0) + 0.5) / (totals[k, a] + 0.5 * len(characters)) for k in (0, 1)]
-                ratios[ord(a) * _CODES + ord(b)] = round(math.log(p[1] / p[0]), 3)
+        characters = sorted({c for _, pair in counts for c in pair})
+        models = [_transitions({pair: n for (k, pair), n in counts.items() if k == label}, characters) for label in (0, 1)]
+        for a, b in product(characters, repeat=2):
+            ratios[ord(a) * _CODES + ord(b)] = round(math.log(models[1][a + b] / models[0][a + b]), 3)
     return ratios
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 training_documents: int = TRAINING_DOCUMENTS, min_ratio: float = MIN_RATIO) -> DataFrame:
+def _transitions(counts: dict[str, int], characters: list[str]) -> dict[str, float]:
+    """The probability of each pair's second character after its first.
+
+    Where the first one is rarer than usual, the second's own frequency weighs
+    in. A few secrets among the ordinary strings thus don't make their rare
+    characters look ordinary.
+    """
+    first, second = defaultdict(int), defaultdict(int)
+    for pair, n in counts.items():
+        first[pair[0]] += n
+        second[pair[1]] += n
+    total = sum(counts.values())
+    usual = total / len(characters)
+    alone = {c: (second[c] + 0.5) / (total + 0.5 * len(characters)) for c in characters}
+    return {a + b: (counts.get(a + b, 0) + usual * alone[b]) / (first[a] + usual) for a, b in product(characters, repeat=2)}
+
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
     """The secrets of every text: ``id_col`` and an array of spans (start, end, secret) per kind.
 
     Kinds are ``assign``, ``access``, ``hex`` and ``random``; places are code
     points, the end exclusive. Null and empty texts give empty arrays, repeated
-    rows one result each. Other columns are not read.
+    rows one result each, an empty table an empty result. Other columns are not
+    read. The work grows in proportion to a text's length.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-    share = min(1.0, training_documents / max(1, docs.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    ratios = random_string_ratios(staged(_with_spans(sample).drop("text"), "secret_samples"))
-    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
+    rows = staged(_spans(docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))), "secret_spans")
+    table = F.split(F.lit(",".join(map(str, random_string_ratios(rows)))), ",").cast("array<double>")
 
     def ratio(string: Column) -> Column:
-        pairs = F.sequence(F.lit(1), F.length(string) - 1)
-        total = F.aggregate(pairs, F.lit(0.0), lambda done, i: done + F.get(
-            table, F.ascii(F.substring(string, i, F.lit(1))) * _CODES + F.ascii(F.substring(string, i + 1, F.lit(1)))))
-        return total / (F.length(string) - 1)
+        ratios = _pairs(string, lambda a, b: F.get(table, F.ascii(a) * _CODES + F.ascii(b)))
+        return F.aggregate(ratios, F.lit(0.0), lambda total, x: total + x) / (F.length(string) - 1)
 
-    return _with_spans(rows).select(
-        F.col("id").alias(id_col), *BASE, F.filter("strings", lambda s: ratio(s["secret"]) >= min_ratio).alias(RANDOM))
+    return rows.select(F.col("id").alias(id_col), *BASE, F.filter("strings", lambda s: ratio(s["secret"]) >= min_ratio).alias(RANDOM))
 
 
 def span_list(kinds: list[str]) -> Column:
