@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.arrays import let, running
 from quarry.llm.staging import staged, text_or_empty
 
 #: Word offsets that each mask looks at. Each leaves out one in five places, so even
@@ -50,26 +51,28 @@ def _seed_rows(rows: DataFrame, keys: list[str], position: str) -> DataFrame:
             .where("seed IS NOT NULL"))
 
 
-def _densest_stretch(same: Column, min_similarity: float) -> Column:
-    """``first`` and ``stop`` of the stretch of ``same`` that has most equal words beyond ``min_similarity``.
+def _densest_stretch(same: Column, least_words: Column, min_percent: int) -> Column:
+    """``first`` and ``stop`` of the stretch of ``same`` that has most equal words beyond ``min_percent``.
 
-    An equal word adds to a stretch what ``min_similarity`` lacks to one, another
-    word takes ``min_similarity`` away, so the sum is positive above that share.
+    It has ``least_words`` or more, and may take in words that differ to get
+    there. An equal word adds to a stretch what ``min_percent`` lacks to 100,
+    another word takes ``min_percent`` away. Null if every stretch has too few
+    equal words.
     """
-    none, zero = F.lit(0), F.lit(0.0)
-    start = F.struct(none.alias("at"), none.alias("from"), zero.alias("sum"),
-                     none.alias("first"), none.alias("stop"), zero.alias("most"))
+    def best(sums: Column) -> Column:
+        """From the sums before each place: the largest rise between two places ``least_words`` apart or more."""
+        def rise(lowest: Column) -> Column:
+            stops = F.filter(F.sequence(F.lit(0), F.size(same)), lambda i: i >= least_words)
+            highest = F.array_max(F.transform(stops, lambda i: F.struct(
+                (F.get(sums, i) - F.get(lowest, i - least_words + 1)).alias("rise"), (-i).alias("stop"))))
+            return let(highest, lambda h: F.when(h["rise"] >= 0, F.struct(
+                (F.array_position(sums, F.get(lowest, -h["stop"] - least_words + 1)) - 1).cast("int").alias("first"),
+                (-h["stop"]).alias("stop"))))
 
-    def add(done: Column, equal: Column) -> Column:
-        begin = F.when(done["sum"] > 0, done["from"]).otherwise(done["at"])
-        total = F.greatest(done["sum"], zero) + F.when(equal, 1 - min_similarity).otherwise(-min_similarity)
-        more = total > done["most"]
-        return F.struct((done["at"] + 1).alias("at"), begin.alias("from"), total.alias("sum"),
-                        F.when(more, begin).otherwise(done["first"]).alias("first"),
-                        F.when(more, done["at"] + 1).otherwise(done["stop"]).alias("stop"),
-                        F.greatest(total, done["most"]).alias("most"))
+        return let(running(sums, F.least), rise)
 
-    return F.aggregate(same, start, add)
+    weights = F.concat(F.transform(same, lambda x: F.when(x, 100 - min_percent).otherwise(-min_percent)), F.array(F.lit(0)))
+    return let(running(weights, lambda a, b: a + b), best)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -79,11 +82,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Columns: ``id_col``, ``item_id``, ``doc_word`` and ``item_word`` (where the
     overlap starts, from 0), ``words``, ``equal_words`` and ``similarity``
-    (their ratio). An overlap reaches from the first to the last seed that both
-    texts share at the same distance, counts at least ``min_words`` words (or
-    the whole item) and has at least ``min_similarity`` equal words in place.
-    Where too many words between those seeds differ, it is the densest stretch
-    among them, so ``min_words`` equal words in a row are always found.
+    (their ratio). Where both texts share a seed, they are compared word by word
+    to both sides. The overlap is the stretch with the most equal words beyond
+    ``min_similarity``, and counts at least ``min_words`` words (or the whole item).
 
     Texts of fewer than seven words, null and empty ones included, hold no seed
     and overlap with nothing. Rows without an id are passed over; rows that
@@ -99,29 +100,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     parts = max(1, math.ceil(seeds.count() / max_broadcast_seeds))
     hits = reduce(DataFrame.unionByName, [
         at.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(parts)) == part)), "seed") for part in range(parts)])
-    span = F.max("item_at") - F.min("item_at") + min(SPANS)
-    runs = (hits.groupBy("id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-            .agg(F.min("item_at").alias("item_word"), span.alias("words")))
-    item_sizes = items.select("item_id", F.size("item_words").alias("item_size"))
-    long_enough = F.col("words") >= F.least(F.lit(min_words), F.col("item_size") - max(SPANS) + min(SPANS))
-    long_runs = staged(runs.join(item_sizes.distinct(), "item_id").where(long_enough), "seed_runs")
-    found = long_runs.join(texts.withColumnRenamed("words", "doc_words"), "id").join(items, "item_id")
-    start = F.col("shift") + F.col("item_word")
-    same = F.zip_with(F.slice("doc_words", start + 1, F.col("words")), F.slice("item_words", F.col("item_word") + 1, F.col("words")),
-                      lambda a, b: F.coalesce(a == b, F.lit(False)))
-    whole = F.size(F.filter("same", lambda x: x)) >= min_similarity * F.col("words")
-    stretch = F.when(whole, F.struct(F.lit(0).alias("first"), F.col("words").alias("stop"))).otherwise(
-        F.struct("densest.first", "densest.stop"))
-    return (found.withColumn("same", same).withColumn("densest", _densest_stretch(F.col("same"), min_similarity))
-            .withColumn("stretch", stretch)
-            .select(F.col("id").alias(id_col), "item_id", (start + F.col("stretch.first")).alias("doc_word"),
-                    (F.col("item_word") + F.col("stretch.first")).alias("item_word"),
-                    (F.col("stretch.stop") - F.col("stretch.first")).alias("words"), "item_size",
+    runs = staged(hits.select("id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct(), "seed_runs")
+    found = runs.join(texts.withColumnRenamed("words", "doc_words"), "id").join(items, "item_id")
+    doc_from, item_from = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
+    length = F.least(F.size("doc_words") - doc_from, F.size("item_words") - item_from)
+    same = F.zip_with(F.slice("doc_words", doc_from + 1, length), F.slice("item_words", item_from + 1, length), lambda a, b: a == b)
+    least_words = F.least(F.lit(min_words), F.size("item_words"))
+    return (found.select("id", "item_id", doc_from.alias("doc_from"), item_from.alias("item_from"), same.alias("same"),
+                         least_words.alias("least_words"))
+            .withColumn("stretch", _densest_stretch(F.col("same"), F.col("least_words"), round(100 * min_similarity)))
+            .where("stretch IS NOT NULL")
+            .select(F.col("id").alias(id_col), "item_id", (F.col("doc_from") + F.col("stretch.first")).alias("doc_word"),
+                    (F.col("item_from") + F.col("stretch.first")).alias("item_word"),
+                    (F.col("stretch.stop") - F.col("stretch.first")).alias("words"),
                     F.size(F.filter(F.slice("same", F.col("stretch.first") + 1, F.col("stretch.stop") - F.col("stretch.first")),
                                     lambda x: x)).alias("equal_words"))
-            .where(long_enough).drop("item_size")
-            .withColumn("similarity", F.col("equal_words") / F.col("words"))
-            .where(F.col("similarity") >= min_similarity).distinct())
+            .withColumn("similarity", F.col("equal_words") / F.col("words")).distinct())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -17,6 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.arrays import let, running
 from quarry.llm.staging import staged, text_or_empty
 
 #: Kinds by name: pattern, the group that holds the secret, and its least length.
@@ -29,39 +30,10 @@ RANDOM = "random"
 LONG_STRING = r"[A-Za-z0-9+/_=-]{16,}"
 #: Mean log-likelihood ratio per character pair from which a string counts as random.
 MIN_RATIO = 0.5
-#: Values in a row that one running total copies; it bounds the work per value.
-BLOCK = 256
 _CODES = 128
 _SPAN = "array<struct<start:int,end:int,secret:string>>"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine`` (sum or maximum, from zero) over all values before each one.
-
-    Totals run within blocks and then over the blocks, because an array that
-    grows value by value is copied each time.
-    """
-    def within(block: Column) -> Column:
-        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
-        return F.aggregate(block, start, lambda done, x: F.struct(
-            combine(done["total"], x).alias("total"), F.concat(done["before"], F.array(done["total"])).alias("before")))
-
-    def over_blocks(blocks: Column) -> Column:
-        return F.flatten(F.zip_with(blocks, within(F.transform(blocks, lambda b: b["total"]))["before"],
-                                    lambda block, before: F.transform(block["before"], lambda x: combine(x, before))))
-
-    def in_blocks(known: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(BLOCK))
-        return _let(F.transform(starts, lambda i: within(F.slice(known, i, F.lit(BLOCK)))), over_blocks)
-
-    return _let(values, in_blocks)
-
-
 def _matches(text: Column, pattern: str, group: int) -> Column:
     """Start, end (code points, end exclusive) and secret of every match, leftmost first.
 
@@ -74,11 +46,11 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         F.length(m["gap"]).alias("gap"), F.length(m["whole"]).alias("size"), m["secret"].alias("secret")))
 
     def placed(matches: Column) -> Column:
-        before = _running(F.transform(matches, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
+        before = running(F.transform(matches, lambda m: m["gap"] + m["size"]), lambda a, b: a + b)
         return F.zip_with(matches, before, lambda m, at: F.struct(
             (at + m["gap"]).alias("start"), (at + m["gap"] + m["size"]).alias("end"), m["secret"].alias("secret")))
 
-    spans = _let(F.filter(found, lambda m: m["size"].isNotNull()), placed)
+    spans = let(F.filter(found, lambda m: m["size"].isNotNull()), placed)
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
 
 
@@ -97,7 +69,7 @@ def _untouched(strings: Column, base: Column) -> Column:
                                                      m["end"].alias("end"), m["secret"].alias("secret")))
 
     def free(spans: Column) -> Column:
-        ended = _running(F.transform(spans, lambda m: F.when(m["string"], 0).otherwise(m["end"])), F.greatest)
+        ended = running(F.transform(spans, lambda m: F.when(m["string"], 0).otherwise(m["end"])), F.greatest)
         both = F.transform(F.arrays_zip(spans.alias("span"), ended.alias("ended")), lambda m, i: F.struct(
             m["span"].alias("span"), (m["span"]["string"] & (m["ended"] <= m["span"]["start"]) & F.coalesce(
                 F.get(spans, i + 1)["start"] >= m["span"]["end"], F.lit(True))).alias("free")))
@@ -105,7 +77,7 @@ def _untouched(strings: Column, base: Column) -> Column:
             m["span"]["start"].alias("start"), m["span"]["end"].alias("end"), m["span"]["secret"].alias("secret")))
 
     ordered = F.array_sort(F.concat(marked(strings, False), marked(base, True)))
-    return F.when((F.size(strings) == 0) | (F.size(base) == 0), strings).otherwise(_let(ordered, free))
+    return F.when((F.size(strings) == 0) | (F.size(base) == 0), strings).otherwise(let(ordered, free))
 
 
 def _spans(rows: DataFrame) -> DataFrame:
@@ -118,7 +90,7 @@ def _spans(rows: DataFrame) -> DataFrame:
 
 def _pairs(string: Column, use: Callable[[Column, Column], Column]) -> Column:
     """``use`` applied to all neighbouring characters of a string."""
-    return _let(F.split(string, ""), lambda c: F.zip_with(
+    return let(F.split(string, ""), lambda c: F.zip_with(
         F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1), use))
 
 
