@@ -154,6 +154,22 @@ def cohort_averages(summary: DataFrame, scale: int = 1) -> DataFrame:
     return means.select(*COHORT_KEYS, *[round_half_up(F.col(g), scale).alias(g) for g in GROUPS])
 
 
+def cohort_subtotals(summary: DataFrame, scale: int = 1) -> DataFrame:
+    """Mean hours per cohort and per subtotal, where ``all`` stands for every label of a key.
+
+    People are added up per cohort first, so the subtotals are built from a dozen
+    rows and still are exact means over people.
+    """
+    minutes = [F.sum(F.round(F.col(g) * 60.0, 6)).alias(g) for g in GROUPS]
+    per_cohort = summary.groupBy(*COHORT_KEYS).agg(F.count("*").alias("respondents"), *minutes)
+    totals = per_cohort.cube(*COHORT_KEYS).agg(
+        F.sum("respondents").alias("respondents"), *[F.sum(g).alias(g) for g in GROUPS],
+        *[F.grouping(k).alias(f"all_{k}") for k in COHORT_KEYS])
+    return totals.select(
+        *[F.when(F.col(f"all_{k}") == 1, "all").otherwise(F.col(k)).alias(k) for k in COHORT_KEYS], "respondents",
+        *[round_half_up(F.col(g) / (F.col("respondents") * 60.0), scale).alias(g) for g in GROUPS])
+
+
 # The cohort means as SQL over a named view of respondent rows ({view}); exact
 # as above, unrounded.
 COHORT_MEANS_SQL = """

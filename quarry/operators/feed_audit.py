@@ -94,3 +94,16 @@ def republished_posts(postings: DataFrame) -> DataFrame:
     return (per_variant.groupBy("posting_type", "id")
             .agg(F.sum("__lines").alias("lines"), F.count(F.lit(1)).alias("variants"))
             .where(F.col("lines") > 1))
+
+
+def delivery_difference(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records whose number of copies differs between two deliveries of the same columns.
+
+    Returns the columns with ``copies_first`` and ``copies_second`` (0 where a
+    record is absent). Values compare exactly, and nulls equal each other. Both
+    deliveries are counted in one aggregation, so copies are added up before the shuffle.
+    """
+    both = first.withColumn("__second", F.lit(False)).unionByName(second.withColumn("__second", F.lit(True)))
+    counted = both.groupBy(*[F.col(f"`{c}`") for c in first.columns]).agg(
+        F.count_if(~F.col("__second")).alias("copies_first"), F.count_if(F.col("__second")).alias("copies_second"))
+    return counted.where(F.col("copies_first") != F.col("copies_second"))

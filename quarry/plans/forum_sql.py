@@ -399,7 +399,7 @@ SELECT CAST(l.lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='l.lang_ind
        COUNT(*) FILTER (WHERE c.found) / COUNT(*) AS found_share
 FROM cov c JOIN lang l USING (qid) GROUP BY l.lang_index""")
 
-POSTING_HISTORY = _with("""
+_HISTORY = """
 , lines AS (
   SELECT p.*, c.published_at, row(p.accepted_answer, p.parent_id, p.score, p.tags) AS content
   FROM postings p JOIN checked c USING (feed_partition, feed_offset)),
@@ -413,8 +413,50 @@ numbered AS (
 versions AS (
   SELECT posting_type, id, CAST(version AS INTEGER) AS version, accepted_answer, parent_id, score, tags,
          COUNT(*) AS lines, MIN(published_at) AS valid_from
-  FROM numbered GROUP BY ALL)
-SELECT *, lead(valid_from) OVER (PARTITION BY posting_type, id ORDER BY version) AS valid_to FROM versions""")
+  FROM numbered GROUP BY ALL),
+history AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY posting_type, id ORDER BY version) AS valid_to FROM versions)"""
+
+POSTING_HISTORY = _with(_HISTORY + """
+SELECT * FROM history""")
+
+QUESTION_AT_ANSWER = _with(_HISTORY + """,
+matched AS (
+  SELECT a.feed_partition AS a_partition, a.feed_offset AS a_offset, a.id AS answer_id, a.qid, c.published_at AS answered_at,
+         h.*, h.valid_from <= c.published_at AS held,
+         row_number() OVER (PARTITION BY a.feed_partition, a.feed_offset
+                            ORDER BY CASE WHEN h.valid_from <= c.published_at THEN h.version ELSE 0 END DESC) AS place
+  FROM answers a JOIN checked c USING (feed_partition, feed_offset) JOIN history h ON h.posting_type = 1 AND h.id = a.qid)
+SELECT a_partition, a_offset, answer_id, qid, answered_at, CASE WHEN held THEN version END AS question_version,
+       CASE WHEN held THEN score END AS question_score, CASE WHEN held THEN tags END AS question_tags,
+       CASE WHEN held THEN accepted_answer END AS accepted_answer
+FROM matched WHERE place = 1""")
+
+CONCURRENT_VERSIONS = _with(_HISTORY + """,
+spans AS (SELECT *, COALESCE(valid_to, 'infinity'::TIMESTAMPTZ) AS until FROM history)
+SELECT q.id AS qid, q.version AS question_version, q.score AS question_score, a.id AS answer_id, a.version AS answer_version,
+       a.score AS answer_score, GREATEST(q.valid_from, a.valid_from) AS held_from,
+       NULLIF(LEAST(q.until, a.until), 'infinity'::TIMESTAMPTZ) AS held_to
+FROM spans q JOIN spans a ON a.parent_id = q.id
+WHERE q.posting_type = 1 AND a.posting_type = 2 AND GREATEST(q.valid_from, a.valid_from) < LEAST(q.until, a.until)""")
+
+ANSWER_BURSTS = _with("""
+, gaps AS (
+  SELECT a.qid, c.published_at, a.feed_partition, a.feed_offset, CASE WHEN c.published_at <= lag(c.published_at) OVER w + INTERVAL 30 MINUTES THEN 0 ELSE 1 END AS begins
+  FROM answers a JOIN checked c USING (feed_partition, feed_offset) WHERE a.parent_id IS NOT NULL
+  WINDOW w AS (PARTITION BY a.qid ORDER BY c.published_at, a.feed_partition, a.feed_offset)),
+numbered AS (
+  SELECT *, SUM(begins) OVER (PARTITION BY qid ORDER BY published_at, feed_partition, feed_offset ROWS UNBOUNDED PRECEDING) AS burst
+  FROM gaps)
+SELECT qid, MIN(published_at) AS burst_start, MAX(published_at) AS burst_end, COUNT(*) AS answers FROM numbered GROUP BY qid, burst""")
+
+ACCEPTED_ANSWERS = _with("""
+, timed AS (SELECT k.*, c.published_at FROM postings_k k JOIN checked c USING (feed_partition, feed_offset))
+SELECT q.feed_partition AS q_partition, q.feed_offset AS q_offset, a.feed_partition AS a_partition, a.feed_offset AS a_offset,
+       q.qid, a.id AS answer_id, q.published_at AS asked_at, a.published_at AS answered_at
+FROM timed q JOIN timed a ON a.id = q.accepted_answer AND a.qid = q.qid
+WHERE q.role = 'question' AND a.role = 'answer'
+  AND a.published_at BETWEEN q.published_at - INTERVAL 7 DAYS AND q.published_at + INTERVAL 7 DAYS""")
 
 _TIMED_THREADS = """,
 timed AS (SELECT k.*, c.published_at FROM keyed k JOIN checked c USING (feed_partition, feed_offset)),

@@ -8,6 +8,7 @@ from quarry.config import fresh_dir
 from quarry.sources.catalog import table_path
 from quarry.streaming import feed as feed_streams
 from quarry.streaming import survey as survey_streams
+from quarry.streaming import threads as thread_streams
 
 
 def ingest_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +52,15 @@ def stream_overdue_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions without an answer in their first 24 hours, maintained as the feed streams in."""
     return feed_streams.stream_overdue_questions(
         spark, table_path(data_dir, "post_feed"), fresh_dir(spark, "overdue_questions"))
+
+
+def stream_answer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of answers per thread, each ended by half an hour of silence."""
+    return thread_streams.stream_answer_bursts(
+        spark, table_path(data_dir, "post_feed"), fresh_dir(spark, "answer_bursts"))
+
+
+def stream_accepted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions matched with their accepted answers as both stream in."""
+    return thread_streams.stream_accepted_answers(
+        spark, table_path(data_dir, "post_feed"), fresh_dir(spark, "accepted_answers"))

@@ -36,6 +36,11 @@ def cohort_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_averages(respondent_summary(spark, data_dir))
 
 
+def cohort_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily hours per cohort and per subtotal over working status, sex and age band."""
+    return cohorts.cohort_subtotals(respondent_summary(spark, data_dir))
+
+
 def cohort_averages_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded cohort means through SQL over a named view."""
     return cohorts.cohort_averages_sql(respondent_summary(spark, data_dir), "respondents")

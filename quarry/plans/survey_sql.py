@@ -147,3 +147,13 @@ SELECT working, sex, age, COUNT(*) AS respondents, SUM(w) AS weight,
        SUM(w * p_min) / (60 * SUM(w)) AS primaryNeeds, SUM(w * w_min) / (60 * SUM(w)) AS work,
        SUM(w * o_min) / (60 * SUM(w)) AS other
 FROM resp GROUP BY ALL"""
+
+
+COHORT_SUBTOTALS = _RESPONDENTS + f""",
+totals AS (
+  SELECT CASE GROUPING(working) WHEN 1 THEN 'all' ELSE working END AS working,
+         CASE GROUPING(sex) WHEN 1 THEN 'all' ELSE sex END AS sex, CASE GROUPING(age) WHEN 1 THEN 'all' ELSE age END AS age,
+         CAST(COUNT(*) AS BIGINT) AS n, SUM(p_min) AS p, SUM(w_min) AS w, SUM(o_min) AS o
+  FROM resp GROUP BY CUBE (resp.working, resp.sex, resp.age))
+SELECT working, sex, age, n AS respondents, {_R.format(s='p')} AS primaryNeeds, {_R.format(s='w')} AS work, {_R.format(s='o')} AS other
+FROM totals WHERE n > 0"""

@@ -1,41 +1,58 @@
-"""Forum jobs over time: how postings changed, and how fast questions were answered."""
+"""Forum jobs over time: how postings changed, what held together, how fast and where answers came."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.categories import category_index, category_label
-from quarry.operators import threads
+from quarry.operators import sketches, threads, versions
 from quarry.plans.forum import feed_records
 from quarry.sources import tables
 from quarry.sources.feed import FEED_KEY, distinct_records, parse_records, postings
 
-CONTENT = ["accepted_answer", "parent_id", "score", "tags"]
-
-
 def _timed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed postings with their publication time, redelivered copies still present."""
     return postings(parse_records(feed_records(spark, data_dir, with_time=True), keep=(*FEED_KEY, "published_at")))
 
 
+def _versions(spark: SparkSession, data_dir: str, posting_type: int | None = None) -> DataFrame:
+    lines = _timed_postings(spark, data_dir)
+    return versions.posting_versions(distinct_records(lines if posting_type is None else lines.where(F.col("posting_type") == posting_type)))
+
+
 def posting_history(spark: SparkSession, data_dir: str, table: str = "posting_history") -> DataFrame:
-    """Every content that a posting has had and the time span in which it held, written to ``table``.
-
-    Neighbouring lines with the same content form one version; content that
-    comes back later starts a new one. The newest version has no end.
-    """
-    posting = ["posting_type", "id"]
-    lines = distinct_records(_timed_postings(spark, data_dir))
-    in_time = Window.partitionBy(*posting).orderBy("published_at", *FEED_KEY)
-    content = F.struct(*CONTENT)
-    marked = lines.withColumn("changed", (~content.eqNullSafe(F.lag(content).over(in_time))).cast("int"))
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versions = (marked.withColumn("version", F.sum("changed").over(so_far).cast("int"))
-                .groupBy(*posting, "version", *CONTENT)
-                .agg(F.count("*").alias("lines"), F.min("published_at").alias("valid_from")))
-    next_start = F.lead("valid_from").over(Window.partitionBy(*posting).orderBy("version"))
-    return tables.replace_table(versions.withColumn("valid_to", next_start), table)
+    """Every content that a posting has had and the time span in which it held, written to ``table``."""
+    return tables.replace_table(_versions(spark, data_dir), table)
+
+
+def question_at_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer beside the question as it stood when the answer was published."""
+    keyed = distinct_records(threads.keyed_postings(_timed_postings(spark, data_dir), ("published_at",)))
+    return versions.question_at_answer(_versions(spark, data_dir, threads.QUESTION), threads.split_postings(keyed)[1])
+
+
+def concurrent_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question version beside each answer version that held at the same time."""
+    return versions.concurrent_versions(_versions(spark, data_dir))
+
+
+def _thread_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question and answer rows of threads, with their time; answers without a parent are left out."""
+    keyed = threads.keyed_postings(_timed_postings(spark, data_dir), ("parent_id", "published_at"))
+    return keyed.where((F.col("role") == "question") | F.col("parent_id").isNotNull())
+
+
+def approx_active_threads(spark: SparkSession, data_dir: str, table: str = "threads_by_day") -> DataFrame:
+    """Threads active each day, in the week up to it, and returning, from one stored sketch per day."""
+    daily = sketches.daily_sketches(_thread_rows(spark, data_dir), "qid", "published_at")
+    return sketches.active_in_week(tables.replace_table(daily, table))
+
+
+def frequent_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threads that draw at least a thousandth of all answers, and about how many."""
+    answers = _thread_rows(spark, data_dir).where(F.col("role") == "answer")
+    return sketches.frequent_keys(distinct_records(answers.select(*FEED_KEY, "qid")), "qid", "answers")
 
 
 def first_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int |
     return spark.readStream.schema(FEED_SCHEMA).option(*bound).parquet(stream_path(feed_path))
 
 
-def _run(stream: DataFrame, out: str, batch_fn, trigger: dict | None) -> StreamingQuery:
+def run_stream(stream: DataFrame, out: str, batch_fn, trigger: dict | None) -> StreamingQuery:
     writer = (stream.writeStream.foreachBatch(batch_fn)
               .option("checkpointLocation", f"{out}/checkpoint"))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -65,7 +65,9 @@ class FeedIngest:
         """Parse one micro-batch, drop already-written records, write both tables."""
         ledger = feed_ledger(f"{self.out}/ledger")
         fresh = ledger.new_rows(batch, batch_id)
-        parsed = parse_records(fresh, keep=(*FEED_KEY, "published_at", "value")).persist()
+        parsed = parse_records(fresh, keep=(*FEED_KEY, "published_at", "value"))
+        # Only malformed lines are kept as they came; of the others the parsed columns stay.
+        parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
         try:
             good = parsed.where(F.col("reason").isNull()).select(
                 *FEED_KEY, "posting_type", "id", "accepted_answer", "parent_id", "score",
@@ -79,7 +81,7 @@ class FeedIngest:
             parsed.unpersist()
 
     def start(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
-        return _run(stream, self.out, self.process_batch, trigger)
+        return run_stream(stream, self.out, self.process_batch, trigger)
 
     def postings(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.postings_path, POSTINGS_SCHEMA).drop("batch_id")
@@ -101,16 +103,16 @@ def ingest_post_feed(spark: SparkSession, feed_path: str, out: str,
 
 # ------------------------------------------------------------------ counts per batch
 
-def _counting_batch(out: str, count_fn):
-    """A foreachBatch function: new records only, partial counts per batch."""
+def counting_batch(out: str, count_fn):
+    """A foreachBatch function: new records only, parsed once, and ``count_fn`` of them written per batch."""
     def process(batch: DataFrame, batch_id: int) -> None:
         ledger = feed_ledger(f"{out}/ledger")
-        fresh = ledger.new_rows(batch, batch_id).persist()
+        parsed = parse_records(ledger.new_rows(batch, batch_id), keep=(*FEED_KEY, "published_at")).persist()
         try:
-            write_batch(count_fn(fresh), f"{out}/counts", batch_id)
-            ledger.record(fresh, batch_id)
+            write_batch(count_fn(parsed), f"{out}/counts", batch_id)
+            ledger.record(parsed, batch_id)
         finally:
-            fresh.unpersist()
+            parsed.unpersist()
     return process
 
 
@@ -123,8 +125,7 @@ def utc_hour(ts):
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
 
 
-def _hourly_counts(records: DataFrame) -> DataFrame:
-    parsed = parse_records(records, keep=(*FEED_KEY, "published_at"))
+def _hourly_counts(parsed: DataFrame) -> DataFrame:
     ptype = F.when(F.col("reason").isNull(), F.col("posting_type"))
     return (parsed.select(utc_hour(F.col("published_at")).alias("window_start"),
                           ptype.alias("posting_type"))
@@ -135,15 +136,14 @@ def feed_volume_by_hour(spark: SparkSession, feed_path: str, out: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Hourly record counts by posting type; late records count in their own hour."""
     stream = read_feed_stream(spark, feed_path, files_per_batch)
-    _run(stream, out, _counting_batch(out, _hourly_counts), None).awaitTermination()
+    run_stream(stream, out, counting_batch(out, _hourly_counts), None).awaitTermination()
     counts = read_batches(spark, f"{out}/counts",
                           "window_start timestamp, posting_type int, records bigint")
     return (counts.groupBy("window_start", "posting_type")
             .agg(F.sum("records").cast("bigint").alias("records")))
 
 
-def _language_counts(records: DataFrame) -> DataFrame:
-    parsed = parse_records(records)
+def _language_counts(parsed: DataFrame) -> DataFrame:
     questions = parsed.where(F.col("reason").isNull() & (F.col("posting_type") == 1))
     return (questions.select(category_index(F.col("tags")).alias("lang_index"))
             .groupBy("lang_index").agg(F.count(F.lit(1)).alias("question_lines")))
@@ -153,7 +153,7 @@ def stream_language_counts(spark: SparkSession, feed_path: str, out: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Running count of question lines per language index."""
     stream = read_feed_stream(spark, feed_path, files_per_batch)
-    _run(stream, out, _counting_batch(out, _language_counts), None).awaitTermination()
+    run_stream(stream, out, counting_batch(out, _language_counts), None).awaitTermination()
     counts = read_batches(spark, f"{out}/counts", "lang_index int, question_lines bigint")
     agg = counts.groupBy("lang_index").agg(F.sum("question_lines").cast("bigint")
                                            .alias("question_lines"))

@@ -82,11 +82,12 @@ def feed_ledger(path: str, block: int = 1 << 20) -> KeyLedger:
     })
 
 
-def hashed_ledger(path: str, key: str, buckets: int = 16) -> KeyLedger:
-    """Ledger of one key column spread over ``buckets`` hash buckets."""
-    return KeyLedger(path, [key], lambda df: {
-        "ledger_bucket": F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"),
-    })
+def period_ledger(path: str, key: str, digits: int = 6) -> KeyLedger:
+    """Ledger of one text key that begins with its period, such as year and month.
+
+    New keys belong to recent periods, so a batch touches few blocks.
+    """
+    return KeyLedger(path, [key], lambda df: {"ledger_period": F.concat(F.lit("p"), F.substring(F.col(key), 1, digits))})
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import round_half_up
 from quarry.operators.cohorts import COHORT_KEYS, GROUPS, ID, null_count, respondent_columns
 from quarry.sources.catalog import stream_path
-from quarry.streaming.ledger import hashed_ledger, read_batches, write_batch
+from quarry.streaming.feed import BATCH_BYTES
+from quarry.streaming.ledger import period_ledger, read_batches, write_batch
 
 
 def read_survey_stream(spark: SparkSession, path: str, files_per_batch: int | None = None
                        ) -> DataFrame:
-    """Survey Parquet files arriving at ``path`` as a stream (schema from the files)."""
+    """Survey Parquet files arriving at ``path`` as a stream of bounded batches (schema from the files)."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(path))
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*bound).parquet(stream_path(path))
 
 
 def stream_cohort_averages(spark: SparkSession, path: str, out: str,
@@ -32,7 +31,7 @@ def stream_cohort_averages(spark: SparkSession, path: str, out: str,
     stream = read_survey_stream(spark, path, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ledger = hashed_ledger(f"{out}/ledger", ID)
+        ledger = period_ledger(f"{out}/ledger", ID)
         # Fold each wide row to a few narrow columns first; copies stay
         # identical, so the ledger's de-duplication shuffles narrow rows.
         narrow = batch.select(ID, null_count(batch.columns).cast("int").alias("null_columns"),

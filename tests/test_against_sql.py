@@ -69,6 +69,11 @@ CASES = [
     (streams.stream_cohort_averages, survey_sql.COHORT_AVERAGES),
     (streams.stream_overdue_questions, forum_sql.OVERDUE_QUESTIONS),
     (timelines.posting_history, forum_sql.POSTING_HISTORY),
+    (timelines.question_at_answer, forum_sql.QUESTION_AT_ANSWER),
+    (timelines.concurrent_versions, forum_sql.CONCURRENT_VERSIONS),
+    (streams.stream_answer_bursts, forum_sql.ANSWER_BURSTS),
+    (streams.stream_accepted_answers, forum_sql.ACCEPTED_ANSWERS),
+    (survey.cohort_subtotals, survey_sql.COHORT_SUBTOTALS),
     (timelines.first_answer_times, forum_sql.FIRST_ANSWER_TIMES),
     (forum.range_partition_points, forum_sql.RANGE_PARTITION_POINTS),
     (accounts.nest_subscriptions, accounts_sql.NEST_SUBSCRIPTIONS),

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from quarry.sources.feed import FEED_KEY, distinct_records, malformed_lines, parse_post_lines
 from quarry.streaming import feed as feed_streams
 from quarry.streaming import survey as survey_streams
+from quarry.streaming import threads as thread_streams
 from quarry.operators import cohorts, threads
 
 
@@ -177,3 +181,58 @@ def test_local_work_folders_are_refused_on_a_cluster():
     from quarry.config import shared_storage
     assert shared_storage("file:/tmp/w", "local[8]") and shared_storage("hdfs://name/w", "yarn")
     assert not shared_storage("file:/tmp/w", "yarn") and not shared_storage("/tmp/w", "spark://host:7077")
+
+
+def _at(minutes):
+    return dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+
+
+def test_bursts_do_not_depend_on_the_cut(spark, scratch):
+    """Answers 40 minutes apart make two bursts until one between them arrives, batches later."""
+    times = {10: 0, 11: 40, 12: 70, 13: 200, 14: 20, 15: 101, 16: 230}
+    rows = [(0, offset, _at(minute), f"2,{offset},,7,1") for offset, minute in times.items()]
+    rows += [(0, 30, _at(5), "2,30,,,1"), (0, 31, _at(5), "1,7,,,1")]
+    want = {(7, _at(0), _at(70), 4), (7, _at(101), _at(101), 1), (7, _at(200), _at(230), 2)}
+    for cut in ([rows], [rows[:2], rows[2:4] + rows[:1], rows[4:]], [[r] for r in reversed(rows)]):
+        src = tempfile.mkdtemp(prefix="feed-", dir=scratch)
+        _write_parts(cut, src)
+        got = thread_streams.stream_answer_bursts(spark, src, tempfile.mkdtemp(dir=scratch), files_per_batch=1)
+        cols = ["qid", F.unix_micros("burst_start"), F.unix_micros("burst_end"), "answers"]
+        micros = lambda t: round(t.timestamp() * 1_000_000)
+        assert {tuple(r) for r in got.select(*cols).collect()} == {(q, micros(a), micros(b), n) for q, a, b, n in want}
+
+
+def test_accepted_answers_match_in_either_order_across_batches_and_restart(spark, scratch):
+    day = 24 * 60
+    question, answer = (0, 1, _at(0), "1,7,70,,1,Java"), (0, 2, _at(3 * day), "2,70,,7,5")
+    early_answer, its_question = (0, 3, _at(4 * day), "2,80,,8,5"), (0, 4, _at(5 * day), "1,8,80,,1,Java")
+    others = [(0, 5, _at(5 * day), "2,71,,7,5"), (0, 6, _at(9 * day), "2,70,,7,5"), (0, 7, _at(9 * day), "2,80,,9,5")]
+    src, out = tempfile.mkdtemp(prefix="feed-", dir=scratch), tempfile.mkdtemp(dir=scratch)
+    parts = [[question, early_answer], [answer, its_question], [answer, *others], [question, its_question]]
+    _write_parts(parts[:2], src)
+    thread_streams.stream_accepted_answers(spark, src, out, files_per_batch=1)
+    _write_parts(parts, src)  # copies and new answers arrive after a stop
+    got = thread_streams.stream_accepted_answers(spark, src, out, files_per_batch=1)
+    assert sorted((r.q_offset, r.a_offset, r.qid, r.answer_id) for r in got.collect()) == [(1, 2, 7, 70), (4, 3, 8, 80)]
+
+
+def test_old_records_leave_the_state_of_the_join(spark, scratch):
+    """Two months of questions and answers that never match: the state keeps the weeks that still could."""
+    src, out = tempfile.mkdtemp(prefix="feed-", dir=scratch), tempfile.mkdtemp(dir=scratch)
+    _write_parts([[(0, d * 10 + i, _at(d * 1440 + i), f"{1 + i % 2},{d * 10 + i},5000,{i % 2 or ''},1,Java") for i in range(10)]
+                  for d in range(60)], src)
+    kept = []
+
+    class Rows(StreamingQueryListener):
+        def onQueryStarted(self, event): pass
+        def onQueryTerminated(self, event): pass
+        def onQueryProgress(self, event): kept.append(max(s.numRowsTotal for s in event.progress.stateOperators))
+
+    listener = Rows()
+    spark.streams.addListener(listener)
+    try:
+        thread_streams.stream_accepted_answers(spark, src, out, files_per_batch=6)
+    finally:
+        time.sleep(1)
+        spark.streams.removeListener(listener)
+    assert kept and max(kept) <= 5 * 30 < 5 * 60
