@@ -235,4 +235,4 @@ def test_old_records_leave_the_state_of_the_join(spark, scratch):
     finally:
         time.sleep(1)
         spark.streams.removeListener(listener)
-    assert kept and max(kept) <= 5 * 30 < 5 * 60
+    assert kept and max(kept) <= 10 * 25 < 10 * 60  # both sides, a week each way and a batch
