@@ -2,9 +2,9 @@
 
 One dictionary holds the words that labelled toxic texts use and ordinary ones
 don't, the other the usual words of ordinary text. Each word of a text is a
-window; one that the toxic dictionary compresses clearly better speaks toxic. How
-much better it must be, and what the sum over a text means, is calibrated on the
-labelled texts.
+window, and windows slide over strings too long for a word; one that the toxic
+dictionary compresses clearly better speaks toxic. How much better it must be,
+and what the sum over a text means, is calibrated on the labelled texts.
 """
 
 from __future__ import annotations
@@ -25,11 +25,14 @@ from quarry.llm.staging import text_or_empty
 
 #: Labelled documents that the dictionaries are trained on at most, in order of a hash of their id.
 MAX_TRAINING_ROWS = 4_000
-#: Usual words in the ordinary dictionary, and bytes of a word that are looked at.
+#: Usual words in the ordinary dictionary, and bytes of the longest word.
 USUAL_WORDS, WORD_BYTES = 100, 40
+#: Bytes of the windows that slide over longer strings, such as text without spaces.
+SLIDING = (8, 16)
 #: Shorter words are held to this length, so that a few common letters say little.
 MIN_LETTERS = 4
-PUNCTUATION = b".,;:!?\"'()[]|*#%&$"
+#: Every ASCII character but letters and digits parts words.
+_PARTED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 #: Words whose saving a task remembers.
 REMEMBERED_WORDS = 500_000
 #: Thresholds tried, spread over the savings seen in the labelled texts.
@@ -54,33 +57,38 @@ def _window(letters: bytes) -> bytes:
 
 
 def _dictionary(words: list[bytes]) -> bytes:
-    return b"".join(_window(w[:WORD_BYTES]) for w in words) + PADDING
+    return b"".join(map(_window, words)) + PADDING
 
 
-def _plain(text: str) -> bytes:
-    return b" " + b" ".join(text.lower().encode("utf-8", "replace").split()) + b" "
+def _words(text: str) -> list[bytes]:
+    return text.lower().encode("utf-8", "replace").translate(_PARTED).split()
 
 
-def _contexts(texts: list[bytes]) -> dict[bytes, int]:
+def _sliding(word: bytes) -> list[bytes]:
+    """Windows from each character of a string that is too long for a word."""
+    starts = [i for i, b in enumerate(word) if b & 0xC0 != 0x80]
+    return [word[i:i + size] for i in starts for size in SLIDING]
+
+
+def _contexts(texts: list[list[bytes]]) -> dict[bytes, int]:
     """How many different words each word follows."""
     before = defaultdict(set)
-    for text in texts:
-        words = [w.strip(PUNCTUATION) for w in text.split()]
+    for words in texts:
         for left, word in zip([b"", *words], words, strict=False):
-            before[word].add(left)
+            before[word[:WORD_BYTES]].add(left)
     return {w: len(s) for w, s in before.items()}
 
 
 def _beginnings(contexts: dict[bytes, int]) -> dict[bytes, int]:
-    """The contexts of all words with the same beginning, added up, for beginnings of four bytes or more."""
+    """The contexts of all words with the same beginning, added up: of four bytes or more, or a whole shorter word."""
     total = defaultdict(int)
     for word, n in contexts.items():
-        for end in range(4, min(len(word), 24) + 1):
+        for end in range(min(4, len(word)), min(len(word), 24) + 1):
             total[word[:end]] += n
     return total
 
 
-def toxic_words(toxic_texts: list[bytes], ordinary_texts: list[bytes]) -> list[bytes]:
+def toxic_words(toxic_texts: list[list[bytes]], ordinary_texts: list[list[bytes]]) -> list[bytes]:
     """Words that tell toxic texts from ordinary ones, by themselves or by how they begin; rarest first."""
     toxic, ordinary = _beginnings(_contexts(toxic_texts)), _beginnings(_contexts(ordinary_texts))
     scale = len(toxic_texts) / max(1, len(ordinary_texts))
@@ -104,7 +112,7 @@ class CompressionModel:
     offset: float = 0.0
 
     def savings(self):
-        """A function from a text to the share of each of its words that only the toxic dictionary saves."""
+        """A function from a text to the share of each of its windows that only the toxic dictionary saves."""
         def compressor(content: bytes):
             held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             options = zstandard.ZstdCompressionParameters(
@@ -116,12 +124,11 @@ class CompressionModel:
         known: dict[bytes, float] = {}
 
         def saved(text: str) -> np.ndarray:
-            words = _plain(text).split()
+            words = [part for word in _words(text) for part in (_sliding(word) if len(word) > WORD_BYTES else (word,))]
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             for word in set(words).difference(known):
-                letters = word.strip(PUNCTUATION)[:WORD_BYTES]
-                window = _window(letters)
+                window = _window(word)
                 known[word] = (len(ordinary(window)) - len(toxic(window))) / max(8 * (MIN_LETTERS + 1), len(window))
             return np.fromiter(map(known.__getitem__, words), float, len(words))
 
@@ -158,10 +165,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     rows = (docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
             .join(F.broadcast(chosen), "id").collect())
     rows.sort(key=lambda r: (r.id, r.label, r.text))
-    texts, y = [_plain(r.text) for r in rows], np.array([r.label for r in rows], float)
+    texts, y = [_words(r.text) for r in rows], np.array([r.label for r in rows], float)
     by_label = [[t for t, label in zip(texts, y, strict=True) if label == k] for k in (0, 1)]
     words = toxic_words(by_label[1], by_label[0])
-    usual = Counter(w for t in by_label[0] for w in set(t.split()))
+    usual = Counter(w for t in by_label[0] for w in set(t) if len(w) <= WORD_BYTES)
     common = [w for w, _ in usual.most_common(USUAL_WORDS)]
     model = CompressionModel(_dictionary(common), _dictionary(words))
     savings = model.savings()
