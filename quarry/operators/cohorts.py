@@ -81,7 +81,7 @@ def distinct_respondents(survey: DataFrame) -> DataFrame:
 
 def null_count(columns: Sequence[str]) -> Column:
     """Number of null cells among ``columns`` in a row."""
-    return balanced_sum([F.col(c).isNull().cast("int") for c in columns], F.lit(0))
+    return balanced_sum([f"CAST(`{c}` IS NULL AS INT)" for c in columns], "0")
 
 
 def split_nulls(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +108,7 @@ def respondent_columns(columns: Sequence[str],
                        ) -> list[Column]:
     """The three labels and the summed minutes per group (``<group>_minutes``)."""
     groups = classify_columns(columns, prefixes)
-    sums = [balanced_sum([F.col(c) for c in groups[g]]).cast("double").alias(f"{g}_minutes")
+    sums = [balanced_sum([f"`{c}`" for c in groups[g]]).cast("double").alias(f"{g}_minutes")
             for g in GROUPS]
     return [working_status(F.col("telfs")).alias("working"),
             sex_label(F.col("tesex")).alias("sex"),
@@ -231,15 +231,23 @@ def decimal_half_up(value: float, scale: int) -> float:
     return float(Decimal(repr(value)).quantize(q, rounding=ROUND_HALF_UP))
 
 
+def _group_of_activity(columns: Sequence[str], prefixes: Mapping[str, Sequence[str]]) -> Column:
+    """The group of the column that ``activity`` names (null for none), looked up in one map literal."""
+    entries = [f"'{c}', '{g}'" for c in columns if (g := activity_group(c, prefixes))]
+    return F.expr(f"try_element_at(map({', '.join(entries)}), activity)")
+
+
 def unpivot_activities(survey: DataFrame,
                        prefixes: Mapping[str, Sequence[str]] = ACTIVITY_PREFIXES,
                        pattern: str = r"^t[0-9]{6}$") -> DataFrame:
-    """One row per respondent and activity column: ``activity``, ``activity_group``, ``minutes``."""
+    """One row per respondent and activity column: ``activity``, ``activity_group``, ``minutes``.
+
+    Copies of a respondent count once; only the id and the activity columns are compared.
+    """
     rx = re.compile(pattern)
     cols = [c for c in survey.columns if rx.match(c)]
-    long = survey.unpivot([ID], cols, "activity", "minutes")
-    mapping = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(activity_group(c, prefixes)))])
-    return long.select(ID, "activity", mapping[F.col("activity")].alias("activity_group"),
+    long = survey.select(ID, *cols).distinct().unpivot([ID], cols, "activity", "minutes")
+    return long.select(ID, "activity", _group_of_activity(cols, prefixes).alias("activity_group"),
                        F.col("minutes").cast("double").alias("minutes"))
 
 
@@ -262,16 +270,14 @@ def cohort_activity_means(survey: DataFrame,
                         sex_label(F.col("tesex")).alias("sex"),
                         age_band(F.col("teage")).alias("age"), *cols)
                 .distinct())
-    means = labelled.groupBy(*COHORT_KEYS).agg(*[F.avg(c).alias(c) for c in cols])
+    means = labelled.groupBy(*COHORT_KEYS).agg(*[F.expr(f"avg(`{c}`) AS `{c}`") for c in cols])
     long = means.unpivot(COHORT_KEYS, cols, "activity", "mean_minutes")
-    mapping = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(activity_group(c, prefixes)))])
-    return long.select(*COHORT_KEYS, "activity",
-                       mapping[F.col("activity")].alias("activity_group"), "mean_minutes")
+    return long.select(*COHORT_KEYS, "activity", _group_of_activity(cols, prefixes).alias("activity_group"), "mean_minutes")
 
 
 def null_audit(survey: DataFrame) -> DataFrame:
     """Null cells per column (all columns listed), in one pass over the table."""
-    counts = survey.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in survey.columns])
+    counts = survey.agg(*[F.expr(f"count_if(`{c}` IS NULL) AS `{c}`") for c in survey.columns])
     return counts.unpivot([], survey.columns, "column_name", "null_cells")
 
 
@@ -334,7 +340,7 @@ def participation(survey: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
     day_type = F.when(F.col("tudiaryday").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
     people = survey.select(ID, sex_label(F.col("tesex")).alias("sex"), day_type.alias("day_type"),
                            F.col(weight).cast("double").alias("w"),
-                           *[balanced_sum([F.col(c) for c in cols]).cast("double").alias(g)
+                           *[balanced_sum([f"`{c}`" for c in cols]).cast("double").alias(g)
                              for g, cols in groups.items()]).distinct()
     long = people.unpivot(["sex", "day_type", "w"], list(groups), "major_group", "minutes").where("minutes IS NOT NULL")
     busy = F.col("minutes") > 0

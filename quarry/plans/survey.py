@@ -63,7 +63,7 @@ def classify_activity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per respondent and activity column."""
-    return cohorts.unpivot_activities(cohorts.distinct_respondents(_survey(spark, data_dir)))
+    return cohorts.unpivot_activities(_survey(spark, data_dir))
 
 
 def label_respondents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def cast_numeric_rows(df: DataFrame) -> DataFrame:
     The whole row is checked, whichever columns are used later.
     """
     first, *rest = df.columns
-    faulty = F.filter(F.array(*[F.col(c) for c in rest]), lambda v: ~v.rlike(NUMBER))
+    faulty = F.filter(F.expr(f"array({', '.join(f'`{c}`' for c in rest)})"), lambda v: ~v.rlike(NUMBER))
     checked = df.where(F.when(F.size(faulty) > 0, F.raise_error(F.concat(
         F.lit("not a number: "), faulty[0])).cast("boolean")).otherwise(True))
-    return checked.select(F.col(first).cast("string"), *[F.col(c).cast("double") for c in rest])
+    return checked.selectExpr(f"CAST(`{first}` AS STRING) AS `{first}`", *[f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in rest])

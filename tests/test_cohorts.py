@@ -63,7 +63,7 @@ def test_conform_fails_on_missing_column(survey):
 def test_wide_sum_is_balanced(spark):
     n = 400
     df = spark.range(3).select(*[(F.col("id") + i).alias(f"c{i}") for i in range(n)])
-    total = df.select(balanced_sum([F.col(f"c{i}") for i in range(n)]).alias("s"))
+    total = df.select(balanced_sum([f"c{i}" for i in range(n)]).alias("s"))
     assert [r["s"] for r in total.orderBy("s").collect()] == [
         sum(range(n)) + k * n for k in range(3)]
 
