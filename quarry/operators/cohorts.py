@@ -231,12 +231,6 @@ def decimal_half_up(value: float, scale: int) -> float:
     return float(Decimal(repr(value)).quantize(q, rounding=ROUND_HALF_UP))
 
 
-def _group_of_activity(columns: Sequence[str], prefixes: Mapping[str, Sequence[str]]) -> Column:
-    """The group of the column that ``activity`` names (null for none), looked up in one map literal."""
-    entries = [f"'{c}', '{g}'" for c in columns if (g := activity_group(c, prefixes))]
-    return F.expr(f"try_element_at(map({', '.join(entries)}), activity)")
-
-
 def unpivot_activities(survey: DataFrame,
                        prefixes: Mapping[str, Sequence[str]] = ACTIVITY_PREFIXES,
                        pattern: str = r"^t[0-9]{6}$") -> DataFrame:
@@ -246,9 +240,12 @@ def unpivot_activities(survey: DataFrame,
     """
     rx = re.compile(pattern)
     cols = [c for c in survey.columns if rx.match(c)]
-    long = survey.select(ID, *cols).distinct().unpivot([ID], cols, "activity", "minutes")
-    return long.select(ID, "activity", _group_of_activity(cols, prefixes).alias("activity_group"),
-                       F.col("minutes").cast("double").alias("minutes"))
+    # As one array the minutes shuffle as a single value; a hundred columns make generated code too long to be compiled.
+    packed = survey.selectExpr(ID, f"array({', '.join(f'`{c}`' for c in cols)}) AS minutes").distinct()
+    names = ", ".join(f"'{c}'" for c in cols)
+    groups = ", ".join(f"'{g}'" if g else "NULL" for g in (activity_group(c, prefixes) for c in cols))
+    return packed.select(ID, F.posexplode("minutes").alias("at", "minutes")).selectExpr(
+        ID, f"array({names})[at] AS activity", f"array({groups})[at] AS activity_group", "CAST(minutes AS DOUBLE) AS minutes")
 
 
 def cohort_activity_means(survey: DataFrame,
@@ -256,23 +253,20 @@ def cohort_activity_means(survey: DataFrame,
                           ) -> DataFrame:
     """Mean stored minutes of each classified activity per cohort (unrounded).
 
-    Aggregates the wide rows per cohort first (one partial aggregate of about
-    a hundred sums), then unpivots the dozen cohort rows, so the long form
-    never exists at respondent level.
+    Respondents are compared and shuffled with their minutes as one array; each
+    task adds them up per cohort and activity as it takes the arrays apart.
     """
     clean, _ = split_nulls(survey)
     groups = classify_columns(clean.columns, prefixes)
-    cols = [c for g in GROUPS for c in groups[g]]
-    # Filter and project before dropping copies (they are identical), so the
-    # de-duplicating shuffle carries only the classified columns.
+    cols = [(c, g) for g in GROUPS for c in groups[g]]
     labelled = (clean.where(F.col("telfs") <= 4)
-                .select(ID, working_status(F.col("telfs")).alias("working"),
-                        sex_label(F.col("tesex")).alias("sex"),
-                        age_band(F.col("teage")).alias("age"), *cols)
+                .select(ID, working_status(F.col("telfs")).alias("working"), sex_label(F.col("tesex")).alias("sex"),
+                        age_band(F.col("teage")).alias("age"), F.expr(f"array({', '.join(f'`{c}`' for c, _ in cols)})").alias("minutes"))
                 .distinct())
-    means = labelled.groupBy(*COHORT_KEYS).agg(*[F.expr(f"avg(`{c}`) AS `{c}`") for c in cols])
-    long = means.unpivot(COHORT_KEYS, cols, "activity", "mean_minutes")
-    return long.select(*COHORT_KEYS, "activity", _group_of_activity(cols, prefixes).alias("activity_group"), "mean_minutes")
+    means = (labelled.select(*COHORT_KEYS, F.posexplode("minutes").alias("at", "minutes"))
+             .groupBy(*COHORT_KEYS, "at").agg(F.avg("minutes").alias("mean_minutes")))
+    names, own = (", ".join(f"'{pair[i]}'" for pair in cols) for i in (0, 1))
+    return means.selectExpr(*COHORT_KEYS, f"array({names})[at] AS activity", f"array({own})[at] AS activity_group", "mean_minutes")
 
 
 def null_audit(survey: DataFrame) -> DataFrame:
