@@ -7,7 +7,8 @@ vantage point and splits at a Hamming distance near the median. Two halves one
 bit apart have distances to any vantage point at most one apart (the triangle
 bound), so a fingerprint visits a second branch only when it lies exactly at
 the boundary, and every link meets in some leaf. Leaves then compare whole
-fingerprints exactly.
+fingerprints exactly. A leaf crowded by a large group of near copies, which no
+vantage point tells apart, is compared block against block in tasks of its own.
 
 Vantage points are derived from the node's number, so the tree needs no sample,
 no fitting and no copy of itself on the executors, and grows by a level
@@ -39,6 +40,8 @@ SPLIT_DISTANCE = 15
 BRANCH_SHARE = 0.57
 #: Fingerprints that a leaf shard holds on average.
 LEAF_SIZE = 256
+#: Fingerprints above which a leaf is compared in blocks of this size.
+BLOCK_SIZE = 16_384
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -113,7 +116,24 @@ def link_leaf(values: np.ndarray, max_bits: int, tile_rows: int = 512) -> np.nda
     return np.stack((values, values[labels]))
 
 
-def fingerprint_links(distinct: DataFrame, count: int, max_bits: int) -> DataFrame:
+def blocks_of_crowded_leaves(dealt: DataFrame, block_size: int) -> DataFrame:
+    """``dealt`` (``leaf``, ``fingerprint``) with every leaf above ``block_size`` rows replaced by pairs of its blocks.
+
+    Each pair of blocks becomes a leaf of about two blocks, so any two
+    fingerprints still meet and no task holds a crowded leaf whole.
+    """
+    crowded = staged(dealt.groupBy("leaf").count().where(F.col("count") > block_size)
+                     .select("leaf", F.ceil(F.col("count") / block_size).alias("blocks")), "crowded_leaves")
+    if crowded.isEmpty():
+        return dealt
+    block = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    paired = (dealt.join(crowded, "leaf")
+              .select("leaf", "fingerprint", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select(F.xxhash64("leaf", F.least("block", "other"), F.greatest("block", "other")).alias("leaf"), "fingerprint"))
+    return dealt.join(crowded, "leaf", "left_anti").union(paired)
+
+
+def fingerprint_links(distinct: DataFrame, count: int, max_bits: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links (``src``, ``dst``) that connect all of ``distinct`` fingerprints within ``max_bits``.
 
     Each leaf gives one link per fingerprint towards the smallest it reaches,
@@ -150,8 +170,8 @@ def fingerprint_links(distinct: DataFrame, count: int, max_bits: int) -> DataFra
                 leaves, values = leaves[whole:], values[whole:]
         yield found(leaves, values)
 
-    dealt = distinct.select("fingerprint").mapInArrow(deal, "leaf long, fingerprint long")
-    return (dealt.repartition("leaf").sortWithinPartitions("leaf")
+    dealt = staged(distinct.select("fingerprint").mapInArrow(deal, "leaf long, fingerprint long"), "leaf_shards")
+    return (blocks_of_crowded_leaves(dealt, block_size).repartition("leaf").sortWithinPartitions("leaf")
             .mapInArrow(link, "src long, dst long").distinct())
 
 
