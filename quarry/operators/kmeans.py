@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,6 +212,30 @@ def prepare_points(points: DataFrame) -> DataFrame:
     return checkpointed(weighted_points(points))
 
 
+def counted_by_age(points: DataFrame) -> DataFrame:
+    """Distinct coordinates with their number of ``old`` (a boolean of each point) and ``new`` points, checkpointed."""
+    return checkpointed(points.groupBy("x", "y").agg(F.count_if("old").alias("old"), F.count_if(~F.col("old")).alias("new")))
+
+
+def drift(points: DataFrame, saved: DataFrame) -> DataFrame:
+    """Size, share and mean squared distance of old and new points per cluster of ``saved`` centroids.
+
+    ``points`` are counted as by :func:`counted_by_age`. Clusters without points
+    are listed too; values without points to stand on are null.
+    """
+    centroids = saved.orderBy("cluster_id").collect()  # one row per cluster
+    near = points.select(nearest("x", "y", [(c["x"], c["y"]) for c in centroids]).alias("near"), "old", "new")
+    sums = near.groupBy(F.col("near.cid").alias("cluster_id")).agg(
+        *[F.sum(age).alias(f"{age}_size") for age in ("old", "new")],
+        *[F.sum(F.col("near.d").cast("double") * F.col(age)).alias(f"{age}_sum") for age in ("old", "new")])
+    sized = saved.join(sums, "cluster_id", "left").fillna(0, ["old_size", "new_size"])
+    everything = Window.partitionBy()  # one row per cluster
+    return sized.select(
+        "cluster_id", "x", "y", "old_size", "new_size",
+        *[F.try_divide(100 * F.col(f"{age}_size"), F.sum(f"{age}_size").over(everything)).alias(f"{age}_share") for age in ("old", "new")],
+        *[F.try_divide(f"{age}_sum", f"{age}_size").alias(f"{age}_cost") for age in ("old", "new")])
+
+
 def cluster_summary(points: DataFrame, centroids: Centroids, spread: int = 50_000,
                     weight: str | None = None, vocabulary: Sequence[str] = LANGUAGES
                     ) -> DataFrame:

@@ -14,7 +14,9 @@ partially aggregated on every map task first. The one row-level join
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.feed import FEED_KEY
@@ -103,21 +105,59 @@ def question_scores(keyed: DataFrame) -> DataFrame:
                     floored_best(F.col("best")).alias("high_score")))
 
 
+def thread_times(keyed: DataFrame) -> DataFrame:
+    """One row per thread id with its times in microseconds, from one aggregation.
+
+    ``keyed`` must carry ``published_at``. Columns: ``qid``, ``rep`` and ``best``
+    as in :func:`thread_summary`, ``asked`` and ``answered`` (first question and
+    answer row), ``last`` (newest row of either). Copies change nothing.
+    """
+    is_q, time = F.col("role") == "question", F.unix_micros("published_at")
+    return keyed.groupBy("qid").agg(
+        F.min(F.when(is_q, F.struct("score", F.col("tags").isNotNull().alias("has_tag"), "tags"))).alias("rep"),
+        F.max(F.when(~is_q, F.col("score"))).alias("best"),
+        F.min(F.when(is_q, time)).alias("asked"), F.min(F.when(~is_q, time)).alias("answered"), F.max(time).alias("last"))
+
+
 def answer_delays(keyed: DataFrame) -> DataFrame:
     """One row per question id: ``qid``, ``tags`` and whole seconds from question to first answer (``delay``).
 
     ``keyed`` must carry ``published_at``. An answer published before its
     question has delay 0; unanswered questions have none. Copies change nothing.
     """
-    is_q = F.col("role") == "question"
-    threads = keyed.groupBy("qid").agg(
-        F.min(F.when(is_q, F.struct("score", F.col("tags").isNotNull().alias("has_tag"), "tags"))).alias("rep"),
-        F.min(F.when(is_q, F.unix_micros("published_at"))).alias("asked"),
-        F.min(F.when(~is_q, F.unix_micros("published_at"))).alias("answered"))
-    return threads.where("rep IS NOT NULL").selectExpr(
+    return thread_times(keyed).where("rep IS NOT NULL").selectExpr(
         "qid", "rep.tags AS tags", "IF(answered < asked, 0L, (answered - asked) DIV 1000000) AS delay")
 
 
+def open_balance(keyed: DataFrame, group: Callable[[Column], Column]) -> DataFrame:
+    """Per ``group`` (an expression over ``tags``) and UTC day: questions open at the start, asked, answered, open at the end.
+
+    ``keyed`` must carry ``published_at``. A question closes with its first
+    answer, at the earliest when it opens. Every group has a row for every day
+    between the first and last row of ``keyed``. Copies change nothing.
+    """
+    times = thread_times(keyed).select("*", F.when(F.col("rep").isNotNull(), group(F.col("rep.tags"))).alias("group"))
+    # Threads without a question have no group and no events, but their days count for the calendar.
+    events = times.selectExpr("`group`", "least(asked, answered) AS first", "last", """inline(array(
+        struct(asked AS time, 1 AS asked, 0 AS answered),
+        struct(IF(answered IS NULL, NULL, greatest(asked, answered)) AS time, 0 AS asked, 1 AS answered)))""")
+    daily = (events.groupBy("group", F.expr("IF(`group` IS NULL, NULL, time) DIV 86400000000").alias("event_day"))
+             .agg(F.sum("asked").alias("asked"), F.sum("answered").alias("answered"),
+                  F.expr("min(first) DIV 86400000000").alias("first"), F.expr("max(last) DIV 86400000000").alias("last")))
+    whole, ahead = Window.partitionBy(), Window.partitionBy("group").orderBy("event_day")  # one row per group and day
+    known = (daily.select("group", "event_day", "asked", "answered", F.min("first").over(whole).alias("begin"),
+                          F.max("last").over(whole).alias("end"))
+             .where("event_day IS NOT NULL")
+             .select("*", F.lag("event_day").over(ahead).alias("previous"), F.lead("event_day").over(ahead).alias("next")))
+    # Each row also stands for the quiet days up to the next one, the first row for those before it too.
+    filled = known.select("*", F.expr("explode(sequence(IF(previous IS NULL, begin, event_day), coalesce(next - 1, end)))").alias("day"))
+    counts = filled.selectExpr("`group`", "day", *[f"IF(day = event_day, {c}, 0L) AS {c}" for c in ("asked", "answered")])
+    closing = F.sum(F.col("asked") - F.col("answered")).over(Window.partitionBy("group").orderBy("day"))
+    return counts.withColumn("closing", closing).selectExpr(
+        "date_from_unix_date(CAST(day AS INT)) AS day", "`group`", "closing - asked + answered AS opening",
+        "asked", "answered", "closing")
+
+
 def best_answer_score(keyed: DataFrame) -> DataFrame:
     """One row per answered question: ``id``, ``tags``, ``high_score``.
 

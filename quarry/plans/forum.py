@@ -76,11 +76,12 @@ def question_points(spark: SparkSession, data_dir: str, spread: int = SPREAD) ->
     """One point per scored question: ``id``, ``x`` = language × spread, ``y`` = best score."""
     if spread <= 0:
         raise ValueError("spread must be above 0")
-    return _as_points(scored_questions(spark, data_dir), spread)
+    return as_points(scored_questions(spark, data_dir), spread)
 
 
-def _as_points(scored: DataFrame, spread: int = SPREAD) -> DataFrame:
-    return scored.select("id", (F.col("lang_index").cast("bigint") * F.lit(spread)).alias("x"),
+def as_points(scored: DataFrame, spread: int = SPREAD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scored questions (``id``, ``lang_index``, ``high_score``) as points, with the columns in ``keep``."""
+    return scored.select("id", *keep, (F.col("lang_index").cast("bigint") * F.lit(spread)).alias("x"),
                          F.col("high_score").cast("bigint").alias("y"))
 
 
@@ -326,29 +327,30 @@ def seed_centroids(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     return km.seed_centroids(question_points(spark, data_dir), K, SPREAD, len(LANGUAGES), seed)
 
 
-def _grid() -> km.Centroids:
+def grid_centroids() -> km.Centroids:
+    """The fixed starting centroids: three per language."""
     return km.grid_centroids(SPREAD, len(LANGUAGES))
 
 
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared distance of every point to each of the 45 grid centroids."""
-    return km.centroid_distances(question_points(spark, data_dir), _grid())
+    return km.centroid_distances(question_points(spark, data_dir), grid_centroids())
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest grid centroid of every point."""
-    return km.assign_clusters(question_points(spark, data_dir), _grid())
+    return km.assign_clusters(question_points(spark, data_dir), grid_centroids())
 
 
 def kmeans_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """One update from the grid centroids."""
-    return km.kmeans_step(question_points(spark, data_dir), _grid())
+    return km.kmeans_step(question_points(spark, data_dir), grid_centroids())
 
 
 def _fit(spark: SparkSession, data_dir: str, spread: int = SPREAD,
          start: km.Centroids | None = None) -> tuple[DataFrame, km.KMeansResult]:
     pts = km.prepare_points(question_points(spark, data_dir, spread))
-    result = km.kmeans_fit(pts, start or _grid(), ETA, MAX_ITERATIONS, weight="weight")
+    result = km.kmeans_fit(pts, start or grid_centroids(), ETA, MAX_ITERATIONS, weight="weight")
     return pts, result
 
 
@@ -368,7 +370,7 @@ def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant language, share, size and median score of each grid cluster, lowest median first."""
     pts = km.weighted_points(question_points(spark, data_dir))
-    return km.cluster_summary(pts, _grid(), SPREAD, weight="weight").orderBy("median_score", "cluster_id")
+    return km.cluster_summary(pts, grid_centroids(), SPREAD, weight="weight").orderBy("median_score", "cluster_id")
 
 
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,7 +437,7 @@ def _parsed_points(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Question points from the feed parsed once; malformed lines are set aside in view ``malformed_lines``."""
     good, bad = parse_feed(spark, catalog.table_path(data_dir, "post_feed"), fresh_dir(spark, name))
     tables.register_view(bad, QUARANTINE_VIEW)
-    return checkpointed(_as_points(_with_language(threads.best_answer_score(threads.keyed_postings(good)))))
+    return checkpointed(as_points(_with_language(threads.best_answer_score(threads.keyed_postings(good)))))
 
 
 def forum_clusters(spark: SparkSession, data_dir: str, seed: int = SEED, table: str = CLUSTERS_TABLE) -> DataFrame:
@@ -465,7 +467,7 @@ def cluster_report_file(spark: SparkSession, data_dir: str, table: str = REPORT_
     always names the latest one.
     """
     pts = km.prepare_points(_parsed_points(spark, data_dir, "cluster_report"))
-    r = km.kmeans_fit(pts, _grid(), ETA, MAX_ITERATIONS, weight="weight")
+    r = km.kmeans_fit(pts, grid_centroids(), ETA, MAX_ITERATIONS, weight="weight")
     summary = km.cluster_summary(pts, r.centroids, SPREAD, weight="weight")
     in_order = Window.orderBy("median_score", "cluster_id")  # one row per cluster
     body = summary.select((F.row_number().over(in_order) + len(REPORT_HEADER)).alias("line_no"),

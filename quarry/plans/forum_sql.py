@@ -484,3 +484,31 @@ WHERE asked_at + INTERVAL 24 HOURS <= (SELECT MAX(published_at) FROM recs)
 RANGE_PARTITION_POINTS = _with(""",
 ranges AS (SELECT x, ntile(10) OVER (ORDER BY x) - 1 AS range_no FROM (SELECT DISTINCT x FROM points))
 SELECT id, x, y, CAST(range_no AS INTEGER) AS range_no FROM points JOIN ranges USING (x)""")
+
+OPEN_QUESTION_BALANCE = _with(_QUESTION_LANGS + _TIMED_THREADS + f""",
+opened AS (
+  SELECT q.lang_index, asked_at::DATE AS opened, GREATEST(first_answer_at, asked_at)::DATE AS closed, first_answer_at
+  FROM spans JOIN qlang q USING (qid)),
+days AS (
+  SELECT CAST(unnest(generate_series(MIN(published_at)::DATE, MAX(published_at)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM timed),
+counts AS (
+  SELECT day, l.lang_index, COUNT(*) FILTER (opened < day) - COUNT(*) FILTER (first_answer_at IS NOT NULL AND closed < day) AS opening,
+         COUNT(*) FILTER (opened = day) AS asked, COUNT(*) FILTER (first_answer_at IS NOT NULL AND closed = day) AS answered
+  FROM days CROSS JOIN opened l GROUP BY day, l.lang_index)
+SELECT day, CAST(lang_index AS INTEGER) AS lang_index, {_LABEL.format(i='lang_index')} AS language,
+       opening, asked, answered, opening + asked - answered AS closing FROM counts""")
+
+CLUSTER_DRIFT = "WITH RECURSIVE " + _PARSE + _TIMED_THREADS + """,
+aged AS (SELECT p.*, s.asked_at < TIMESTAMPTZ '2026-03-16 00:00:00+00' AS old FROM points p JOIN spans s ON s.qid = p.id),
+old_points AS (SELECT * FROM aged WHERE old)""" + _fit("old_points", "grid") + """,
+placed AS (
+  SELECT old, list_position(d, list_min(d)) - 1 AS cluster_id, list_min(d) AS d
+  FROM (SELECT old, list_transform((SELECT cents FROM final), lambda c: (x - c.x) * (x - c.x) + (y - c.y) * (y - c.y)) AS d FROM aged)),
+sizes AS (
+  SELECT i AS cluster_id, COUNT(*) FILTER (old) AS old_size, COUNT(*) FILTER (NOT old) AS new_size,
+         AVG(d) FILTER (old) AS old_cost, AVG(d) FILTER (NOT old) AS new_cost
+  FROM range(45) t(i) LEFT JOIN placed ON cluster_id = i GROUP BY i)
+SELECT CAST(cluster_id AS INTEGER) AS cluster_id, cents[cluster_id + 1].x AS x, cents[cluster_id + 1].y AS y, old_size, new_size,
+       100 * old_size / NULLIF(SUM(old_size) OVER (), 0) AS old_share, 100 * new_size / NULLIF(SUM(new_size) OVER (), 0) AS new_share,
+       old_cost, new_cost
+FROM sizes, final"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.config import fresh_dir
-from quarry.operators import cohorts
+from quarry.operators import activities, cohorts
 from quarry.operators.sampling import sample_fraction_of_copies
 from quarry.sources import catalog, tables
 from quarry.sources.survey import read_header_csv
@@ -133,6 +133,16 @@ def activity_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.participation(_survey(spark, data_dir))
 
 
+def activity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of activities that people do on one day, and how that compares with chance."""
+    return activities.activity_pairs(_survey_with_quarantine(spark, data_dir))
+
+
+def adjusted_work_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily work hours of employed men against women, with age, kind of day and children held equal."""
+    return activities.adjusted_work_gap(_survey_with_quarantine(spark, data_dir))
+
+
 def time_use_report(spark: SparkSession, location: str, table: str = SUMMARY_TABLE
                     ) -> DataFrame:
     """Survey CSV files (with a header) to the saved table of cohort averages.

@@ -157,3 +157,17 @@ totals AS (
   FROM resp GROUP BY CUBE (resp.working, resp.sex, resp.age))
 SELECT working, sex, age, n AS respondents, {_R.format(s='p')} AS primaryNeeds, {_R.format(s='w')} AS work, {_R.format(s='o')} AS other
 FROM totals WHERE n > 0"""
+
+ACTIVITY_PAIRS = r"""
+WITH d AS (SELECT DISTINCT * FROM activity_summary),
+clean AS (SELECT * FROM d WHERE COLUMNS(*) IS NOT NULL),
+resp AS (SELECT tucaseid, tufnwgtp AS w, COLUMNS('^t[0-9]{6}$') FROM clean),
+done AS (SELECT * FROM (UNPIVOT resp ON COLUMNS(* EXCLUDE (tucaseid, w)) INTO NAME activity VALUE m) WHERE m > 0),
+own AS (SELECT activity, SUM(w) AS w FROM done GROUP BY activity),
+both_done AS (
+  SELECT a.activity AS activity_a, b.activity AS activity_b, COUNT(*) AS respondents, SUM(a.w) AS w
+  FROM done a JOIN done b ON a.tucaseid = b.tucaseid AND a.activity < b.activity GROUP BY ALL),
+everyone AS (SELECT SUM(w) AS total FROM resp)
+SELECT activity_a, activity_b, respondents, 100 * p.w / NULLIF(total, 0) AS percent_both,
+       p.w * total / NULLIF(a.w * b.w, 0) AS lift
+FROM both_done p JOIN own a ON a.activity = activity_a JOIN own b ON b.activity = activity_b, everyone"""

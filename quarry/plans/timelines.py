@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.categories import category_index, category_label
-from quarry.operators import sketches, threads, versions
-from quarry.plans.forum import feed_records
+from quarry.operators import kmeans, sketches, threads, versions
+from quarry.plans.forum import ETA, MAX_ITERATIONS, as_points, feed_records, grid_centroids
 from quarry.sources import tables
 from quarry.sources.feed import FEED_KEY, distinct_records, parse_records, postings
 
@@ -65,3 +65,27 @@ def first_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("delay") <= 3600).alias("fast"))
     return per_language.select("lang_index", category_label(F.col("lang_index")).alias("language"), "questions",
                                "answered", "median_seconds", (F.col("fast") / F.col("questions")).alias("hour_share"))
+
+
+def open_question_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and day: unanswered questions at the start, asked, answered, and left at the end."""
+    keyed = threads.keyed_postings(_timed_postings(spark, data_dir), ("published_at",))
+    balance = threads.open_balance(keyed, category_index).withColumnRenamed("group", "lang_index")
+    return balance.select("day", "lang_index", category_label(F.col("lang_index")).alias("language"),
+                          "opening", "asked", "answered", "closing")
+
+
+def cluster_drift(spark: SparkSession, data_dir: str, since: str = "2026-03-16 00:00:00+00:00",
+                  table: str = "question_clusters") -> DataFrame:
+    """How well clusters of the questions asked before ``since`` still describe the newer ones.
+
+    The centroids fitted on the older questions are saved as ``table``; all
+    questions are then held against the saved ones.
+    """
+    times = threads.thread_times(threads.keyed_postings(_timed_postings(spark, data_dir), ("published_at",)))
+    old = F.col("asked") < F.unix_micros(F.lit(since).cast("timestamp"))
+    points = kmeans.counted_by_age(as_points(times.where("rep IS NOT NULL AND best IS NOT NULL").select(
+        F.col("qid").alias("id"), category_index(F.col("rep.tags")).alias("lang_index"),
+        threads.floored_best(F.col("best")).alias("high_score"), old.alias("old")), keep=("old",)))
+    fit = kmeans.kmeans_fit(points.where("old > 0"), grid_centroids(), ETA, MAX_ITERATIONS, weight="old")
+    return kmeans.drift(points, tables.replace_table(kmeans.centroid_frame(spark, fit.centroids), table))

@@ -75,6 +75,9 @@ CASES = [
     (streams.stream_accepted_answers, forum_sql.ACCEPTED_ANSWERS),
     (survey.cohort_subtotals, survey_sql.COHORT_SUBTOTALS),
     (timelines.first_answer_times, forum_sql.FIRST_ANSWER_TIMES),
+    (timelines.open_question_balance, forum_sql.OPEN_QUESTION_BALANCE),
+    (timelines.cluster_drift, forum_sql.CLUSTER_DRIFT),
+    (survey.activity_pairs, survey_sql.ACTIVITY_PAIRS),
     (forum.range_partition_points, forum_sql.RANGE_PARTITION_POINTS),
     (accounts.nest_subscriptions, accounts_sql.NEST_SUBSCRIPTIONS),
     (accounts.town_travel_matrix, accounts_sql.TOWN_TRAVEL_MATRIX),
