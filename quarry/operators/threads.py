@@ -246,18 +246,17 @@ def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
 
 
 def accepted_answer_coverage(keyed: DataFrame) -> DataFrame:
-    """Per question id that names an accepted answer: whether that answer is in the thread.
+    """Per question id that names an accepted answer: its ``tags`` and whether that answer is in the thread (``found``).
 
     ``keyed`` must carry ``accepted_answer``. A question published on several
     lines may name several ids; ``found`` is true when any of them is the id
-    of an answer line of the thread. Only set semantics are used, so copies of
-    records change nothing. Returns ``qid``, ``found``.
+    of an answer line of the thread. Copies of records change nothing. The feed
+    is read once, and a busy thread is spread over its answer ids first.
     """
-    questions, answers = split_postings(keyed)
-    named = (questions.where(F.col("accepted_answer").isNotNull())
-             .select("qid", F.col("accepted_answer").alias("aid")).distinct())
-    present = answers.select("qid", F.col("id").alias("aid")).distinct()
-    hits = named.join(present, ["qid", "aid"], "left_semi").select("qid").distinct()
-    return (named.select("qid").distinct()
-            .join(hits.withColumn("found", F.lit(True)), "qid", "left")
-            .select("qid", F.coalesce("found", F.lit(False)).alias("found")))
+    is_q = F.col("role") == "question"
+    per_answer = keyed.groupBy("qid", F.when(is_q, F.col("accepted_answer")).otherwise(F.col("id")).alias("aid")).agg(
+        F.bool_or(is_q & F.col("accepted_answer").isNotNull()).alias("named"), F.bool_or(~is_q).alias("present"),
+        F.min(F.when(is_q, F.struct("score", F.col("tags").isNotNull().alias("has_tag"), "tags"))).alias("rep"))
+    threads = per_answer.groupBy("qid").agg(
+        F.bool_or("named").alias("naming"), F.bool_or(F.col("named") & F.col("present")).alias("found"), F.min("rep").alias("rep"))
+    return threads.where("naming").select("qid", F.col("rep.tags").alias("tags"), "found")

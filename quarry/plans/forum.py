@@ -243,11 +243,8 @@ def unanswered_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_answer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language: questions naming an accepted answer and how many find it in their thread."""
     k = threads.keyed_postings(all_postings(spark, data_dir), ("accepted_answer",))
-    cov = threads.accepted_answer_coverage(k)
-    langs = threads.question_representatives(k).select(
-        "qid", category_index(F.col("tags")).alias("lang_index"))
-    per_lang = (cov.join(langs, "qid")
-                .groupBy("lang_index")
+    per_lang = (threads.accepted_answer_coverage(k)
+                .groupBy(category_index(F.col("tags")).alias("lang_index"))
                 .agg(F.count(F.lit(1)).alias("naming"), F.count_if("found").alias("found")))
     return per_lang.select("lang_index", category_label(F.col("lang_index")).alias("language"),
                            "naming", "found", (F.col("found") / F.col("naming")).alias("found_share"))

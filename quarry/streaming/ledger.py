@@ -2,8 +2,8 @@
 
 The ledger is a Parquet table partitioned by coarse key blocks and tagged with
 the micro-batch that wrote each key. A batch keeps only rows whose key is not
-in the ledger from *earlier* batches (a left anti join that reads only the
-blocks the batch touches), writes its output, then records its keys. A
+in the ledger from *earlier* batches (a left anti join over the folders of the
+blocks that the batch touches), writes its output, then records its keys. A
 replayed batch sees the same earlier ledger, so it recomputes the same rows.
 """
 
@@ -37,25 +37,28 @@ class KeyLedger:
     def _with_blocks(self, df: DataFrame) -> DataFrame:
         return df.withColumns(self.blocks(df))
 
-    def _earlier(self, df_blocks: DataFrame, batch_id: int) -> DataFrame | None:
-        spark = df_blocks.sparkSession
+    def _earlier(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        spark = batch.sparkSession
         try:
             ledger = spark.read.parquet(self.path)
         except AnalysisException as error:
             if not nothing_written(error):
                 raise
             return None
-        names = list(self.blocks(df_blocks).keys())
-        touched = df_blocks.select(*names).distinct()
-        return (ledger.where(F.col("batch_id") < batch_id)
-                .join(touched, names, "left_semi").select(*names, *self.keys))
+        blocks = self.blocks(batch)
+        # Values in the filter let Spark leave out whole folders when it plans; a join with the batch wouldn't.
+        # They are few: a block spans a million offsets or a month of keys.
+        touched = batch.agg(*[F.collect_set(block).alias(name) for name, block in blocks.items()]).first()
+        for name in blocks:
+            ledger = ledger.where(F.col(name).isin(touched[name]))
+        return ledger.where(F.col("batch_id") < batch_id).select(*blocks, *self.keys)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch`` whose key no earlier batch recorded, one per key."""
         once = batch.distinct() if self.identical_copies else batch.dropDuplicates(self.keys)
         df = self._with_blocks(once)
         names = list(self.blocks(df).keys())
-        earlier = self._earlier(df, batch_id)
+        earlier = self._earlier(batch, batch_id)
         if earlier is not None:
             df = df.join(earlier, [*names, *self.keys], "left_anti")
         return df.drop(*names)
