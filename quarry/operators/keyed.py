@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 #: Rows per sequence block aimed at in level one.
 BLOCK_ROWS = 4096
 
-#: Rows per block for caller aggregators: their reduce is a fold, which may
-#: copy its buffer per item (string concatenation does), so blocks stay shorter.
-AGGREGATOR_BLOCK_ROWS = 1024
+#: Items that a caller's reduce folds into one buffer. It may copy the buffer per
+#: item (string concatenation does), so long blocks get several buffers.
+FOLD_ROWS = 256
 
 
 def block_width(df: DataFrame, order: str, rows: int) -> int:
@@ -92,13 +92,18 @@ class ColumnAggregator:
 def aggregate_in_order(df: DataFrame, agg: ColumnAggregator, key: str = "msg_key",
                        order: str = "seq", value: str = "piece", block: int | None = None
                        ) -> DataFrame:
-    """Run ``agg`` per key with partial results per sequence block, merged in order."""
-    block = block or block_width(df, order, AGGREGATOR_BLOCK_ROWS)
-    partial = _blocked(df, key, order, value, block).select(
-        key, "__block", F.aggregate("__items", agg.zero, agg.reduce).alias("__buf"))
+    """Run ``agg`` per key with partial results, merged in order.
+
+    A buffer covers at most ``FOLD_ROWS`` items, however many a sequence block
+    holds: numbers that come in distant clusters crowd into few blocks.
+    """
+    block = block or block_width(df, order, BLOCK_ROWS)
+    starts = F.sequence(F.lit(1), F.size("__items"), F.lit(FOLD_ROWS))
+    partial = _blocked(df, key, order, value, block).select(key, "__block", F.transform(starts, lambda i: F.aggregate(
+        F.slice("__items", i, F.lit(FOLD_ROWS)), agg.zero, agg.reduce)).alias("__bufs"))
     merged = partial.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("__block", "__buf"))).alias("__parts"))
-    out = merged.select(key, agg.finish(agg.merge(F.transform("__parts", lambda p: p["__buf"]))).alias("__out"))
+        F.array_sort(F.collect_list(F.struct("__block", "__bufs"))).alias("__parts"))
+    out = merged.select(key, agg.finish(agg.merge(F.flatten(F.transform("__parts", lambda p: p["__bufs"])))).alias("__out"))
     return out.select(key, "__out.*") if isinstance(
         out.schema["__out"].dataType, T.StructType) else out.withColumnRenamed("__out", "value")
 

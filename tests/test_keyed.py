@@ -48,3 +48,10 @@ def test_one_extreme_number_does_not_stretch_the_blocks(spark):
     assert 2_500 <= width <= 3_500
     for concat in (keyed.concat_by_key, lambda df: keyed.aggregate_in_order(df, keyed.concat_aggregator())):
         assert _as_dict(concat(rows.union(extreme))) == {1: ("a" * 100_000 + "z", 100_001)}
+
+
+def test_a_buffer_folds_few_items_when_numbers_come_in_distant_clusters(spark):
+    rows = spark.range(20_000).selectExpr("1L AS msg_key", "id % 5000 + (id div 5000) * 1000000000000 AS seq", "'a' AS piece")
+    longest_fold = keyed.ColumnAggregator(zero=F.lit(0), reduce=lambda n, item: n + 1, merge=F.array_max, finish=lambda n: n)
+    assert keyed.aggregate_in_order(rows, longest_fold).first()["value"] <= keyed.FOLD_ROWS
+    assert _as_dict(keyed.aggregate_in_order(rows, keyed.concat_aggregator())) == {1: ("a" * 20_000, 20_000)}
