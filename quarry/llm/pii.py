@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 import sys
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -27,9 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 MIN_SEEDS, MIN_SCORE = 5, 0.8
 #: Words around seeds make a pattern if at least this share of what stands there are seeds.
 SEED_SHARE = 0.5
-#: A pattern must also surround one in so many of all the places that seeds have in patterns.
-#: No more than this many patterns can do so: the proven bound of what every task is sent.
-MOST_PATTERNS = 60_000
+#: Size in bits of the filter by which tasks know likely patterns, whatever their number; a multiple of 32,768.
+FILTER_BITS = 1 << 24
 ROUNDS = 3
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -86,19 +86,43 @@ def _around(words: list[str], i: int) -> list[str]:
     return [p for p, there in ((f"{before} _", before), (f"_ {after}", after), (f"{before} _ {after}", before and after)) if there]
 
 
-class Contexts:
-    """Patterns of neighbouring words, and the words that show where one of them may stand."""
+class Contexts(dict):
+    """A filter of fixed size for patterns of neighbouring words, and for the words that show where one may stand.
 
-    def __init__(self, patterns: Iterable[str] = ()):
-        self.patterns = frozenset(patterns)
-        self.neighbours = frozenset(w for p in self.patterns for w in (
-            p.partition(" _ ")[0], p.removesuffix(" _"), p.removeprefix("_ ")))
+    It knows all of its patterns and takes few others for them: callers drop
+    those by a join. The answers for recent words are kept.
+    """
+
+    def __init__(self, bits: bytes):
+        super().__init__()
+        self.bits = bits
+
+    def knows(self, text: str) -> int:
+        place = zlib.crc32(text.encode("utf-8", "surrogatepass")) % FILTER_BITS
+        return self.bits[place >> 3] >> (place & 7) & 1
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 100_000:
+            self.clear()
+        known = self.knows(word)
+        if len(word) <= 64:
+            self[word] = known
+        return known
 
     def within(self, words: list[str]) -> dict[int, list[str]]:
         """The places in a text that patterns pick, with these patterns."""
-        neighbours = self.neighbours
-        near = {j for i, w in enumerate(words) if w in neighbours for j in (i - 1, i + 1) if 0 <= j < len(words)}
-        return {i: known for i in near if (known := [p for p in _around(words, i) if p in self.patterns])}
+        near = {j for i, w in enumerate(words) if self[w] for j in (i - 1, i + 1) if 0 <= j < len(words)}
+        return {i: known for i in near if (known := [p for p in _around(words, i) if self.knows(p)])}
+
+
+def contexts_filter(patterns: DataFrame) -> Contexts:
+    """The filter for ``patterns`` (``pattern``); Spark sets its bits, 4 KB a row."""
+    first = F.substring_index("pattern", " _ ", 1)
+    known = patterns.select(F.explode(F.array("pattern", F.regexp_replace(first, "^_ | _$", ""))).alias("text"))
+    rows = known.select((F.crc32("text") % FILTER_BITS + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    parts = {r.part: bytes(r.bits) for r in rows}
+    return Contexts(b"".join(parts.get(i + 1, bytes(4096)) for i in range(FILTER_BITS // 32768)))
 
 
 def _kinds(base: list[tuple[str, int, int]], places: list[tuple[int, int]]) -> list[str | None]:
@@ -134,49 +158,41 @@ def mentions(text: str, contexts: Contexts) -> dict:
         if end > start:
             nodes.append((start, end, words[i - 1] if i else "", picked.get(i, [])))
     for (start, end, before, known), kind in zip(nodes, _kinds(base, [n[:2] for n in nodes]), strict=True):
-        patterns = known
+        patterns = []
         if not _PLAIN(text[start:end]):
             shape = _shape(text[start:end])
-            patterns = [shape, f"{before} {shape}", *known]
-        if patterns:
-            strings.append({"start": start, "end": end, "kind": kind, "string": _short(text[start:end]), "patterns": patterns})
+            patterns = [shape, f"{before} {shape}"]
+        if patterns or known:
+            strings.append({"start": start, "end": end, "kind": kind, "string": _short(text[start:end]),
+                            "patterns": patterns, "contexts": known})
     return {"base": [{"kind": k, "start": s, "end": e} for k, s, e in base], "strings": strings}
 
 
-def trusted_contexts(texts: DataFrame) -> Contexts:
-    """Patterns of neighbouring words in ``texts`` (``text``) between which mostly seeds stand."""
+def trusted_contexts(texts: DataFrame) -> DataFrame:
+    """Patterns (``pattern``) of neighbouring words in ``texts`` (``text``) between which mostly seeds stand."""
     ship_by_value(sys.modules[__name__])
 
-    def seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = Counter(p for t in batch["text"] for p in seed_contexts(t))
-            yield pd.DataFrame(list(counts.items()), columns=["pattern", "n"])
-
-    found = staged(texts.mapInPandas(seeds, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")), "seed_contexts")
-    least = max(MIN_SEEDS, (found.agg(F.sum("n")).first()[0] or 0) / MOST_PATTERNS)
-    seeded = {r.pattern: r.n for r in found.where(F.col("n") >= least).collect()}
-    wanted = Contexts(seeded)
-
-    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = Counter(p for t in batch["text"] for known in wanted.within(_STRING.findall(t.lower())).values() for p in known)
-            yield pd.DataFrame(list(counts.items()), columns=["pattern", "n"])
+    def counted(patterns: Callable[[str], Iterable[str]]) -> DataFrame:
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                counts = Counter(p for t in batch["text"] for p in patterns(t))
+                yield pd.DataFrame(list(counts.items()), columns=["pattern", "n"])
+        return texts.mapInPandas(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
 
-    if not seeded:
-        return wanted
-    everywhere = {r.pattern: r.n for r in texts.mapInPandas(places, "pattern string, n long")
-                  .groupBy("pattern").agg(F.sum("n").alias("n")).collect()}
-    return Contexts(p for p, n in seeded.items() if n >= SEED_SHARE * everywhere.get(p, n))
+    seeded = staged(counted(seed_contexts).where(F.col("n") >= MIN_SEEDS).withColumnRenamed("n", "seeds"), "seed_contexts")
+    likely = contexts_filter(seeded)
+    everywhere = counted(lambda text: (p for known in likely.within(_STRING.findall(text.lower())).values() for p in known))
+    return staged(seeded.join(everywhere, "pattern", "left").where(
+        F.col("seeds") >= SEED_SHARE * F.coalesce("n", "seeds")).select("pattern"), "trusted_contexts")
 
 
 def trusted_patterns(strings: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
                      min_score: float = MIN_SCORE) -> DataFrame:
     """Patterns (``pattern``, ``found``: the kind they stand for) that discover identifiers.
 
-    ``strings`` has ``string``, ``kind`` (null unless it is a seed) and ``patterns``.
+    ``strings`` has ``string``, ``kind`` (null unless it is a seed) and a ``pattern`` that picks it.
     """
-    edges = staged(strings.select("string", "kind", F.explode("patterns").alias("pattern"))
-                   .groupBy("pattern", "string").agg(F.max("kind").alias("kind")), "pattern_graph")
+    edges = staged(strings.groupBy("pattern", "string").agg(F.max("kind").alias("kind")), "pattern_graph")
     trust = F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)
     scored = edges.withColumn("trust", trust)
     for _ in range(rounds):
@@ -196,8 +212,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     ship_by_value(sys.modules[__name__])
     schema = (f"base {_SPAN}, strings array<struct<start:int,end:int,"
-              "kind:string,string:string,patterns:array<string>>>")
-    contexts = trusted_contexts(docs.select(text_or_empty(text_col).alias("text")))
+              "kind:string,string:string,patterns:array<string>,contexts:array<string>>>")
+    trusted_near = trusted_contexts(docs.select(text_or_empty(text_col).alias("text")))
+    contexts = contexts_filter(trusted_near)
 
     @F.pandas_udf(schema)
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -207,8 +224,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = staged(docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                               read(text_or_empty(text_col)).alias("m")).select("id", "row", "m.*"), "personal_data")
     strings = rows.select("row", F.inline("strings"))
-    trusted = trusted_patterns(strings)
-    learned = (strings.where("kind IS NULL").select("row", "start", "end", F.explode("patterns").alias("pattern"))
+    picked = lambda by: strings.select("row", "start", "end", "kind", "string", F.explode(by).alias("pattern"))
+    picks = picked("patterns").unionByName(picked("contexts").join(trusted_near, "pattern", "left_semi"))
+    trusted = trusted_patterns(picks)
+    learned = (picks.where("kind IS NULL")
                .join(trusted, "pattern").groupBy("row", "start", "end").agg(F.min("found").alias("kind"))
                .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("learned")))
     none = F.array().cast(_SPAN)

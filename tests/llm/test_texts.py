@@ -153,6 +153,14 @@ def test_identifiers_of_new_shapes(spark):
     assert not got[100].learned and len(got[100].base) == 1 and not got[6].learned
 
 
+def test_rare_contexts_count_among_many_others(spark):
+    """Made-up addresses: 12,000 texts between the same words do not hide a context that five seeds have."""
+    many = spark.range(12_000).selectExpr("concat_ws(' ', 'at', repeat('mail a@b.co now ', 10)) AS text")
+    few = spark.createDataFrame([("zone 10.0.0.7 ends",)] * 5, "text string")
+    trusted = {r.pattern for r in pii.trusted_contexts(many.union(few)).collect()}
+    assert {"zone _", "_ ends", "zone _ ends", "mail _", "_ now", "mail _ now"} == trusted
+
+
 @pytest.mark.parametrize("fit, score", [(quality.fit, quality.probability), (toxicity.fit, toxicity.probability)])
 def test_classifiers_on_unseen_texts(spark, fit, score):
     """Label 1 marks made-up texts with one of two telling words in them, a tenth of the words."""
