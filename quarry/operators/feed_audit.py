@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.config import tasks_for
 from quarry.sources.feed import FEED_KEY
 
 #: Offsets per block of the two-level ordered scans.
@@ -27,9 +28,10 @@ def duplicate_records(feed: DataFrame) -> DataFrame:
 def _blocked_distinct(df: DataFrame, block: int) -> DataFrame:
     # Hash-partition by (partition, block) once: that placement serves both
     # dropping copies and the ordered scan of each block, so one shuffle does.
+    # Its width follows the number of rows, so that tasks stay small.
     with_block = df.withColumn(
         "__block", F.floor(F.col("feed_offset") / F.lit(block)).cast("bigint"))
-    return with_block.repartition("feed_partition", "__block").distinct()
+    return with_block.repartition(tasks_for(df), "feed_partition", "__block").distinct()
 
 
 def offset_gaps(feed: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from quarry import config
 from quarry.operators import feed_audit
 
 
@@ -55,3 +56,9 @@ def test_duplicates(spark):
     df = spark.createDataFrame(rows, "feed_partition int, feed_offset bigint, value string")
     assert sorted(tuple(r) for r in feed_audit.duplicate_records(df).collect()) == [
         (0, 1, 2), (1, 1, 3)]
+
+
+def test_ordered_scans_get_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 100)
+    feed = spark.range(5_000).selectExpr("0 AS feed_partition", "id AS feed_offset", "timestamp_seconds(id) AS published_at")
+    assert feed_audit._blocked_distinct(feed, 10).rdd.getNumPartitions() == 50
