@@ -83,15 +83,16 @@ def late_records(feed: DataFrame, tolerance_seconds: int = 3600,
                     .alias("lateness_seconds")))
 
 
-def republished_posts(postings: DataFrame) -> DataFrame:
+def republished_posts(postings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Posts on more than one line: ``lines`` and distinct content ``variants``.
 
-    Expects distinct records. Content is (accepted_answer, parent_id, score,
-    tags) with nulls equal. Counting each variant first keeps the second
-    aggregate small.
+    Copies of a record (equal rows) count once. Content is (accepted_answer,
+    parent_id, score, tags) with nulls equal. One shuffle by post serves all
+    three aggregations; ``tasks`` is its width, from the number of rows when None.
     """
     content = ["accepted_answer", "parent_id", "score", "tags"]
-    per_variant = postings.groupBy("posting_type", "id", *content).agg(
+    by_post = postings.repartition(tasks or tasks_for(postings), "posting_type", "id")
+    per_variant = by_post.distinct().groupBy("posting_type", "id", *content).agg(
         F.count(F.lit(1)).alias("__lines"))
     return (per_variant.groupBy("posting_type", "id")
             .agg(F.sum("__lines").alias("lines"), F.count(F.lit(1)).alias("variants"))

@@ -62,3 +62,12 @@ def test_ordered_scans_get_more_tasks_with_more_rows(spark, monkeypatch):
     monkeypatch.setattr(config, "ROWS_PER_TASK", 100)
     feed = spark.range(5_000).selectExpr("0 AS feed_partition", "id AS feed_offset", "timestamp_seconds(id) AS published_at")
     assert feed_audit._blocked_distinct(feed, 10).rdd.getNumPartitions() == 50
+
+
+def test_republished_posts_ignore_copies_and_get_more_tasks_with_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 100)
+    line = "0 AS feed_partition, id AS feed_offset, 2 AS posting_type, id div 2 AS id, 0L AS accepted_answer, 1L AS parent_id, id % 2 AS score, 'a' AS tags"
+    postings = spark.range(2_000).selectExpr(*line.split(", "))
+    found = feed_audit.republished_posts(postings.union(postings))
+    assert found.rdd.getNumPartitions() == 40
+    assert {tuple(r)[2:] for r in found.collect()} == {(2, 2)} and found.count() == 1_000
