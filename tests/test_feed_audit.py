@@ -60,7 +60,7 @@ def test_duplicates(spark):
 
 def test_ordered_scans_get_more_tasks_with_more_rows(spark, monkeypatch):
     monkeypatch.setattr(config, "ROWS_PER_TASK", 100)
-    feed = spark.range(5_000).selectExpr("0 AS feed_partition", "id AS feed_offset", "timestamp_seconds(id) AS published_at")
+    feed = spark.range(5_000).selectExpr("CAST(id % 2 AS int) AS feed_partition", "id AS feed_offset", "timestamp_seconds(id) AS published_at")
     assert feed_audit._blocked_distinct(feed, 10).rdd.getNumPartitions() == 50
 
 
