@@ -236,3 +236,28 @@ def test_old_records_leave_the_state_of_the_join(spark, scratch):
         time.sleep(1)
         spark.streams.removeListener(listener)
     assert kept and max(kept) <= 10 * 25 < 10 * 60  # both sides, a week each way and a batch
+
+
+def test_state_of_accepted_answers_has_no_row_per_record(spark, scratch):
+    """Made-up answers and questions of one day: all could still match, and the state groups them."""
+    src, out = tempfile.mkdtemp(prefix="feed-", dir=scratch), tempfile.mkdtemp(dir=scratch)
+    n = 3 * thread_streams.GROUPS
+    answers = [(0, i, _at(i % 1440), f"2,{n + i},,{i},5") for i in range(n)]
+    questions = [(1, i, _at(i % 1440), f"1,{i},{n + i},,1,Java") for i in range(n)]
+    _write_parts([answers, questions], src)
+    rows = []
+
+    class Rows(StreamingQueryListener):
+        def onQueryStarted(self, event): pass
+        def onQueryTerminated(self, event): pass
+        def onQueryProgress(self, event): rows.append(max(s.numRowsTotal for s in event.progress.stateOperators))
+
+    listener = Rows()
+    spark.streams.addListener(listener)
+    try:
+        got = thread_streams.stream_accepted_answers(spark, src, out, files_per_batch=1)
+    finally:
+        time.sleep(1)
+        spark.streams.removeListener(listener)
+    assert got.where("a_offset = q_offset AND answer_id = qid + %d" % n).count() == got.count() == n
+    assert rows and max(rows) <= thread_streams.GROUPS
