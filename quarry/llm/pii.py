@@ -30,15 +30,18 @@ MIN_SEEDS, MIN_SCORE = 5, 0.8
 SEED_SHARE = 0.5
 #: Size in bits of the filter by which tasks know likely patterns, whatever their number; a multiple of 32,768.
 FILTER_BITS = 1 << 24
+#: Words whose answers a task keeps, so that it asks the filter once for each of the usual ones.
+WORDS_KEPT = 500_000
 ROUNDS = 3
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+#: Every run of digits, so that none is tried twice; an address if the group is there.
+_IP = re.compile(r"[0-9][0-9]*+((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word, or numbers that follow each other: they are one identifier, such as a phone number in groups.
-_STRING = re.compile(r"[+(]*[0-9][0-9().+-]*(?: [(]?[0-9][0-9().-]*)+(?![^\s.,;:!?])|\S+")
+_STRING = re.compile(r"[^\s+(0-9]\S*+|[+(]*[0-9][0-9().+-]*(?: [(]?[0-9][0-9().-]*)+(?![^\s.,;:!?])|\S+")
 _PLAIN = re.compile(r"[^0-9@]*+\Z").match
 _MARKS = ".,;:!?\"'()*#%&$"
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
@@ -64,7 +67,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             end = m.end()
             found.append(("email", start, end))
     found += [("ip", m.start(), m.end()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
+              if m[1] and all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     found += [("card", m.start(), m.end()) for m in _CARD.finditer(text)
               if 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]
     return found + [("phone", m.start(), m.end()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
@@ -102,23 +105,35 @@ class Contexts(dict):
         return self.bits[place >> 3] >> (place & 7) & 1
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 100_000:
+        """0 if no pattern needs the word, or a sum: 1 if one needs it before, 2 if after, 4 if before and another one after."""
+        if len(self) >= WORDS_KEPT:
             self.clear()
-        known = self.knows(word)
+        known = self.knows(word) and self.knows(f"{word} _") + 2 * self.knows(f"_ {word}") + 4 * self.knows(f"{word} _ ")
         if len(word) <= 64:
             self[word] = known
         return known
 
     def within(self, words: list[str]) -> dict[int, list[str]]:
         """The places in a text that patterns pick, with these patterns."""
-        near = {j for i, w in enumerate(words) if self[w] for j in (i - 1, i + 1) if 0 <= j < len(words)}
-        return {i: known for i in near if (known := [p for p in _around(words, i) if self.knows(p)])}
+        picked: dict[int, list[str]] = {}
+        last = len(words) - 1
+        for i, known in enumerate(map(self.__getitem__, words)):
+            if not known:
+                continue
+            word = words[i]
+            if known & 1 and i < last:
+                picked.setdefault(i + 1, []).append(f"{word} _")
+            if known & 2 and i:
+                picked.setdefault(i - 1, []).append(f"_ {word}")
+            if known & 4 and i + 1 < last and self.knows(both := f"{word} _ {words[i + 2]}"):
+                picked.setdefault(i + 1, []).append(both)
+        return picked
 
 
 def contexts_filter(patterns: DataFrame) -> Contexts:
     """The filter for ``patterns`` (``pattern``); Spark sets its bits, 4 KB a row."""
     first = F.substring_index("pattern", " _ ", 1)
-    known = patterns.select(F.explode(F.array("pattern", F.regexp_replace(first, "^_ | _$", ""))).alias("text"))
+    known = patterns.select(F.explode(F.array("pattern", F.regexp_replace(first, "^_ | _$", ""), F.concat(first, F.lit(" _ ")))).alias("text"))
     rows = known.select((F.crc32("text") % FILTER_BITS + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
     parts = {r.part: bytes(r.bits) for r in rows}

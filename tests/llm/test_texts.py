@@ -161,6 +161,18 @@ def test_rare_contexts_count_among_many_others(spark):
     assert {"zone _", "_ ends", "zone _ ends", "mail _", "_ now", "mail _ now"} == trusted
 
 
+def test_usual_words_ask_the_filter_once(spark, monkeypatch):
+    """Made-up words: every pattern in a text is found, and a repeated word costs no further question."""
+    patterns = ["call _", "_ now", "ring _ today"]
+    contexts = pii.contexts_filter(spark.createDataFrame([(p,) for p in patterns], "pattern string"))
+    words = "call me now ring him today ring her call".split() + ["the", "cat"] * 1000
+    want = {i: known for i in range(len(words)) if (known := [p for p in pii._around(words, i) if p in patterns])}
+    asked, knows = [], pii.Contexts.knows
+    monkeypatch.setattr(pii.Contexts, "knows", lambda self, text: asked.append(text) or knows(self, text))
+    assert contexts.within(words) == want and len(want) == 3
+    assert len(asked) < 50
+
+
 @pytest.mark.parametrize("fit, score", [(quality.fit, quality.probability), (toxicity.fit, toxicity.probability)])
 def test_classifiers_on_unseen_texts(spark, fit, score):
     """Label 1 marks made-up texts with one of two telling words in them, a tenth of the words."""
