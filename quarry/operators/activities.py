activity_pairs: each person's list of activities is built once, after copies are dropped

Symptom: activity_pairs took 7,550 CPU seconds a GB, nearly all of it in the stage that reads the survey.
Evidence: For the plain explode Spark adds a test for empty lists and moves it before the shuffle. There it built every list a second time, with the array of all activity columns anew for each element; that stage took 165 s of task time for 500,000 rows.
Fix: The lists are exploded in the outer form, for which Spark adds no such test. No list is ever empty, so the rows are the same.
Effect: at 1 GB of input CPU 4309 -> 260 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 386 -> 12 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 13262 -> 1230 s, shuffle 2.64 -> 2.63 GB, spill 2.14 -> 2.57 GB, read 1.30 -> 1.30 GB, longest task 1113 -> 38 s, peak JVM execution memory of a task 1141 -> 919 MB; with hot keys, at 1 GB of input CPU 2456 -> 350 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 327 -> 17 s, peak JVM execution memory of a task 420 -> 420 MB.

@@ -25,7 +25,9 @@ def activity_pairs(survey: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
                           F.expr(f"array({', '.join(f'`{c}`' for c in cols)})").alias("minutes")).distinct()
     # Everybody does -1, which gives the total; a pair of an activity with itself gives its own weight.
     done = people.selectExpr("w", f"array_prepend(filter(sequence(0, {len(cols) - 1}), i -> minutes[i] > 0), -1) AS done")
-    pairs = (done.select("w", "done", F.posexplode("done").alias("at", "a"))
+    # No list is empty, so the outer form gives the same rows. For the plain one Spark would look for empty lists
+    # before it drops copies, and build each list there from the columns, all of them again for every element.
+    pairs = (done.select("w", "done", F.posexplode_outer("done").alias("at", "a"))
              .select("w", "a", F.explode(F.expr("slice(done, at + 1, size(done))")).alias("b"))
              .groupBy("a", "b").agg(F.count("*").alias("respondents"), F.sum("w").alias("w")))
 
