@@ -64,8 +64,12 @@ class KeyLedger:
         return df.drop(*names)
 
     def record(self, keys_df: DataFrame, batch_id: int) -> None:
-        """Append the keys written by batch ``batch_id``."""
-        out = self._with_blocks(keys_df.select(*self.keys).distinct())
+        """Append the keys written by batch ``batch_id``.
+
+        ``keys_df`` has been through :meth:`new_rows`, so its keys are stored as they come.
+        A key that is there twice does no harm: batches only ask whether it is there.
+        """
+        out = self._with_blocks(keys_df.select(*self.keys))
         names = list(self.blocks(out).keys())
         # One writer per ledger partition, so a batch adds one file per block.
         (out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
