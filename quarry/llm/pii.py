@@ -42,11 +42,18 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: A word, or numbers that follow each other: they are one identifier, such as a phone number in groups.
 _STRING = re.compile(r"[^\s+(0-9]\S*+|[+(]*[0-9][0-9().+-]*(?: [(]?[0-9][0-9().-]*)+(?![^\s.,;:!?])|\S+")
+#: Only texts with this can have numbers that follow each other.
+_GROUPED = re.compile(r"[0-9][().+-]*+ [(]?[0-9]").search
 _PLAIN = re.compile(r"[^0-9@]*+\Z").match
 _MARKS = ".,;:!?\"'()*#%&$"
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _strings(text: str) -> list[str]:
+    """What ``_STRING`` finds; without numbers that follow each other, that is what stands between white space."""
+    return _STRING.findall(text) if _GROUPED(text) else text.split()
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -58,6 +65,8 @@ def passes_luhn(digits: str) -> bool:
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Emails, addresses, cards and phone numbers: leftmost, not overlapping within a kind, by kind and start."""
+    if _PLAIN(text):
+        return []
     found, end = [], 0
     for m in _DOMAIN.finditer(text):
         start = m.start()
@@ -155,7 +164,7 @@ def seed_contexts(text: str) -> list[str]:
     base = base_spans(text)
     if not base:
         return []
-    words = _STRING.findall(text.lower())
+    words = _strings(text.lower())
     kinds = _kinds(base, [m.span() for m in _STRING.finditer(text)])
     return [p for i, kind in enumerate(kinds) if kind for p in _around(words, i)]
 
@@ -163,9 +172,10 @@ def seed_contexts(text: str) -> list[str]:
 def mentions(text: str, contexts: Contexts) -> dict:
     """The base spans of a text, and the nodes of the pattern graph: strings with a digit or @, or within ``contexts``."""
     base, strings, nodes = base_spans(text), [], []
-    words = _STRING.findall(text.lower())
+    words = _strings(text.lower())
     picked = contexts.within(words)
-    wanted = sorted(picked.keys() | {i for i, w in enumerate(words) if not (w.isalpha() or _PLAIN(w))})
+    marked = set() if _PLAIN(text) else {i for i, w in enumerate(words) if not (w.isalpha() or _PLAIN(w))}
+    wanted = sorted(picked.keys() | marked)
     places = [m.span() for m in _STRING.finditer(text)] if wanted else []
     for i in wanted:
         start, end = places[i]
@@ -196,7 +206,7 @@ def trusted_contexts(texts: DataFrame) -> DataFrame:
 
     seeded = staged(counted(seed_contexts).where(F.col("n") >= MIN_SEEDS).withColumnRenamed("n", "seeds"), "seed_contexts")
     likely = contexts_filter(seeded)
-    everywhere = counted(lambda text: (p for known in likely.within(_STRING.findall(text.lower())).values() for p in known))
+    everywhere = counted(lambda text: (p for known in likely.within(_strings(text.lower())).values() for p in known))
     return staged(seeded.join(everywhere, "pattern", "left").where(
         F.col("seeds") >= SEED_SHARE * F.coalesce("n", "seeds")).select("pattern"), "trusted_contexts")
 

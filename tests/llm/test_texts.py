@@ -121,6 +121,25 @@ def test_personal_data_patterns():
         assert pii.base_spans(text) == plain_spans(text), text
 
 
+def test_strings_of_a_text():
+    """Numbers in groups are one string, in made-up texts; without any, the text is only split at white space."""
+    draw = random.Random(3)
+    pieces = ["12", "5", "(", ")", "+", ".", "-", ",", "x", "é", "@", " ", " ", "  ", "\n", "\xa0", "\x1c", "\u2003", "İ"]
+    for _ in range(50_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(0, 12)))
+        assert pii._strings(text) == pii._STRING.findall(text), repr(text)
+    assert pii._strings("tel 020 7946 0958, or 5") == ["tel", "020 7946 0958", ",", "or", "5"]
+
+
+def test_plain_words_need_no_search_for_numbers(monkeypatch):
+    """A text without digits or @ is read without any of the patterns for numbers and addresses."""
+    for pattern in ("_STRING", "_DOMAIN", "_IP", "_CARD", "_PHONE"):
+        monkeypatch.setattr(pii, pattern, None)
+    nothing = pii.Contexts(bytes(pii.FILTER_BITS // 8))
+    for text in ("", " \n ", "only plain words, and marks."):
+        assert pii.seed_contexts(text) == [] and pii.mentions(text, nothing) == {"base": [], "strings": []}
+
+
 def test_long_numbers_are_no_cards(spark):
     """Made-up grouped numbers: cards of 16 digits where cards usually stand, and one of 28 digits."""
     draw = random.Random(1)
